@@ -66,3 +66,34 @@ def materialize(df: DataFrame, spark: SparkSession, job: str) -> DataFrame:
     path = run_dir(spark, job)
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``bagspark`` importable in Python workers, once per application.
+
+    Arrow kernels are pickled by reference to their module, so executors must be able
+    to import the package. It is zipped from the driver's copy and added with
+    ``addPyFile``, which distributes it to every executor through Spark itself.
+    """
+    import os
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import bagspark
+
+    pkg = Path(bagspark.__file__).parent
+    folder = tempfile.mkdtemp(prefix="bagspark-code-")
+    target = os.path.join(folder, "bagspark.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in pkg.rglob("*"):
+            if path.is_file() and "__pycache__" not in path.parts:
+                zf.write(path, Path("bagspark") / path.relative_to(pkg))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
