@@ -232,7 +232,15 @@ def _scoring_input(features: DataFrame, models: list[StoredModel]) -> DataFrame:
 
 def bag_softmax(features: DataFrame, models: list[StoredModel]) -> tuple[DataFrame, DataFrame]:
     """Per (model, bag): tile count, score maximum, softmax sum and z for valid bags."""
-    partials = _scoring_input(features, models).mapInArrow(partial_kernel(models), PARTIAL_SCHEMA)
+    return bag_softmax_current(_scoring_input(features, models), models)
+
+
+def bag_softmax_current(current: DataFrame, models: list[StoredModel]) -> tuple[DataFrame, DataFrame]:
+    """``bag_softmax`` over tiles that are already current and carry ``bucket``."""
+    ship_package(current.sparkSession)
+    partials = current.select("preset", "slide", "bucket", "features").mapInArrow(
+        partial_kernel(models), PARTIAL_SCHEMA
+    )
     key = ["model", "preset", "slide"]
     bag = partials.groupBy(*key).agg(
         F.sum("n").alias("n_tiles"), F.bool_or("bad").alias("bad"), F.max("smax").alias("bag_max")
@@ -287,6 +295,11 @@ def head_kernel(models: list[StoredModel]):
 def attention_mil(features: DataFrame, models: list[StoredModel]) -> DataFrame:
     """Bag logits and class probabilities for every model and valid bag of its preset."""
     bags, _ = bag_softmax(features, models)
+    return bag_heads(bags, models)
+
+
+def bag_heads(bags: DataFrame, models: list[StoredModel]) -> DataFrame:
+    """Apply each model's classifier head to its pooled bag vectors."""
     return bags.select("model", "slide", "n_tiles", "z").mapInArrow(
         head_kernel(models), "model string, slide string, n_tiles long, logits array<double>, probs array<double>"
     )

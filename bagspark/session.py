@@ -97,3 +97,14 @@ def ship_package(spark: SparkSession) -> None:
                 zf.write(path, Path("bagspark") / path.relative_to(pkg))
     sc.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> str:
+    """Write a small text file (parameters, histories) to any Hadoop file system."""
+    fs, hpath = _fs_path(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return path
