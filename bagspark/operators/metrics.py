@@ -52,6 +52,35 @@ def confusion_matrix(preds: DataFrame, by="model") -> DataFrame:
     )
 
 
+def class_rows(preds: DataFrame, by="model") -> DataFrame:
+    """One row per (prediction, class): truth, argmax, class index and its score."""
+    by = _by(by)
+    return with_predicted_label(preds).select(
+        *by,
+        "y_true",
+        "y_pred",
+        F.size("probs").alias("n_classes"),
+        F.posexplode("probs").alias("class_idx", "score"),
+    )
+
+
+def per_class_stats(rows: DataFrame, by="model") -> DataFrame:
+    """Per group and class: tp, fp, fn, positives, negatives, rows and correct rows."""
+    by = _by(by)
+    is_t = F.col("y_true") == F.col("class_idx")
+    is_p = F.col("y_pred") == F.col("class_idx")
+    return rows.groupBy(*by, "class_idx").agg(
+        F.count_if(is_t & is_p).alias("tp"),
+        F.count_if(~is_t & is_p).alias("fp"),
+        F.count_if(is_t & ~is_p).alias("fn"),
+        F.count_if(is_t).alias("n_pos"),
+        F.count_if(~is_t).alias("n_neg"),
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("y_true") == F.col("y_pred")).alias("n_correct"),
+        F.max("n_classes").alias("n_classes"),
+    )
+
+
 def accuracy(preds: DataFrame, by="model") -> DataFrame:
     """n and the share of rows whose argmax equals the truth."""
     by = _by(by)
@@ -62,28 +91,21 @@ def accuracy(preds: DataFrame, by="model") -> DataFrame:
 
 
 def class_counts(preds: DataFrame, by="model") -> DataFrame:
-    """Per group and class: tp, fp, fn from the confusion counts."""
+    """Per group and class: tp, fp, fn."""
     by = _by(by)
-    cm = confusion_matrix(preds, by)
-    cells = cm.withColumn("class_idx", F.explode(F.array_distinct(F.array("y_true", "y_pred"))))
-    is_t = F.col("y_true") == F.col("class_idx")
-    is_p = F.col("y_pred") == F.col("class_idx")
-    return cells.groupBy(*by, "class_idx").agg(
-        F.sum(F.when(is_t & is_p, F.col("n")).otherwise(0)).alias("tp"),
-        F.sum(F.when(~is_t & is_p, F.col("n")).otherwise(0)).alias("fp"),
-        F.sum(F.when(is_t & ~is_p, F.col("n")).otherwise(0)).alias("fn"),
-    )
+    return per_class_stats(class_rows(preds, by), by).select(*by, "class_idx", "tp", "fp", "fn")
 
 
 def per_class_accuracy(preds: DataFrame, by="model") -> DataFrame:
     """Per group and true class: n_true, n_correct and recall (null when n_true is 0)."""
     by = _by(by)
-    cm = confusion_matrix(preds, by)
-    return cm.groupBy(*by, "y_true").agg(
-        F.sum("n").alias("n_true"),
-        F.sum(F.when(F.col("y_true") == F.col("y_pred"), F.col("n")).otherwise(0)).alias("n_correct"),
-    ).withColumn("recall", F.try_divide(F.col("n_correct"), F.col("n_true")).cast("double")).select(
-        *by, "y_true", F.col("n_true").cast("long"), F.col("n_correct").cast("long"), "recall"
+    st = per_class_stats(class_rows(preds, by), by)
+    return st.select(
+        *by,
+        F.col("class_idx").cast("int").alias("y_true"),
+        F.col("n_pos").cast("long").alias("n_true"),
+        F.col("tp").cast("long").alias("n_correct"),
+        F.try_divide(F.col("tp"), F.col("n_pos")).cast("double").alias("recall"),
     )
 
 
@@ -94,40 +116,71 @@ def _f1(tp, fp, fn):
 def f1_score(preds: DataFrame, by="model") -> DataFrame:
     """F1 of class 1 when K = 2, else the macro mean over classes where it is defined."""
     by = _by(by)
-    per = class_counts(preds, by).withColumn("_f1", _f1(F.col("tp"), F.col("fp"), F.col("fn")))
-    per = per.join(class_count(preds, by), by)
-    return per.groupBy(*by).agg(
-        F.first("n_classes").alias("_k"),
+    st = per_class_stats(class_rows(preds, by), by).withColumn("_f1", _f1(F.col("tp"), F.col("fp"), F.col("fn")))
+    return st.groupBy(*by).agg(
+        F.max("n_classes").alias("_k"),
         F.avg("_f1").alias("_macro"),
         F.max(F.when(F.col("class_idx") == 1, F.col("_f1"))).alias("_f1_pos"),
     ).select(*by, F.when(F.col("_k") == 2, F.col("_f1_pos")).otherwise(F.col("_macro")).alias("f1"))
 
 
-def score_counts(preds: DataFrame, by="model") -> DataFrame:
+def score_counts(rows: DataFrame, by="model") -> DataFrame:
     """Per group, class and distinct score: positives and negatives at that score."""
     by = _by(by)
-    exploded = preds.select(*by, "y_true", F.posexplode("probs").alias("class_idx", "score"))
     pos = (F.col("y_true") == F.col("class_idx")).cast("long")
-    return exploded.groupBy(*by, "class_idx", "score").agg(
-        F.sum(pos).alias("pos"), F.sum(1 - pos).alias("neg")
+    return rows.groupBy(*by, "class_idx", "score").agg(F.sum(pos).alias("pos"), F.sum(1 - pos).alias("neg"))
+
+
+def cumulative_counts(rows: DataFrame, by="model") -> DataFrame:
+    """score_counts plus tp and fp: rows scoring at least this value."""
+    by = _by(by)
+    counts = score_counts(rows, by)
+    return (
+        running_sums(counts, [*by, "class_idx"], "score", ["pos", "neg"])
+        .withColumnRenamed("cum_pos", "tp")
+        .withColumnRenamed("cum_neg", "fp")
     )
 
 
-def cumulative_counts(preds: DataFrame, by="model") -> DataFrame:
-    """score_counts plus tp, fp (rows scoring at least this value) and totals P, N."""
+def _score_sums(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Per group and class: the AUC and AP numerators over distinct scores."""
+    cum = cumulative_counts(rows, by)
+    return cum.groupBy(*by, "class_idx").agg(
+        F.sum(F.col("neg") * (2 * F.col("tp") - F.col("pos"))).alias("_auc_num"),
+        F.sum(F.col("pos") * F.col("tp") / (F.col("tp") + F.col("fp"))).alias("_ap_num"),
+    )
+
+
+def class_metrics(preds: DataFrame, by="model") -> DataFrame:
+    """Per group and class: counts, tp/fp/fn, f1, auc and ap (null without both outcomes)."""
     by = _by(by)
-    counts = score_counts(preds, by)
-    cum = running_sums(counts, [*by, "class_idx"], "score", ["pos", "neg"]).withColumnRenamed(
-        "cum_pos", "tp"
-    ).withColumnRenamed("cum_neg", "fp")
-    totals = counts.groupBy(*by, "class_idx").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    return cum.join(totals, [*by, "class_idx"])
+    rows = class_rows(preds, by)
+    st = per_class_stats(rows, by)
+    sums = _score_sums(rows, by)
+    both = (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
+    return st.join(sums, [*by, "class_idx"], "left").select(
+        *by,
+        F.col("class_idx").cast("int").alias("class_idx"),
+        "n_classes",
+        "n",
+        "n_correct",
+        "tp",
+        "fp",
+        "fn",
+        F.col("n_pos").cast("long").alias("n_pos"),
+        F.col("n_neg").cast("long").alias("n_neg"),
+        _f1(F.col("tp"), F.col("fp"), F.col("fn")).alias("f1"),
+        F.when(both, F.col("_auc_num") / (2.0 * F.col("n_pos") * F.col("n_neg"))).alias("auc"),
+        F.when(both, F.col("_ap_num") / F.col("n_pos")).alias("ap"),
+    )
 
 
 def roc_curve(preds: DataFrame, by="model") -> DataFrame:
     """ROC points per group and class with both outcomes, plus the origin."""
     by = _by(by)
-    cum = cumulative_counts(preds, by).where((F.col("P") > 0) & (F.col("N") > 0))
+    cum = cumulative_counts(class_rows(preds, by), by)
+    totals = cum.groupBy(*by, "class_idx").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    cum = cum.join(totals.where((F.col("P") > 0) & (F.col("N") > 0)), [*by, "class_idx"])
     points = cum.select(
         *by,
         "class_idx",
@@ -135,7 +188,7 @@ def roc_curve(preds: DataFrame, by="model") -> DataFrame:
         (F.col("fp") / F.col("N")).alias("fpr"),
         (F.col("tp") / F.col("P")).alias("tpr"),
     )
-    origins = cum.select(*by, "class_idx").distinct().select(
+    origins = totals.where((F.col("P") > 0) & (F.col("N") > 0)).select(
         *by,
         "class_idx",
         F.lit(None).cast("double").alias("threshold"),
@@ -145,50 +198,16 @@ def roc_curve(preds: DataFrame, by="model") -> DataFrame:
     return points.unionByName(origins).withColumn("class_idx", F.col("class_idx").cast("int"))
 
 
-def _score_metrics(preds: DataFrame, by) -> DataFrame:
-    """Per group and class: n_pos, n_neg, auc and ap (null without both outcomes)."""
-    by = _by(by)
-    cum = cumulative_counts(preds, by)
-    agg = cum.groupBy(*by, "class_idx").agg(
-        F.first("P").alias("n_pos"),
-        F.first("N").alias("n_neg"),
-        F.sum(F.col("neg") * (2 * F.col("tp") - F.col("pos"))).alias("_auc_num"),
-        F.sum(F.col("pos") * F.col("tp") / (F.col("tp") + F.col("fp"))).alias("_ap_num"),
-    )
-    both = (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
-    return agg.select(
-        *by,
-        F.col("class_idx").cast("int"),
-        F.col("n_pos").cast("long"),
-        F.col("n_neg").cast("long"),
-        F.when(both, F.col("_auc_num") / (2.0 * F.col("n_pos") * F.col("n_neg"))).alias("auc"),
-        F.when(both, F.col("_ap_num") / F.col("n_pos")).alias("ap"),
-    )
-
-
 def roc_auc(preds: DataFrame, by="model") -> DataFrame:
     """Exact one-vs-rest AUC per group and class with positive and negative counts."""
     by = _by(by)
-    sm = _score_metrics(preds, by)
-    # Every class 0..K-1 gets a row, even one that never appears as truth.
-    grid = class_count(preds, by).select(*by, F.explode(F.sequence(F.lit(0), F.col("n_classes") - 1)).alias("class_idx"))
-    return grid.join(sm, [*by, "class_idx"], "left").select(
-        *by,
-        "class_idx",
-        F.coalesce("n_pos", F.lit(0)).cast("long").alias("n_pos"),
-        F.coalesce("n_neg", F.lit(0)).cast("long").alias("n_neg"),
-        "auc",
-    )
+    return class_metrics(preds, by).select(*by, "class_idx", "n_pos", "n_neg", "auc")
 
 
 def average_precision(preds: DataFrame, by="model") -> DataFrame:
     """Step-wise average precision per group and class (null without both outcomes)."""
     by = _by(by)
-    return roc_auc_and_ap(preds, by).select(*by, "class_idx", "ap")
-
-
-def roc_auc_and_ap(preds: DataFrame, by="model") -> DataFrame:
-    return _score_metrics(preds, by)
+    return class_metrics(preds, by).select(*by, "class_idx", "ap")
 
 
 def classification_metrics(preds: DataFrame, by="model") -> DataFrame:
@@ -199,30 +218,27 @@ def classification_metrics(preds: DataFrame, by="model") -> DataFrame:
     mean over classes where it is defined.
     """
     by = _by(by)
-    acc = accuracy(preds, by)
-    f1 = f1_score(preds, by)
-    k = class_count(preds, by)
-    sm = _score_metrics(preds, by).groupBy(*by).agg(
+    cm = class_metrics(preds, by)
+    pos = F.col("class_idx") == 1
+    agg = cm.groupBy(*by).agg(
+        F.max("n").alias("n"),
+        F.max("n_correct").alias("_correct"),
+        F.max("n_classes").alias("_k"),
         F.avg("auc").alias("_auc_macro"),
         F.avg("ap").alias("_ap_macro"),
-        F.max(F.when(F.col("class_idx") == 1, F.col("auc"))).alias("_auc_pos"),
-        F.max(F.when(F.col("class_idx") == 1, F.col("ap"))).alias("_ap_pos"),
+        F.avg("f1").alias("_f1_macro"),
+        F.max(F.when(pos, F.col("auc"))).alias("_auc_pos"),
+        F.max(F.when(pos, F.col("ap"))).alias("_ap_pos"),
+        F.max(F.when(pos, F.col("f1"))).alias("_f1_pos"),
     )
-    binary = F.col("n_classes") == 2
-    return (
-        acc.join(k, by)
-        .join(sm, by, "left")
-        .join(f1, by, "left")
-        .select(
-            *by,
-            "n",
-            "accuracy",
-            F.when(binary, F.col("_auc_pos")).otherwise(F.col("_auc_macro")).alias("auc"),
-            F.coalesce(
-                F.when(binary, F.col("_ap_pos")).otherwise(F.col("_ap_macro")), F.lit(0.0)
-            ).alias("ap"),
-            "f1",
-        )
+    binary = F.col("_k") == 2
+    return agg.select(
+        *by,
+        F.col("n").cast("long").alias("n"),
+        (F.col("_correct") / F.col("n")).alias("accuracy"),
+        F.when(binary, F.col("_auc_pos")).otherwise(F.col("_auc_macro")).alias("auc"),
+        F.coalesce(F.when(binary, F.col("_ap_pos")).otherwise(F.col("_ap_macro")), F.lit(0.0)).alias("ap"),
+        F.when(binary, F.col("_f1_pos")).otherwise(F.col("_f1_macro")).alias("f1"),
     )
 
 
