@@ -61,10 +61,11 @@ def _rgb_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def decode_images(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """Decode every image below ``root``: (path, width, height, pixels as RGB bytes).
+def decode_images(spark: SparkSession, root: str | list[str], glob: str | None = None) -> DataFrame:
+    """Decode every image below ``root`` (a folder or a list of files).
 
-    Files that are not images, or cannot be decoded, yield no row.
+    Returns (path, width, height, pixels as RGB bytes); files that are not images, or
+    cannot be decoded, yield no row.
     """
     ship_package(spark)
     reader = spark.read.format("image").option("recursiveFileLookup", "true").option("dropInvalid", "true")
