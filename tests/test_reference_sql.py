@@ -16,12 +16,13 @@ NAMES = sorted(p.stem for p in PLANS.glob("*.sql"))
 
 
 def find_job(name: str):
-    """The plans function for ``name``: ``<name>_job`` or ``<name>``."""
-    for mod in pkgutil.iter_modules([str(PLANS)]):
-        module = importlib.import_module(f"bagspark.plans.{mod.name}")
-        for attr in (f"{name}_job", name):
-            if hasattr(module, attr):
-                return getattr(module, attr)
+    """The plans function for ``name``: ``<name>_job``, else ``<name>``, defined in plans."""
+    modules = [importlib.import_module(f"bagspark.plans.{m.name}") for m in pkgutil.iter_modules([str(PLANS)])]
+    for attr in (f"{name}_job", name):
+        for module in modules:
+            fn = getattr(module, attr, None)
+            if fn is not None and getattr(fn, "__module__", None) == module.__name__:
+                return fn
     raise LookupError(name)
 
 
