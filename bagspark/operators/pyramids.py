@@ -7,9 +7,9 @@ of level ``l + 1`` is made from at most four blocks of level ``l`` (grouped by
 large the slide. Levels stop once a slide fits in one block.
 
 Tiles are cut from level 0: a slide's grid has square cells of ``round(tile_um / mpp)``
-pixels with no partial cells at the edges. Each cell is joined to the blocks it covers,
-assembled, tested for tissue against the slide's Otsu threshold of saturation, and
-resized to the preset's ``tile_px``.
+pixels with no partial cells at the edges. Each block hands every cell it overlaps the
+overlapping piece; a cell's pieces are gathered, assembled, tested for tissue against
+the slide's Otsu threshold of saturation, and resized to the preset's ``tile_px``.
 """
 
 from __future__ import annotations
@@ -32,10 +32,6 @@ BLOCK_PX = 256
 MIN_TISSUE = 0.5
 
 BLOCK_SCHEMA = "slide string, level int, bx int, by int, width int, height int, pixels binary"
-TILE_SCHEMA = (
-    "tile_id long, preset string, slide string, tile_idx int, loc_x int, loc_y int, "
-    "width int, height int, pixels binary, tissue_fraction double"
-)
 
 
 def _cut_kernel(block: int):
@@ -130,76 +126,114 @@ def level_count(width, height, block: int = BLOCK_PX) -> F.Column:
 # Tiles on a grid.
 
 
-def tile_grid_cells(slides: DataFrame, geometry: DataFrame) -> DataFrame:
-    """Grid cells per (preset, slide): ``slides`` has (slide, width, height, mpp).
+def grid_parameters(slides: DataFrame, geometry: DataFrame) -> DataFrame:
+    """Per (preset, slide): cell side in pixels, cells across and down, output size.
 
-    The cell side is ``round(tile_um / mpp)`` pixels; cells that would cross the right
-    or bottom edge are left out. Cells are numbered row by row from 0.
+    ``slides`` has (slide, width, height, mpp). The cell side is ``round(tile_um /
+    mpp)``; cells that would cross the right or bottom edge are left out.
     """
     side = F.round(F.col("tile_um") / F.col("mpp")).cast("int")
-    cells = (
+    return (
         slides.where(F.col("mpp") > 0)
         .crossJoin(F.broadcast(geometry.select("preset", "tile_px", "tile_um")))
         .withColumn("side", side)
         .where(F.col("side") >= 1)
-        .withColumn("nx", F.floor(F.col("width") / F.col("side")).cast("int"))
-        .withColumn("ny", F.floor(F.col("height") / F.col("side")).cast("int"))
+        .select(
+            "preset", "slide", "side", "tile_px",
+            F.floor(F.col("width") / F.col("side")).cast("int").alias("nx"),
+            F.floor(F.col("height") / F.col("side")).cast("int").alias("ny"),
+        )
         .where((F.col("nx") > 0) & (F.col("ny") > 0))
     )
-    return cells.select(
-        "preset", "slide", "side", "tile_px", "nx",
-        F.explode(F.sequence(F.lit(0), F.col("nx") * F.col("ny") - 1)).alias("tile_idx"),
-    ).select(
-        "preset", "slide", "side", "tile_px", "tile_idx",
-        F.pmod(F.col("tile_idx"), F.col("nx")).cast("int").alias("loc_x"),
-        F.floor(F.col("tile_idx") / F.col("nx")).cast("int").alias("loc_y"),
-    )
 
 
-def _covering(lo, side, block: int):
-    """Block indices covering pixels [lo * side, (lo + 1) * side)."""
-    first = F.floor(lo * side / F.lit(block))
-    last = F.floor(((lo + 1) * side - 1) / F.lit(block))
-    return F.sequence(first.cast("int"), last.cast("int"))
+PIECE_SCHEMA = "preset string, slide string, tile_idx int, ox int, oy int, w int, h int, piece binary"
 
 
-def _crop_group(block: int, min_tissue: float, upscale: bool):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf.iloc[0]
-        side, tile_px, t = int(first["side"]), int(first["tile_px"]), int(first["threshold"])
-        x0, y0 = int(first["loc_x"]) * side, int(first["loc_y"]) * side
-        region = np.zeros((side, side, 3), np.uint8)
-        for bx, by, w, h, data in zip(pdf["bx"], pdf["by"], pdf["width"], pdf["height"], pdf["pixels"]):
-            img = np.frombuffer(data, np.uint8).reshape(int(h), int(w), 3)
-            gx, gy = int(bx) * block, int(by) * block
-            ax, ay = max(x0, gx), max(y0, gy)
-            bx1, by1 = min(x0 + side, gx + int(w)), min(y0 + side, gy + int(h))
-            if ax < bx1 and ay < by1:
-                region[ay - y0 : by1 - y0, ax - x0 : bx1 - x0] = img[ay - gy : by1 - gy, ax - gx : bx1 - gx]
-        frac = float((saturation_bins(region.astype(np.int64)) > t).mean())
-        if frac < min_tissue:
-            return pd.DataFrame(columns=[c.split()[0] for c in TILE_SCHEMA.split(", ")])
-        size = tile_px if (upscale or side >= tile_px) else side
-        ys = (np.arange(size) * side // size).clip(0, side - 1)
-        out = region[ys][:, ys]
-        return pd.DataFrame(
-            {
-                "tile_id": [int(first["tile_id"])],
-                "preset": [first["preset"]],
-                "slide": [first["slide"]],
-                "tile_idx": [int(first["tile_idx"])],
-                "loc_x": [int(first["loc_x"])],
-                "loc_y": [int(first["loc_y"])],
-                "width": [size],
-                "height": [size],
-                "pixels": [np.ascontiguousarray(out).tobytes()],
-                "tissue_fraction": [frac],
-            }
-        )
+def _piece_kernel(block: int):
+    """Per block: the part of every grid cell that the block overlaps."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            d = batch.to_pydict()
+            out = {k: [] for k in ("preset", "slide", "tile_idx", "ox", "oy", "w", "h", "piece")}
+            for i in range(batch.num_rows):
+                side, nx, ny = d["side"][i], d["nx"][i], d["ny"][i]
+                w, h = d["width"][i], d["height"][i]
+                gx, gy = d["bx"][i] * block, d["by"][i] * block
+                img = np.frombuffer(d["pixels"][i], np.uint8).reshape(h, w, 3)
+                for cy in range(gy // side, min((gy + h - 1) // side, ny - 1) + 1):
+                    for cx in range(gx // side, min((gx + w - 1) // side, nx - 1) + 1):
+                        x0, y0 = cx * side, cy * side
+                        ax, ay = max(x0, gx), max(y0, gy)
+                        ex, ey = min(x0 + side, gx + w), min(y0 + side, gy + h)
+                        out["preset"].append(d["preset"][i])
+                        out["slide"].append(d["slide"][i])
+                        out["tile_idx"].append(cy * nx + cx)
+                        out["ox"].append(ax - x0)
+                        out["oy"].append(ay - y0)
+                        out["w"].append(ex - ax)
+                        out["h"].append(ey - ay)
+                        out["piece"].append(np.ascontiguousarray(img[ay - gy : ey - gy, ax - gx : ex - gx]).tobytes())
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "preset": pa.array(out["preset"], pa.string()),
+                    "slide": pa.array(out["slide"], pa.string()),
+                    **{k: pa.array(out[k], pa.int32()) for k in ("tile_idx", "ox", "oy", "w", "h")},
+                    "piece": pa.array(out["piece"], pa.binary()),
+                }
+            )
+
+    return run
+
+
+def _cell_kernel(min_tissue: float, upscale: bool):
+    """Assemble each cell from its pieces, test its tissue share and resize it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            d = batch.to_pydict()
+            out = {k: [] for k in ("preset", "slide", "tile_idx", "loc_x", "loc_y", "width", "height", "pixels", "tissue_fraction")}
+            for i in range(batch.num_rows):
+                side, nx, t, tile_px = d["side"][i], d["nx"][i], d["threshold"][i], d["tile_px"][i]
+                region = np.zeros((side, side, 3), np.uint8)
+                for p in d["pieces"][i]:
+                    part = np.frombuffer(p["piece"], np.uint8).reshape(p["h"], p["w"], 3)
+                    region[p["oy"] : p["oy"] + p["h"], p["ox"] : p["ox"] + p["w"]] = part
+                frac = float((saturation_bins(region.astype(np.int64)) > t).mean())
+                if frac < min_tissue:
+                    continue
+                size = tile_px if (upscale or side >= tile_px) else side
+                pick = (np.arange(size) * side // size).clip(0, side - 1)
+                idx = d["tile_idx"][i]
+                out["preset"].append(d["preset"][i])
+                out["slide"].append(d["slide"][i])
+                out["tile_idx"].append(idx)
+                out["loc_x"].append(idx % nx)
+                out["loc_y"].append(idx // nx)
+                out["width"].append(size)
+                out["height"].append(size)
+                out["pixels"].append(np.ascontiguousarray(region[pick][:, pick]).tobytes())
+                out["tissue_fraction"].append(frac)
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "preset": pa.array(out["preset"], pa.string()),
+                    "slide": pa.array(out["slide"], pa.string()),
+                    **{k: pa.array(out[k], pa.int32()) for k in ("tile_idx", "loc_x", "loc_y", "width", "height")},
+                    "pixels": pa.array(out["pixels"], pa.binary()),
+                    "tissue_fraction": pa.array(out["tissue_fraction"], pa.float64()),
+                }
+            )
 
     return run
 
 
+CELL_SCHEMA = (
+    "preset string, slide string, tile_idx int, loc_x int, loc_y int, "
+    "width int, height int, pixels binary, tissue_fraction double"
+)
+
+
 def slide_thresholds(blocks: DataFrame) -> DataFrame:
     """Per slide: the Otsu threshold of saturation over its level-0 blocks."""
     as_tiles = blocks.where(F.col("level") == 0).select(
@@ -219,19 +253,26 @@ def extract_tiles(
     """Tiles of every preset cut from level-0 blocks on each slide's grid.
 
     ``slides`` holds (slide, width, height, mpp); ``geometry`` (preset, tile_px,
-    tile_um). A cell is kept when the share of its pixels above the slide's Otsu
-    threshold is at least ``min_tissue``; kept cells are resized (nearest pixel) to
-    ``tile_px``, or, with ``upscale`` off, kept at their own size when smaller.
+    tile_um). Each block sends every cell it overlaps just the overlapping piece; the
+    pieces of a cell are gathered by a hash aggregate, so the data moved is about the
+    size of the image, whatever the cell size. A cell is kept when the share of its
+    pixels above the slide's Otsu threshold is at least ``min_tissue``; kept cells are
+    resized (nearest pixel) to ``tile_px``, or, with ``upscale`` off, kept at their own
+    size when smaller.
     """
-    ship_package(blocks.sparkSession)
+    spark = blocks.sparkSession
+    ship_package(spark)
     level0 = blocks.where(F.col("level") == 0)
-    cells = tile_grid_cells(slides, geometry).join(slide_thresholds(level0), "slide")
-    wanted = cells.withColumn("bx", F.explode(_covering(F.col("loc_x"), F.col("side"), block))).withColumn(
-        "by", F.explode(_covering(F.col("loc_y"), F.col("side"), block))
-    )
-    joined = wanted.join(level0.drop("level"), ["slide", "bx", "by"]).withColumn(
-        "tile_id", F.xxhash64("preset", "slide", "tile_idx")
-    )
-    return joined.groupBy("preset", "slide", "tile_idx").applyInPandas(
-        _crop_group(block, min_tissue, upscale), TILE_SCHEMA
+    params = grid_parameters(slides, geometry)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
+    pieces = level0.join(params.select("preset", "slide", "side", "nx", "ny"), "slide").select(
+        "preset", "slide", "bx", "by", "width", "height", "pixels", "side", "nx", "ny"
+    ).mapInArrow(_piece_kernel(block), PIECE_SCHEMA)
+    cells = pieces.groupBy("preset", "slide", "tile_idx").agg(
+        F.collect_list(F.struct("ox", "oy", "w", "h", "piece")).alias("pieces")
     )
+    cells = cells.join(params, ["preset", "slide"]).join(slide_thresholds(level0), "slide")
+    cut = cells.select(
+        "preset", "slide", "tile_idx", "side", "nx", "tile_px", "threshold", "pieces"
+    ).mapInArrow(_cell_kernel(min_tissue, upscale), CELL_SCHEMA)
+    return cut.select(F.xxhash64("preset", "slide", "tile_idx").alias("tile_id"), *cut.columns)
