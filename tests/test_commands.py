@@ -1,4 +1,4 @@
-"""Command jobs on small tables built here: model matching and evaluation of stored models."""
+"""Command jobs: model matching, evaluation of stored models, and incremental bag preparation."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bagspark.plans.commands import evaluate_models, model_key
+from bagspark.plans.commands import evaluate_models, model_key, prepare_dataset_job
 from bagspark.session import run_dir
 from bagspark.sources.predictions import read_wide_predictions, wide_to_long
 
@@ -94,3 +94,15 @@ def test_evaluate_models(spark, small_project):
         assert np.allclose(got[s]["probs"], p, atol=1e-9)
     correct = sum(int(np.argmax(p) == truth[s]) for s, p in expected.items())
     assert scored["accuracy"] == pytest.approx(round(correct / len(truth) + 1e-12, 2))
+
+
+def test_prepare_dataset_rerun_adds_nothing(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    out = run_dir(spark, "prepare_test")
+    first = prepare_dataset_job(spark, tables, out=out).collect()
+    stored = spark.read.parquet(f"{out}/bags").count()
+    second = prepare_dataset_job(spark, tables, out=out).collect()
+    assert first and stored == len(first)
+    assert spark.read.parquet(f"{out}/bags").count() == stored
+    assert sorted((r["preset"], r["slide"]) for r in second) == sorted((r["preset"], r["slide"]) for r in first)
+    assert {r["label"] for r in first} <= {"ADC", "LCC", "SCC"}
