@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from bagspark.operators.annotations import slide_labels
 from bagspark.operators.bags import current_tiles
 from bagspark.operators.networks import AttentionWeights, softmax
-from bagspark.session import ship_package
+from bagspark.session import materialize, ship_package
 
 #: Upper bound on the stored weights collected to the driver (doubles).
 MAX_WEIGHT_VALUES = 50_000_000
@@ -236,11 +236,17 @@ def bag_softmax(features: DataFrame, models: list[StoredModel]) -> tuple[DataFra
 
 
 def bag_softmax_current(current: DataFrame, models: list[StoredModel]) -> tuple[DataFrame, DataFrame]:
-    """``bag_softmax`` over tiles that are already current and carry ``bucket``."""
-    ship_package(current.sparkSession)
+    """``bag_softmax`` over tiles that are already current and carry ``bucket``.
+
+    The per-bucket partials (one small row per model, bag and bucket) are written once
+    and read back, so the tile table is scored once although four branches use them.
+    """
+    spark = current.sparkSession
+    ship_package(spark)
     partials = current.select("preset", "slide", "bucket", "features").mapInArrow(
         partial_kernel(models), PARTIAL_SCHEMA
     )
+    partials = materialize(partials, spark, "bag_partials")
     key = ["model", "preset", "slide"]
     bag = partials.groupBy(*key).agg(
         F.sum("n").alias("n_tiles"), F.bool_or("bad").alias("bad"), F.max("smax").alias("bag_max")
