@@ -33,10 +33,10 @@ from bagspark.session import materialize, ship_package
 END, START = xxhash.xxh64_intdigest(b"<end>", 1), 1
 
 #: Word hashes a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 #: Bytes of text that are encoded at once, and tokens that one task scores at once.
-TEXT_BLOCK, PART_TOKENS = 16_000_000, 4_000_000
+TEXT_BLOCK, PART_TOKENS = 8_000_000, 4_000_000
 
 #: A word with at least this share of all tokens is spread over all parts.
 FREQUENT = 1e-3
@@ -79,7 +79,7 @@ class EliasFano:
 
     def __init__(self, upper: np.ndarray, lower: np.ndarray, buckets: int):
         bits = np.zeros(-(-(len(upper) + buckets + 1) // 64) * 64, np.uint8)
-        bits[upper.astype(np.int64) + np.arange(len(upper))] = 1
+        bits[upper + np.arange(len(upper))] = 1
         self.lower = mapped(lower.astype(np.uint32))
         self.words = mapped(np.packbits(bits, bitorder="little").view(np.uint64))
         ones = np.cumsum(np.bitwise_count(self.words), dtype=np.int64)
@@ -124,6 +124,16 @@ class PairTrie:
         return np.where(at >= 0, self.codes[at] * self.step, 0.0) if len(self.codes) else np.zeros(len(word))
 
 
+def _build_trie(pairs: np.ndarray, times: np.ndarray, expected: np.ndarray) -> PairTrie:
+    """The trie of learned pairs (word in the upper half), given each word's prior count."""
+    order = np.argsort(pairs)
+    pairs, times = pairs[order], times[order]
+    first = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]]) if len(pairs) else np.zeros(0, int)
+    seen = np.add.reduceat(times, first, dtype=np.int64) if len(first) else times
+    word, before = (pairs[first] >> np.uint64(32)).astype(np.uint32), pairs[first].astype(np.uint32)
+    return PairTrie(word, before, np.log10(1 + seen / expected[word]), len(expected))
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, list[np.ndarray]]]:
     """Ids, learn flags and encoded texts of rows ``(id, learn, text)``, learned ones first."""
     for batch in batches:
@@ -161,7 +171,7 @@ def _deal(parts: int, frequent: np.ndarray):
             known, word = np.unique(codes, return_inverse=True)
             part = np.where(np.isin(known, frequent)[word], before % np.uint32(parts), ((known >> np.uint64(33)) % np.uint64(parts))[word].astype(np.uint32))
             order = np.argsort((word.astype(np.uint64) << np.uint64(32)) | before, kind="stable")
-            order = order[np.argsort(part[order], kind="stable")]
+            order = order[np.argsort(part[order].astype(np.min_scalar_type(parts)), kind="stable")]
             part, word, before, doc = part[order], word[order], before[order], doc[order]
             new = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]) | (word[1:] != word[:-1]) | (before[1:] != before[:-1]) | (doc[1:] != doc[:-1])])
             times = np.diff(np.r_[new, len(doc)]).astype(np.uint32)
@@ -188,37 +198,34 @@ def _score(total: int, distinct: int, unseen: float, frequent: dict[int, int], p
         rows = rows.filter(pc.is_null(rows["ids"]))
         if not len(rows):
             return pa.Table.from_pylist(heads, schema)
-        read = lambda name, kind: [np.frombuffer(x.as_py(), kind) for x in rows[name]]
-        codes, entries, docs = read("words", np.uint64), read("entries", np.uint32), read("doc", np.uint16)
-        before, times = np.concatenate(read("before", np.uint32)), np.concatenate(read("times", np.uint32)).astype(np.int64)
-        learned = np.concatenate([d < n for d, n in zip(docs, rows["learned"].to_pylist())])
-        known, place = np.unique(np.concatenate(codes), return_inverse=True)
-        word = np.repeat(place, np.concatenate(entries)).astype(np.uint64)
-
-        count = np.bincount(word[learned].astype(np.int64), times[learned], len(known))
+        HASHES.clear()  # this stage needs its memory
+        names, learned = rows["block"].to_pylist(), rows["learned"].to_pylist()
+        codes, entries, before, docs, times = (
+            [np.frombuffer(x.as_py(), kind) for x in rows[name]]
+            for name, kind in (("words", np.uint64), ("entries", np.uint32), ("before", np.uint32), ("doc", np.uint16), ("times", np.uint32))
+        )
+        known = np.unique(np.concatenate(codes))
+        words = [np.repeat(np.searchsorted(known, c).astype(np.uint32), n) for c, n in zip(codes, entries)]
+
+        count, pairs, seen = np.zeros(len(known)), [], []
+        for word, own, doc, n, limit in zip(words, before, docs, times, learned):
+            some = doc < limit
+            count += np.bincount(word[some], n[some], len(known))
+            pairs.append((word[some].astype(np.uint64) << np.uint64(32)) | own[some])
+            seen.append(n[some])
         for i in np.flatnonzero(np.isin(known, np.array([*frequent], np.uint64))):
             count[i] = frequent[int(known[i])]
         share = np.where(count > 0, (1 - unseen) * count / max(total, 1), unseen)
-
-        pairs = (word[learned] << np.uint64(32)) | before[learned]
-        order = np.argsort(pairs)
-        pairs, n = pairs[order], times[learned][order]
-        first = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]]) if len(pairs) else np.zeros(0, int)
-        seen = np.add.reduceat(n, first) if len(first) else n
-        pairs = pairs[first]
-        of = pairs >> np.uint64(32)
-        trie = PairTrie(of, pairs & np.uint64(2**32 - 1), np.log10(1 + seen / (prior * share[of.astype(np.int64)])), len(known))
+        trie = _build_trie(np.concatenate(pairs), np.concatenate(seen), prior * share)
+        del pairs, seen
 
         as_context = np.where(known == END, 0.0, np.log10(prior / (count + prior)))
-        own = (np.log10(share) + as_context)[word.astype(np.int64)]
-        score = times * (own + trie.values(word, before))
-        base = times * np.log10(count + 0.1)[word.astype(np.int64)]
-        is_known = times * (count > 0)[word.astype(np.int64)]
-        out, at = heads, 0
-        for block, doc in zip(rows["block"].to_pylist(), docs):
-            some = slice(at, at := at + len(doc))
+        own_score, own_base, is_known = np.log10(share) + as_context, np.log10(count + 0.1), count > 0
+        out = heads
+        for block, word, own, doc, n in zip(names, words, before, docs, times):
             held = np.flatnonzero(np.bincount(doc))
-            sums = (np.bincount(doc, x[some])[held] for x in (is_known, base, score))
+            terms = is_known[word], own_base[word], own_score[word] + trie.values(word, own)
+            sums = (np.bincount(doc, n * x)[held] for x in terms)
             out.append({"block": block, "doc": held.astype(np.uint16).tobytes(), **{k: x.tobytes() for k, x in zip(("known", "base", "score"), sums)}})
         return pa.Table.from_pylist(out, schema)
 
