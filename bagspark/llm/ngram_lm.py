@@ -36,7 +36,7 @@ END, START = xxhash.xxh64_intdigest(b"<end>", 1), 1
 REMEMBERED = 250_000
 
 #: Bytes of text that are encoded at once, and tokens that one task scores at once.
-TEXT_BLOCK, PART_TOKENS = 8_000_000, 4_000_000
+TEXT_BLOCK, PART_TOKENS = 8_000_000, 3_000_000
 
 #: A word with at least this share of all tokens is spread over all parts.
 FREQUENT = 1e-3
@@ -204,6 +204,7 @@ def _score(total: int, distinct: int, unseen: float, frequent: dict[int, int], p
             [np.frombuffer(x.as_py(), kind) for x in rows[name]]
             for name, kind in (("words", np.uint64), ("entries", np.uint32), ("before", np.uint32), ("doc", np.uint16), ("times", np.uint32))
         )
+        del rows
         known = np.unique(np.concatenate(codes))
         words = [np.repeat(np.searchsorted(known, c).astype(np.uint32), n) for c, n in zip(codes, entries)]
 
