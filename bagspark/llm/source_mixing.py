@@ -90,6 +90,7 @@ def mix_sources(docs: DataFrame, quality: Column, pattern: tuple[int, ...] = (1,
     cuts = last.join(cuts.withColumnRenamed("of", "cut_of"), F.col("of").eqNullSafe(F.col("cut_of")), "left").select("of", "last", "cut")
     plan = targets.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left")
     plan = plan.select(*[F.col(c).alias(f"_{c}") for c in ("source", "epochs", "last", "cut")], "source_size", "target")
+    plan = materialize(plan, spark, "source_plan")  # Spark then knows its size, a row per source
 
     drawn = (F.col("_interval") < F.col("_last")) | ((F.col("_interval") == F.col("_last")) & (F.col("_key") <= F.col("_cut")))
     copies = (F.col("_epochs") + F.coalesce(drawn, F.lit(False)).cast("int")).cast("int")
