@@ -116,12 +116,17 @@ def estimate_accuracies(patterns: dict[int, float], known: dict[tuple[int, bool]
     return rates, chance
 
 
-def abusive_features(texts: list[np.ndarray], toxic: np.ndarray, least: int = 4, precision: float = 0.97) -> frozenset[int]:
-    """Features that mark toxic documents: in at least ``least`` of them and hardly in others."""
+def abusive_features(texts: list[np.ndarray], toxic: np.ndarray, precision: float = 0.97, chance: float = 0.01) -> frozenset[int]:
+    """Features that mark toxic documents: hardly in others, and in too many for a coincidence.
+
+    ``chance`` is that of taking any feature for abusive if none were.
+    """
     bad, good = Counter(), Counter()
     for own, is_toxic in zip(texts, toxic):
         (bad if is_toxic else good).update(own.tolist())
-    least = max(least, 0.01 * toxic.sum())
+    if not bad or toxic.all():
+        return frozenset()
+    least = max(np.log(chance / len({*bad, *good})) / np.log(toxic.mean()), 0.01 * toxic.sum())
     return frozenset(f for f, n in bad.items() if n >= least and n >= precision * (n + good[f]))
 
 
@@ -145,15 +150,16 @@ def distinct_texts(texts: list[np.ndarray], sketch: int = 16, common: int = 200)
 def train_scorer(texts: list[np.ndarray], unfit: np.ndarray, least: int = 10, rounds: int = 200, sparsity: float = 4e-3) -> tuple[dict[int, float], float]:
     """Logistic regression on hashed features; positive scores mean fit.
 
-    An L1 penalty leaves most words without a weight; the labellers' objections go free.
+    An L1 penalty leaves a word without a weight unless it settles ``least`` documents; the
+    labellers' objections go free.
     """
     if not texts:
         return {}, QualityModel.bias
-    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    row = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in texts])
     names, column, n = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
     free = np.isin(names, objection_features(2 ** len(LABELLERS) - 1))
     often = free | (n >= least)
-    penalty = np.where(free, 0, sparsity)[often]
+    penalty = np.where(free, 0, max(sparsity, least / len(texts)))[often]
     keep = often[column]
     row, column = row[keep], (np.cumsum(often) - 1)[column[keep]]
     weights, bias, names = np.zeros(often.sum()), 0.0, names[often]
@@ -218,7 +224,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame | None = None, sample: int =
     some = some.withColumns({"features": F.arrow_udf(text_features, "array<long>")("text"), "shape": _objection_column(spark, F.col("text"), frozenset())})
     rows = some.select("doc_id", "unfit", "toxic", "features", "shape").orderBy("doc_id").toArrow()
 
-    texts = [np.array(f.as_py(), np.int64) for f in rows["features"]]
+    texts = [f.values.to_numpy().astype(np.uint32) for f in rows["features"]]
     keep = distinct_texts(texts)
     texts = [texts[i] for i in keep]
     toxic_rows, unfit_rows, shape = (rows[c].take(pa.array(keep, pa.int64())).to_pylist() for c in ("toxic", "unfit", "shape"))
@@ -229,7 +235,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame | None = None, sample: int =
     patterns = {r.votes: float(r["count"]) for r in counted.collect()}
     known = Counter((v, u) for v, u in zip(votes, unfit_rows) if u is not None)
     rates, chance = estimate_accuracies(patterns, known)
-    weights, bias = train_scorer([np.r_[t, objection_features(v)].astype(np.int64) for t, v in zip(texts, votes)], np.array([chance[v] for v in votes]))
+    weights, bias = train_scorer([np.r_[t, np.array(objection_features(v), np.uint32)] for t, v in zip(texts, votes)], np.array([chance[v] for v in votes]))
     return QualityModel(weights, bias, abusive, tuple(map(tuple, rates.T.tolist())))
 
 
