@@ -13,18 +13,23 @@ from pyspark.sql import functions as F
 PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 
 
+def trim_space(c: Column) -> Column:
+    """Text without white space at either end, tabs and line breaks included."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
 def parse_decimal(c: Column) -> Column:
-    """Text as a double when, after trimming spaces, it is a plain decimal; else null.
+    """Text as a double when, after trimming white space, it is a plain decimal; else null.
 
     Empty text, ``n/a`` and a decimal comma (``0,25``) all give null.
     """
-    t = F.trim(c)
+    t = trim_space(c)
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
 
 
 def parse_number(c: Column) -> Column:
     """Trimmed text as a double (``40.0`` is 40), null when empty or unparsable."""
-    return F.trim(c).try_cast("double")
+    return trim_space(c).try_cast("double")
 
 
 def round_half_up(c: Column, digits: int = 2) -> Column:

@@ -168,7 +168,7 @@ def nest_bags(tiles: DataFrame) -> DataFrame:
     )
 
 
-def build_bags(features: DataFrame, max_tiles: int | None = 1000) -> DataFrame:
+def build_bags(features: DataFrame, max_tiles: int | None = None) -> DataFrame:
     """One nested bag per (preset, slide) of current tiles with features.
 
     With ``max_tiles`` a bag keeps the tiles with the smallest

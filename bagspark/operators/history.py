@@ -13,8 +13,8 @@ DEFAULT_PATIENCE = 10
 
 
 def clean_history(log: DataFrame) -> DataFrame:
-    """One row per (run, epoch): the latest logged row."""
-    w = Window.partitionBy("run", "epoch").orderBy(F.col("logged_at").desc())
+    """One row per (run, epoch): the latest logged row, ties to the smallest validation loss."""
+    w = Window.partitionBy("run", "epoch").orderBy(F.col("logged_at").desc(), F.col("valid_loss").asc_nulls_last())
     return log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 

@@ -121,6 +121,10 @@ class Adam:
 # Transformer-style MIL heads (inference with given or seeded weights).
 
 
+#: Attention weights of one head that are held at once.
+ATTENTION_BLOCK = 4_000_000
+
+
 def _layer_norm(x: np.ndarray, eps: float = 1e-5) -> np.ndarray:
     mu = x.mean(axis=-1, keepdims=True)
     var = x.var(axis=-1, keepdims=True)
@@ -133,8 +137,9 @@ def _mha(x: np.ndarray, Wq, Wk, Wv, Wo, heads: int) -> np.ndarray:
     q = (x @ Wq).reshape(n, heads, dh).transpose(1, 0, 2)
     k = (x @ Wk).reshape(n, heads, dh).transpose(1, 0, 2)
     v = (x @ Wv).reshape(n, heads, dh).transpose(1, 0, 2)
-    att = softmax(q @ k.transpose(0, 2, 1) / np.sqrt(dh), axis=-1)
-    out = (att @ v).transpose(1, 0, 2).reshape(n, d)
+    rows = max(1, ATTENTION_BLOCK // n)  # attention rows at a time; each is complete
+    parts = [softmax(q[:, i : i + rows] @ k.transpose(0, 2, 1) / np.sqrt(dh), axis=-1) @ v for i in range(0, n, rows)]
+    out = np.concatenate(parts, axis=1).transpose(1, 0, 2).reshape(n, d)
     return out @ Wo
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from bagspark.operators import metrics as M
 from bagspark.operators import predictions as P
+from bagspark.operators import reports as R
+from bagspark.plans.slides import MODELS_ROOT
 from bagspark.session import run_dir
 from bagspark.sources.catalog import read_table
 from bagspark.sources.predictions import read_wide_predictions, write_predictions
@@ -53,7 +55,8 @@ def ensemble_predictions_job(spark: SparkSession, root: str) -> DataFrame:
     latest = P.latest_outputs(outputs(spark, root)).where(F.col("y_true").isNotNull())
     ens = P.ensemble_predictions(P.align_predictions(latest))
     target = run_dir(spark, "ensemble") + "/predictions.parquet"
-    write_predictions(P.ensemble_as_model(ens), target, n_classes=3)
+    n_classes = ens.agg(F.max(F.size("probs"))).first()[0] or 0
+    write_predictions(P.ensemble_as_model(ens), target, n_classes=n_classes)
     return ens
 
 
@@ -105,3 +108,15 @@ def ensemble_vs_members(preds: DataFrame) -> DataFrame:
 
 def ensemble_vs_members_job(spark: SparkSession, root: str) -> DataFrame:
     return ensemble_vs_members(scored(spark, root))
+
+
+def patient_diagnosis_job(spark: SparkSession, root: str) -> DataFrame:
+    return R.patient_diagnosis(outputs(spark, root), read_table(spark, root, "cohort_labels"))
+
+
+def subgroup_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return R.subgroup_report(outputs(spark, root), read_table(spark, root, "cohort_labels"))
+
+
+def rank_runs_job(spark: SparkSession, root: str) -> DataFrame:
+    return R.rank_runs(read_table(spark, root, "epoch_log"), read_table(spark, root, "model_files"), MODELS_ROOT)

@@ -34,10 +34,8 @@ def attention_heatmap_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predict_bags_job(spark: SparkSession, root: str) -> DataFrame:
-    models = stored_models(spark, root)
-    return SC.predict_bags(
-        spark, read_table(spark, root, "tile_features"), models, read_table(spark, root, "cohort_labels")
-    )
+    """Class probabilities of every bag and model, also written in the wide layout."""
+    return predict_run(spark, root)
 
 
 def predict_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from bagspark.operators import bags as B
 from bagspark.operators import slides as S
 from bagspark.operators import tiles as T
 from bagspark.operators.ordering import bucketed_rank
-from bagspark.session import run_dir
+from bagspark.session import is_nonempty_dataset, run_dir, shared_dir
 from bagspark.sources.catalog import read_table
 from bagspark.sources.stores import model_store, write_nested_bags, write_tile_store
 from bagspark.streaming.incremental import not_yet_stored
@@ -58,6 +58,7 @@ def assign_batches(files: DataFrame, spark: SparkSession, size: int = 10) -> Dat
     of the distributed rank. The partitioned listing is checkpointed so that the bucket
     counts and the rows come from the same partitioning.
     """
+    shared_dir(spark)  # names the checkpoint folder where none is set
     ranged = (
         files.select("path")
         .repartitionByRange("path")
@@ -182,18 +183,18 @@ def bag_store_job(spark: SparkSession, root: str) -> DataFrame:
 def build_bag_store(spark: SparkSession, feats: DataFrame, store: str) -> DataFrame:
     """Validated nested bags, one per (preset, slide), appended when not yet stored.
 
-    Invalid bags go to ``<store>.rejects`` with their reason. Bags are built only for
+    Invalid bags go to ``<store>.rejects`` with their reason, each once. Bags are built only for
     slides the store lacks, so a restart redoes nothing.
     """
-    from bagspark.session import is_nonempty_dataset
-
     if is_nonempty_dataset(spark, store):
         feats = not_yet_stored(feats, spark.read.parquet(store), B.BAG_KEY)
     current = B.current_tiles(feats, keep_bucket=True)
     health = B.bag_health(current)
-    health.where(F.col("reason").isNotNull()).select("preset", "slide", "n_tiles", "reason").write.mode(
-        "append"
-    ).parquet(store.rstrip("/") + ".rejects")
+    rejects = store.rstrip("/") + ".rejects"
+    invalid = health.where(F.col("reason").isNotNull()).select("preset", "slide", "n_tiles", "reason")
+    if is_nonempty_dataset(spark, rejects):
+        invalid = not_yet_stored(invalid, spark.read.parquet(rejects), B.BAG_KEY)
+    invalid.write.mode("append").parquet(rejects)
     valid = health.where(F.col("reason").isNull()).select("preset", "slide", "width")
     nested = B.nest_bags(current.join(valid.select("preset", "slide"), B.BAG_KEY, "left_semi"))
     bags = nested.join(valid, B.BAG_KEY).select("preset", "slide", "n_tiles", "width", "instances")

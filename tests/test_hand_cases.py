@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from bagspark.operators import history, metrics, predictions, slides, tiles
 from bagspark.operators.annotations import MissingColumnsError, encode_labels, normalize_annotations
 from bagspark.operators.experiments import plan_runs
-from bagspark.plans.slides import assign_batches
+from bagspark.operators.transformers import score_transformer
+from bagspark.plans.slides import assign_batches, build_bag_store
 
 BINARY = [
     ("s1", 0, 0.125, 0.25),
@@ -107,24 +108,21 @@ def test_tile_grid_text_order(spark):
     assert len(grid) == 40
 
 
-def test_detect_pretiled_layouts(spark):
-    def detect(paths, ids=None):
-        files = spark.createDataFrame([(p,) for p in paths], "path string")
-        known = spark.createDataFrame([(i,) for i in ids], "slide string") if ids else None
-        return tiles.detect_pretiled(files, "file:/r/", known).first()["pretiled"]
+def test_only_whole_folders_of_known_slides_are_pretiled(spark):
+    # Made-up listings: each adds one thing that a pretiled folder may not hold.
+    good = [f"hdfs:/scans/{slide}/{slide}_x{x}.png" for slide in ("RX-7.A1", "RX-8.B2") for x in range(3)]
+    known = spark.createDataFrame([("RX-7.A1",), ("RX-8.B2",), ("RX-9.C3",)], "slide string")
+    for extra, expected in [([], True), (["hdfs:/scans/stranger/0.png"], False), (["hdfs:/scans/RX-9.C3/notes.txt"], False)]:
+        files = spark.createDataFrame([(p,) for p in good + extra], "path string")
+        assert tiles.detect_pretiled(files, "hdfs:/scans/", known).first()["pretiled"] == expected
 
-    assert detect(["file:/r/slide1/tile_0.tiff", "file:/r/slide1/tile_1.tiff", "file:/r/slide2/tile_0.tiff"])
-    assert not detect(["file:/r/tile_0.tiff", "file:/r/tile_1.tiff"])
-    assert not detect(["file:/r/slideA/tile_0.txt"])
-    assert detect(["file:/r/a/t0.png", "file:/r/b/t0.png"], ids=["a", "b"])
-    assert not detect(["file:/r/a/t0.png", "file:/r/c/t0.png"], ids=["a", "b"])
 
-
-def test_batches(spark):
-    for n, size, expected in [(4, 2, [2, 2]), (5, 2, [2, 2, 1]), (3, 10, [3]), (3, 1, [1, 1, 1])]:
-        files = spark.createDataFrame([(f"f{i:02d}",) for i in range(n)], "path string")
-        got = assign_batches(files, spark, size).groupBy("batch").count().orderBy("batch").collect()
-        assert [r["count"] for r in got] == expected
+def test_batches_follow_path_order_whatever_the_partitions(spark):
+    names = [f"{'north' if i % 3 else 'south'}/{i * 37 % 101:03d}.svs" for i in range(57)]
+    for partitions in (1, 6):
+        files = spark.createDataFrame([(n,) for n in names], "path string").repartition(partitions)
+        got = {r["path"]: (r["batch"], r["pos"]) for r in assign_batches(files, spark, 8).collect()}
+        assert got == {n: divmod(i, 8) for i, n in enumerate(sorted(names))}
 
 
 def test_plan_runs_example(spark):
@@ -133,17 +131,32 @@ def test_plan_runs_example(spark):
     assert (r["lr"], r["batch_size"], r["max_tiles"], r["lr_changed"]) == (5.5e-5, 20, 500, True)
 
 
-def test_normalize_and_encode(spark):
-    df = spark.createDataFrame([(1, "A", "s1"), (2, "B", "s2"), (3, "C", "s3")], "patient_id long, label string, slide_name string")
-    out = normalize_annotations(df, "patient_id", "label", "slide_name")
-    assert out.columns[:3] == ["patient", "slide", "label"]
-    codes = {r["label"]: r["class_idx"] for r in encode_labels(out).collect()}
-    assert codes == {"A": 0, "B": 1, "C": 2}
+def test_label_codes_follow_text_order(spark):
+    sent = spark.createDataFrame([("p1", "scan-4", "stage 10"), ("p2", None, "stage 9"), ("p3", "scan-5", None)], "who string, scan string, finding string")
+    clean = normalize_annotations(sent, "who", "finding", "scan")
+    assert {(r["patient"], r["label"]) for r in clean.collect()} == {("p1", "stage 10"), ("p2", "stage 9"), ("p3", None)}
+    assert {r["label"]: r["class_idx"] for r in encode_labels(clean).collect()} == {"stage 10": 0, "stage 9": 1}
     with pytest.raises(MissingColumnsError) as err:
-        normalize_annotations(df.drop("label"), "patient_id", "label")
-    assert err.value.missing == {"label"}
-    numeric = spark.createDataFrame([("p", "10"), ("q", "9"), ("r", "2")], "patient string, label string")
-    assert [r["label"] for r in encode_labels(numeric).orderBy("class_idx").collect()] == ["2", "9", "10"]
+        normalize_annotations(sent, "who", "verdict")
+    assert err.value.missing == {"verdict"}
+
+
+def test_rejected_bags_are_listed_once(spark, tmp_path):
+    rows = [("Low", s, i, 0, 0, i, None if s == "bad" else [1.0, 2.0], dt.datetime(2026, 1, 1)) for s in ("good", "bad") for i in range(3)]
+    feats = spark.createDataFrame(rows, "preset string, slide string, tile_idx int, loc_x int, loc_y int, tile_id long, features array<float>, extracted_at timestamp")
+    for _ in range(2):
+        assert build_bag_store(spark, feats, f"{tmp_path}/bags").count() == 1
+    assert [r["slide"] for r in spark.read.parquet(f"{tmp_path}/bags.rejects").collect()] == ["bad"]
+
+
+def test_the_last_tile_of_a_large_bag_counts(spark):
+    def scores(last: float) -> list[float]:
+        rows = [("High", "s", i, 0, 0, i, [i % 7 / 7, last if i == 1499 else 0.5], dt.datetime(2026, 1, 1)) for i in range(1500)]
+        feats = spark.createDataFrame(rows, "preset string, slide string, tile_idx int, loc_x int, loc_y int, tile_id long, features array<float>, extracted_at timestamp")
+        return [score_transformer(feats, arch, n_classes=2, n_in=2).first()["probs"] for arch in ("transmil", "transformer_mil")]
+
+    for plain, changed in zip(scores(0.5), scores(90.0)):
+        assert plain != changed
 
 
 def test_compare_models_rejects_unknown_metric(spark):
