@@ -126,18 +126,24 @@ def level_count(width, height, block: int = BLOCK_PX) -> F.Column:
 # Tiles on a grid.
 
 
-def grid_parameters(slides: DataFrame, geometry: DataFrame) -> DataFrame:
+def is_whole(pixels, width, height) -> F.Column:
+    """Whether a piece has exactly the RGB bytes of its size."""
+    return F.coalesce(F.octet_length(pixels) == width * height * 3, F.lit(False))
+
+
+def grid_parameters(slides: DataFrame, geometry: DataFrame, reduction: int = 1) -> DataFrame:
     """Per (preset, slide): cell side in pixels, cells across and down, output size.
 
-    ``slides`` has (slide, width, height, mpp). The cell side is ``round(tile_um /
-    mpp)``; cells that would cross the right or bottom edge are left out.
+    ``slides`` has (slide, width, height, mpp), where ``mpp`` is that of the scan and the
+    image is ``reduction`` times smaller; a missing one is replaced by the preset's. A cell
+    is ``tile_um`` wide, one pixel at least; cells that would cross the right or bottom edge
+    are left out.
     """
-    side = F.round(F.col("tile_um") / F.col("mpp")).cast("int")
+    mpp = F.when(F.col("mpp") > 0, F.col("mpp")).otherwise(F.col("preset_mpp")) * reduction
+    presets = geometry.select("preset", F.floor(F.col("tile_px") / reduction).cast("int").alias("tile_px"), "tile_um", F.col("mpp").alias("preset_mpp"))
     return (
-        slides.where(F.col("mpp") > 0)
-        .crossJoin(F.broadcast(geometry.select("preset", "tile_px", "tile_um")))
-        .withColumn("side", side)
-        .where(F.col("side") >= 1)
+        slides.crossJoin(F.broadcast(presets))
+        .withColumn("side", F.greatest(F.floor(F.col("tile_um") / mpp + 0.5), F.lit(1)).cast("int"))
         .select(
             "preset", "slide", "side", "tile_px",
             F.floor(F.col("width") / F.col("side")).cast("int").alias("nx"),
@@ -193,7 +199,7 @@ def _cell_kernel(min_tissue: float, upscale: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             d = batch.to_pydict()
-            out = {k: [] for k in ("preset", "slide", "tile_idx", "loc_x", "loc_y", "width", "height", "pixels", "tissue_fraction")}
+            out = {k: [] for k in ("preset", "slide", "tile_idx", "loc_x", "loc_y", "side", "width", "height", "pixels", "tissue_fraction")}
             for i in range(batch.num_rows):
                 side, nx, t, tile_px = d["side"][i], d["nx"][i], d["threshold"][i], d["tile_px"][i]
                 region = np.zeros((side, side, 3), np.uint8)
@@ -211,6 +217,7 @@ def _cell_kernel(min_tissue: float, upscale: bool):
                 out["tile_idx"].append(idx)
                 out["loc_x"].append(idx % nx)
                 out["loc_y"].append(idx // nx)
+                out["side"].append(side)
                 out["width"].append(size)
                 out["height"].append(size)
                 out["pixels"].append(np.ascontiguousarray(region[pick][:, pick]).tobytes())
@@ -219,7 +226,7 @@ def _cell_kernel(min_tissue: float, upscale: bool):
                 {
                     "preset": pa.array(out["preset"], pa.string()),
                     "slide": pa.array(out["slide"], pa.string()),
-                    **{k: pa.array(out[k], pa.int32()) for k in ("tile_idx", "loc_x", "loc_y", "width", "height")},
+                    **{k: pa.array(out[k], pa.int32()) for k in ("tile_idx", "loc_x", "loc_y", "side", "width", "height")},
                     "pixels": pa.array(out["pixels"], pa.binary()),
                     "tissue_fraction": pa.array(out["tissue_fraction"], pa.float64()),
                 }
@@ -229,7 +236,7 @@ def _cell_kernel(min_tissue: float, upscale: bool):
 
 
 CELL_SCHEMA = (
-    "preset string, slide string, tile_idx int, loc_x int, loc_y int, "
+    "preset string, slide string, tile_idx int, loc_x int, loc_y int, side int, "
     "width int, height int, pixels binary, tissue_fraction double"
 )
 
@@ -249,10 +256,11 @@ def extract_tiles(
     min_tissue: float = MIN_TISSUE,
     block: int = BLOCK_PX,
     upscale: bool = True,
+    reduction: int = 1,
 ) -> DataFrame:
     """Tiles of every preset cut from level-0 blocks on each slide's grid.
 
-    ``slides`` holds (slide, width, height, mpp); ``geometry`` (preset, tile_px,
+    ``slides`` holds (slide, width, height, mpp); ``geometry`` (preset, tile_px, mpp,
     tile_um). Each block sends every cell it overlaps just the overlapping piece; the
     pieces of a cell are gathered by a hash aggregate, so the data moved is about the
     size of the image, whatever the cell size. A cell is kept when the share of its
@@ -263,7 +271,7 @@ def extract_tiles(
     spark = blocks.sparkSession
     ship_package(spark)
     level0 = blocks.where(F.col("level") == 0)
-    params = grid_parameters(slides, geometry)
+    params = grid_parameters(slides, geometry, reduction)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
     pieces = level0.join(params.select("preset", "slide", "side", "nx", "ny"), "slide").select(
         "preset", "slide", "bx", "by", "width", "height", "pixels", "side", "nx", "ny"

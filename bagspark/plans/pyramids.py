@@ -1,109 +1,111 @@
-"""Jobs that turn slide images into block pyramids and cut tiles from them.
+"""Jobs that turn slide images in blocks into pyramids and cut tiles from them.
 
-The pyramid store is a folder with two Parquet tables: ``blocks`` (partitioned by
-level) and ``slides``, one status row per slide file handled. A rerun decodes only the
-files with no ``converted`` row yet, so finished slides are skipped; a file that cannot
-be decoded gets a ``failed`` row with its error and the others go on.
+The pyramid store is a folder with two Parquet tables: ``blocks``, partitioned by run and
+level, and ``slides``, one status row per slide handled. A run writes its status rows last,
+and blocks count only if their run has a status for the slide. So a run that breaks off
+leaves nothing behind that a reader sees, and the next one starts its slides afresh.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bagspark.operators import pyramids as PY
-from bagspark.operators.slides import slide_properties, slide_stems, tile_geometry
-from bagspark.session import is_nonempty_dataset
-from bagspark.sources.images import canonical_path, decode_images
+from bagspark.operators.slides import slide_properties, tile_geometry
+from bagspark.session import is_nonempty_dataset, run_dir
+from bagspark.sources.catalog import read_table
+from bagspark.sources.stores import write_tile_store
+from bagspark.streaming.incremental import not_yet_stored
+
+#: Side of the blocks that slide images are stored in, and how much smaller the images are
+#: than the scans that their headers describe.
+STORED_BLOCK, STORED_REDUCTION = 128, 16
 
-STATUS_SCHEMA = "slide string, path string, width int, height int, levels int, status string, error string"
+
+def slide_extents(pieces: DataFrame, block: int) -> DataFrame:
+    """Per slide: ``width``, ``height`` and why its pieces make no whole image, if they don't."""
+    area = F.sum(F.col("width").cast("long") * F.col("height"))
+    sizes = pieces.groupBy("slide").agg(
+        F.max(F.col("bx") * block + F.col("width")).alias("width"),
+        F.max(F.col("by") * block + F.col("height")).alias("height"),
+        area.alias("_area"),
+        (F.count("*") - F.count_distinct("bx", "by")).alias("_twice"),
+        F.bool_and(PY.is_whole(F.col("pixels"), F.col("width"), F.col("height"))).alias("_whole"),
+    )
+    reason = F.when(~F.col("_whole"), "a piece has missing or truncated pixels").when(
+        (F.col("_twice") > 0) | (F.col("_area") != F.col("width").cast("long") * F.col("height")), "the pieces do not cover the image once"
+    )
+    return sizes.select("slide", "width", "height", reason.alias("error"))
 
 
-def build_pyramid(spark: SparkSession, files: DataFrame, store: str, block: int = PY.BLOCK_PX) -> DataFrame:
-    """Convert the slide files listed in ``files`` (path, length) into the pyramid store.
+def build_pyramid(spark: SparkSession, pieces: DataFrame, store: str, block: int = STORED_BLOCK) -> DataFrame:
+    """Add the pyramids of slides that the store lacks, and return the store's blocks.
 
-    Returns one row per listed slide file: ``converted`` now, ``skipped`` (converted by
-    an earlier run) or ``failed`` with the reason.
+    ``pieces`` holds level 0: ``slide``, ``bx``, ``by``, ``width``, ``height`` and RGB
+    ``pixels``. A slide whose pieces are damaged or incomplete gets a ``failed`` status with
+    the reason; it is tried again by the next run.
     """
-    slides_path, blocks_path = f"{store}/slides", f"{store}/blocks"
-    listed = slide_stems(files).select(canonical_path("path").alias("path"), "slide", "length")
+    slides_path, blocks_path, run = f"{store}/slides", f"{store}/blocks", uuid.uuid4().hex
     if is_nonempty_dataset(spark, slides_path):
-        done = spark.read.parquet(slides_path).where(F.col("status") == "converted").select("path", "levels")
-    else:
-        done = spark.createDataFrame([], "path string, levels int")
-    pending = listed.join(done, "path", "left_anti").where(F.col("length") > 0)
-    # The file list is what Spark's own file index holds on the driver; one row per slide.
-    paths = [r["path"] for r in pending.select("path").collect()]
-    if paths:
-        decoded = decode_images(spark, paths).join(pending.select("path", "slide"), "path")
-        decoded = decoded.withColumn("levels", PY.level_count(F.col("width"), F.col("height"), block))
-        level0 = PY.cut_blocks(decoded, block)
-        level0.write.mode("append").partitionBy("level").parquet(blocks_path)
-        sizes = decoded.select("slide", "path", "width", "height", "levels")
-        sizes.write.mode("overwrite").parquet(f"{store}/_pending")
-        sizes = spark.read.parquet(f"{store}/_pending")
-        top = sizes.agg(F.max("levels")).first()[0] or 1
-        for level in range(1, top):
-            growing = sizes.where(F.col("levels") > level).select("slide")
-            below = (
-                spark.read.parquet(blocks_path)
-                .where(F.col("level") == level - 1)
-                .join(growing, "slide", "left_semi")
-            )
-            PY.next_level(below, block).write.mode("append").partitionBy("level").parquet(blocks_path)
-        converted = sizes.select(
-            "slide", "path", "width", "height", "levels",
-            F.lit("converted").alias("status"), F.lit(None).cast("string").alias("error"),
-        )
-    else:
-        converted = spark.createDataFrame([], STATUS_SCHEMA)
-    failed = (
-        listed.join(done, "path", "left_anti")
-        .join(converted.select("path"), "path", "left_anti")
-        .select(
-            "slide", "path", F.lit(None).cast("int").alias("width"), F.lit(None).cast("int").alias("height"),
-            F.lit(None).cast("int").alias("levels"), F.lit("failed").alias("status"),
-            F.when(F.col("length") == 0, "empty file").otherwise("cannot decode image").alias("error"),
-        )
-    )
-    converted.unionByName(failed).write.mode("append").parquet(slides_path)
-    statuses = spark.read.parquet(slides_path)
-    now = converted.unionByName(failed).select("path")
-    skipped = statuses.where(F.col("status") == "converted").join(now, "path", "left_anti").withColumn(
-        "status", F.lit("skipped")
-    )
-    current = statuses.join(now, "path", "left_semi")
-    latest = current.unionByName(skipped).join(listed.select("path"), "path", "left_semi")
-    return latest.dropDuplicates(["path"])
-
-
-def slide_sizes(spark: SparkSession, store: str, headers: DataFrame, mpp_override: float | None = None) -> DataFrame:
-    """(slide, width, height, mpp) of converted slides; mpp from the header or the override."""
-    sizes = spark.read.parquet(f"{store}/slides").where(F.col("status") == "converted").select(
-        "slide", "path", "width", "height"
-    ).dropDuplicates(["path"])
-    if mpp_override is not None:
-        return sizes.select("slide", "width", "height", F.lit(float(mpp_override)).alias("mpp"))
-    mpp = slide_properties(headers).select(canonical_path("path").alias("path"), "mpp")
-    return sizes.join(mpp, "path").select("slide", "width", "height", "mpp")
-
-
-def extract_tiles_from_store(
-    spark: SparkSession,
-    store: str,
-    headers: DataFrame,
-    mpp_override: float | None = None,
-    min_tissue: float = PY.MIN_TISSUE,
-    upscale: bool = True,
-    block: int = PY.BLOCK_PX,
-) -> DataFrame:
-    """Tiles of every preset from the pyramid store's level 0, with tissue only.
-
-    The presets' tile width in microns comes from the cohort's average microns per
-    pixel (``tile_geometry``); each slide is cut at its own microns per pixel, or at
-    ``mpp_override`` for images whose header does not describe them (converted images).
+        done = spark.read.parquet(slides_path).where("status = 'converted'")
+        pieces = not_yet_stored(pieces, done, ["slide"])
+    levels = PY.level_count(F.col("width"), F.col("height"), block)
+    sizes = slide_extents(pieces, block).withColumns({"levels": levels, "run": F.lit(run), "status": F.when(F.col("error").isNull(), "converted").otherwise("failed")})
+    sizes.write.parquet(f"{store}/sizes/{run}")
+    sizes = spark.read.parquet(f"{store}/sizes/{run}")
+    whole = sizes.where("error IS NULL")
+    top = whole.agg(F.max("levels")).first()[0] or 0
+    for level in range(top):
+        growing = whole.where(F.col("levels") > level).select("slide")
+        if level == 0:
+            made = pieces.withColumn("level", F.lit(0)).join(growing, "slide", "left_semi")
+        else:
+            below = spark.read.parquet(f"{blocks_path}/run={run}/level={level - 1}").withColumn("level", F.lit(level - 1))
+            made = PY.next_level(below.join(growing, "slide", "left_semi"), block)
+        made.select("slide", "bx", "by", "width", "height", "pixels").write.parquet(f"{blocks_path}/run={run}/level={level}")
+    sizes.write.mode("append").parquet(slides_path)
+    return read_pyramids(spark, store)
+
+
+def read_pyramids(spark: SparkSession, store: str) -> DataFrame:
+    """The blocks of all finished slides: ``slide``, ``level``, ``bx``, ``by``, size, ``pixels``."""
+    finished = spark.read.parquet(f"{store}/slides").where("status = 'converted'").select("slide", "run")
+    schema = "slide string, bx int, by int, width int, height int, pixels binary, run string, level int"
+    if finished.isEmpty():
+        return spark.createDataFrame([], schema).drop("run")
+    blocks = spark.read.schema(schema).parquet(f"{store}/blocks")
+    return blocks.join(finished, ["slide", "run"], "left_semi").select("slide", "level", "bx", "by", "width", "height", "pixels")
+
+
+def build_pyramid_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build all pyramids, then run again, which adds nothing; a digest stands for the pixels."""
+    store, pieces = run_dir(spark, "pyramids"), read_table(spark, root, "slide_blocks")
+    build_pyramid(spark, pieces, store)
+    return build_pyramid(spark, pieces, store).select("slide", "level", "bx", "by", "width", "height", F.md5("pixels").alias("digest"))
+
+
+def extract_tiles(spark: SparkSession, pieces: DataFrame, headers: DataFrame, store: str, min_tissue: float = 0.4) -> DataFrame:
+    """Cut the tissue tiles of every preset from slides that the store lacks; returns the store.
+
+    A slide is cut at its own microns per pixel, or at the preset's where its header has
+    none. Gaps and damaged pieces are background.
     """
-    blocks = spark.read.parquet(f"{store}/blocks").where(F.col("level") == 0)
-    geometry = tile_geometry(spark, headers)
-    slides = slide_sizes(spark, store, headers, mpp_override)
-    return PY.extract_tiles(blocks, slides, geometry, min_tissue, block, upscale)
+    if is_nonempty_dataset(spark, store):
+        pieces = not_yet_stored(pieces, spark.read.parquet(store), ["slide"])
+    sizes = slide_extents(pieces, STORED_BLOCK).drop("error")
+    mpp = slide_properties(headers).groupBy("slide").agg(F.min_by("mpp", "path").alias("mpp"))
+    level0 = pieces.where(PY.is_whole(F.col("pixels"), F.col("width"), F.col("height"))).withColumn("level", F.lit(0))
+    slides = sizes.join(mpp, "slide", "left")
+    tiles = PY.extract_tiles(level0, slides, tile_geometry(spark, headers), min_tissue, STORED_BLOCK, reduction=STORED_REDUCTION)
+    return write_tile_store(spark, tiles, store)
+
+
+def extract_tiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every kept tile's place and size in its slide."""
+    pieces, headers = (read_table(spark, root, name) for name in ("slide_blocks", "slide_headers"))
+    tiles = extract_tiles(spark, pieces, headers, run_dir(spark, "slide_tiles"))
+    place = {k: (F.col(f"loc_{k}") * F.col("side")).cast("int") for k in ("x", "y")}
+    return tiles.withColumns(place).select("preset", "slide", "x", "y", "side", F.col("width").alias("px"), "tissue_fraction")

@@ -12,6 +12,7 @@ from bagspark.operators.ordering import bucketed_rank
 from bagspark.session import is_nonempty_dataset, run_dir, shared_dir
 from bagspark.sources.catalog import read_table
 from bagspark.sources.stores import model_store, write_nested_bags, write_tile_store
+from bagspark.sources.tile_files import decode_tiles
 from bagspark.streaming.incremental import not_yet_stored
 
 PRETILED_ROOT = "file:/mnt/pretiled/"
@@ -213,3 +214,12 @@ def build_bag_store_job(spark: SparkSession, root: str) -> DataFrame:
 
 def model_store_job(spark: SparkSession, root: str) -> DataFrame:
     return model_store(read_table(spark, root, "model_files"), MODELS_ROOT)
+
+
+def read_tiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded tiles of the pretiled folders; those that can't be decoded are written apart."""
+    out = run_dir(spark, "decoded_tiles")
+    decode_tiles(read_table(spark, root, "tile_images"), PRETILED_ROOT).write.parquet(f"{out}/all")
+    tiles = spark.read.parquet(f"{out}/all")
+    tiles.where("pixels IS NULL").select("path", "slide", "tile_idx").write.parquet(f"{out}/undecodable")
+    return tiles.where("pixels IS NOT NULL")

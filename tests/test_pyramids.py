@@ -87,7 +87,7 @@ def test_extract_tiles_matches_brute_force(spark, upscale):
     slides = spark.createDataFrame(
         [("S1", 61, 45, 2.0), ("no_mpp", 61, 45, 0.0)], "slide string, width int, height int, mpp double"
     )
-    geometry = spark.createDataFrame([("P", 12, 20)], "preset string, tile_px int, tile_um int")
+    geometry = spark.createDataFrame([("P", 12, 20, 1.0)], "preset string, tile_px int, tile_um int, mpp double")
     got = {
         (r["tile_idx"], r["loc_x"], r["loc_y"]): r
         for r in PY.extract_tiles(blocks, slides, geometry, 0.5, BLOCK, upscale).collect()
