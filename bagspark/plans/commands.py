@@ -30,24 +30,6 @@ from bagspark.sources.catalog import read_table
 from bagspark.sources.predictions import write_predictions
 from bagspark.sources.stores import model_store, write_tile_store
 
-#: A stored model's name: run number, architecture and preset, joined by dashes.
-MODEL_NAME = r"^(\d+)-(.+)-([^-]+)$"
-
-
-def model_key(name) -> F.Column:
-    """(run number, architecture, preset) parsed from a model or folder name.
-
-    Folder names and stored weight names may pad the run number differently
-    (``000000-attention_mil-Low`` and ``00000-attention_mil-Low``), so the number is
-    compared as an integer.
-    """
-    name = F.col(name) if isinstance(name, str) else name
-    return F.struct(
-        F.regexp_extract(name, MODEL_NAME, 1).cast("long").alias("run"),
-        F.regexp_extract(name, MODEL_NAME, 2).alias("arch"),
-        F.regexp_extract(name, MODEL_NAME, 3).alias("preset"),
-    )
-
 
 # ---------------------------------------------------------------------------
 # evaluate: score every complete stored model on a labelled cohort.
@@ -57,73 +39,42 @@ def evaluate_models(
     spark: SparkSession,
     features: DataFrame,
     labels: DataFrame,
-    tensors: DataFrame,
+    weights: DataFrame,
     model_files: DataFrame,
     models_root: str = MODELS_ROOT,
     out: str | None = None,
 ) -> DataFrame:
-    """Score the complete model folders that have stored weights, write and compare.
+    """Score the complete model folders on the labelled slides, and compare them.
 
-    A folder is complete when it holds all required artifacts. Each complete folder
-    whose weights are stored is scored on the cohort's labelled slides; its predictions
-    go to ``<out>/predictions.parquet/model=<name>`` in the wide layout, the metrics of
-    all models to ``<out>/metrics.parquet``. Returns one row per model folder: whether
-    it was scored, why not otherwise, and its rounded metrics.
+    ``weights`` has the tensors of each folder under its name in ``run``, as
+    ``run_tensors`` and ``read_saved_weights`` give them. Predictions, attention maps and
+    the comparison go to ``<out>``, the first two by model. Returns one row per complete
+    folder; one without usable weights, or without a bag to score, has ``n`` 0 and null
+    metrics, and does not stop the others.
     """
     out = out or run_dir(spark, "evaluate")
-    folders = model_store(model_files, models_root).withColumn("key", model_key("model"))
-    models, skipped = SC.load_models(tensors)
-    stored = spark.createDataFrame(
-        [(m.name, m.preset) for m in models] or [("", "")], "weights string, weights_preset string"
-    ).where(F.col("weights") != "").withColumn("key", model_key("weights"))
-    plan = folders.join(F.broadcast(stored), "key", "left").drop("key")
-    plan = materialize(plan, spark, "evaluate_plan")
-    # One row per model folder: the list is as long as the number of stored models.
-    runnable = {
-        r["weights"]: r["model"]
-        for r in plan.where(F.col("complete") & F.col("weights").isNotNull()).select("model", "weights").collect()
-    }
-    chosen = [m for m in models if m.name in runnable]
-    if chosen:
-        preds = SC.predict_bags(spark, features, chosen, labels).where(F.col("y_true").isNotNull())
-        rename = F.create_map(*[x for k, v in runnable.items() for x in (F.lit(k), F.lit(v))])
-        preds = preds.withColumn("model", rename[F.col("model")])
-        preds = materialize(preds, spark, "evaluate_predictions")
-        write_predictions(preds, f"{out}/predictions.parquet", n_classes=max(len(m.classes) for m in chosen))
-        metrics = M.classification_metrics(preds)
-        metrics.write.mode("overwrite").parquet(f"{out}/metrics.parquet")
-        scores = spark.read.parquet(f"{out}/metrics.parquet")
+    folders = materialize(model_store(model_files, models_root).where("complete").select("model"), spark, "complete_models")
+    stored = weights.withColumnRenamed("run", "model").withColumn("arch", F.lit("attention_mil"))
+    models, _ = SC.load_models(stored.join(folders, "model", "left_semi"))
+    if models:
+        known = slide_labels(labels).select("slide")
+        bags = features.join(known, "slide", "left_semi")
+        preds = materialize(SC.predict_bags(spark, bags, models, labels).where("y_true IS NOT NULL"), spark, "evaluate_predictions")
+        write_predictions(preds, f"{out}/predictions.parquet", n_classes=max(len(m.classes) for m in models))
+        maps = SC.attention_heatmap(SC.attention_scores(bags, models))
+        maps.repartitionByRange("model", "slide").write.mode("overwrite").partitionBy("model").parquet(f"{out}/attention_maps.parquet")
+        scores = M.classification_metrics(preds)
     else:
-        scores = spark.createDataFrame(
-            [], "model string, n long, accuracy double, auc double, ap double, f1 double"
-        )
-    reason = (
-        F.when(~F.col("complete"), "incomplete model folder")
-        .when(F.col("weights").isNull(), "no stored weights")
-        .when(F.col("n").isNull(), "no labelled bag to score")
-    )
-    rounded = [round_half_up(F.col(c), 2).alias(c) for c in ("accuracy", "auc", "ap", "f1")]
-    return plan.join(scores, "model", "left").select(
-        "model",
-        "complete",
-        F.col("n").isNotNull().alias("scored"),
-        reason.alias("reason"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-        *rounded,
-    )
+        scores = spark.createDataFrame([], "model string, n long, accuracy double, auc double, f1 double")
+    table = folders.join(scores, "model", "left").select("model", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "accuracy", "auc", "f1")
+    table.write.mode("overwrite").parquet(f"{out}/comparison.parquet")
+    return spark.read.parquet(f"{out}/comparison.parquet")
 
 
 def evaluate_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Evaluation command over the project's model folders, weights, bags and labels."""
-    return evaluate_models(
-        spark,
-        read_table(spark, root, "tile_features"),
-        read_table(spark, root, "cohort_labels"),
-        read_table(spark, root, "model_tensors"),
-        read_table(spark, root, "model_files"),
-        MODELS_ROOT,
-        out,
-    )
+    features, labels, weights, files = (read_table(spark, root, name) for name in ("tile_features", "cohort_labels", "run_tensors", "model_files"))
+    return evaluate_models(spark, features, labels, weights, files, MODELS_ROOT, out)
 
 
 # ---------------------------------------------------------------------------

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bagspark.plans.commands import evaluate_models, model_key, prepare_dataset_job
+from bagspark.plans.commands import evaluate_models, prepare_dataset_job
 from bagspark.session import run_dir
 from bagspark.sources.predictions import read_wide_predictions, wide_to_long
 
@@ -16,15 +16,6 @@ ROOT = "file:/models/"
 ARTIFACTS = ["models/best_valid.pth", "predictions.parquet", "history.csv", "mil_params.json", "slide_manifest.csv"]
 
 
-def test_model_key_ignores_run_number_padding(spark):
-    row = spark.range(1).select(
-        (model_key(F.lit("000000-attention_mil-Low")) == model_key(F.lit("00000-attention_mil-Low"))).alias("same"),
-        (model_key(F.lit("00000-attention_mil-Low")) == model_key(F.lit("00000-transmil-Low"))).alias("arch"),
-        (model_key(F.lit("00000-attention_mil-Low")) == model_key(F.lit("00000-attention_mil-High"))).alias("preset"),
-    ).first()
-    assert row["same"] and not row["arch"] and not row["preset"]
-
-
 def _forward(V, w, W, b, H):
     s = np.tanh(H @ V.T) @ w
     a = np.exp(s - s.max())
@@ -61,9 +52,9 @@ def small_project(spark):
         "patient string, slide string, label string, received_at timestamp",
     )
     tensors = spark.createDataFrame(
-        [("00000-attention_mil-Low", "attention_mil", "Low", 3, ["A", "B"], name, list(a.shape), a.ravel().tolist())
+        [("000000-attention_mil-Low", "Low", 3, ["A", "B"], name, list(a.shape), a.ravel().tolist())
          for name, a in (("attention.V", V), ("attention.w", w), ("head.weight", W), ("head.bias", b))],
-        "model string, arch string, preset string, n_in int, classes array<string>, tensor string, "
+        "run string, preset string, n_in int, classes array<string>, tensor string, "
         "shape array<int>, weights array<double>",
     )
     files = [(f"{ROOT}000000-attention_mil-Low/{a}", 10) for a in ARTIFACTS]
@@ -79,12 +70,13 @@ def test_evaluate_models(spark, small_project):
     features, labels, tensors, model_files, truth, expected = small_project
     out = run_dir(spark, "evaluate_test")
     rows = {r["model"]: r for r in evaluate_models(spark, features, labels, tensors, model_files, ROOT, out).collect()}
-    assert set(rows) == {"000000-attention_mil-Low", "000001-attention_mil-Low", "000002-transmil-Low"}
+    assert set(rows) == {"000000-attention_mil-Low", "000002-transmil-Low"}
     scored = rows["000000-attention_mil-Low"]
-    assert scored["scored"] and scored["reason"] is None and scored["n"] == len(truth)
-    assert rows["000001-attention_mil-Low"]["reason"] == "incomplete model folder"
-    assert rows["000002-transmil-Low"]["reason"] == "no stored weights"
-    assert not rows["000002-transmil-Low"]["scored"]
+    assert scored["n"] == len(truth)
+    unscored = rows["000002-transmil-Low"]
+    assert unscored["n"] == 0 and unscored["accuracy"] is None
+    maps = spark.read.parquet(f"{out}/attention_maps.parquet")
+    assert {r.slide for r in maps.select("slide").distinct().collect()} == set(truth)
     stored = wide_to_long(read_wide_predictions(spark, f"{out}/predictions.parquet", 2)).collect()
     got = {r["slide"]: r for r in stored}
     assert set(got) == set(truth)

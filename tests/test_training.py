@@ -7,7 +7,13 @@ import datetime as dt
 import numpy as np
 
 from bagspark.operators.metrics import classification_metrics
-from bagspark.operators.training import RunConfig, Trainer
+from bagspark.operators.networks import Adam, AttentionWeights, attention_loss_and_grad
+from bagspark.operators.training import ATTENTION_DIM, RunConfig, Trainer
+from bagspark.plans.commands import evaluate_models
+from bagspark.plans.training import train_models
+from bagspark.sources.catalog import list_files
+from bagspark.sources.predictions import read_wide_predictions, wide_to_long
+from bagspark.sources.stores import model_store, read_saved_weights
 from pyspark.sql import functions as F
 
 
@@ -31,7 +37,7 @@ def test_planted_signal_is_learnt(spark):
         "tile_id long, preset string, slide string, tile_idx int, loc_x int, loc_y int, features array<float>, extracted_at timestamp",
     )
     lab = spark.createDataFrame(labels, "slide string, y int, roles array<struct<fold:int,role:string>>")
-    trainer = Trainer(feats, lab, ["neg", "pos"], preset="Low", n_in=8, shard_tiles=400)
+    trainer = Trainer(feats, lab, ["neg", "pos"], preset="Low", n_in=8)
     states = trainer.fit([RunConfig("m", lr=1e-2, batch_size=8)], epochs=15, patience=10)
     preds = trainer.validation_predictions(states)
     m = classification_metrics(preds).first()
@@ -40,3 +46,53 @@ def test_planted_signal_is_learnt(spark):
     trainer.release()
     assert states[0].best_epoch is not None
     assert preds.select(F.min(F.aggregate("probs", F.lit(0.0), lambda a, x: a + x))).first()[0] > 0.999
+
+
+def test_saved_models_give_their_validation_predictions_again(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    when = dt.datetime(2026, 1, 1)
+    rows = [(b * 10 + t, "Low", f"s{b}", t, t, 0, (rng.normal(size=4) + b % 2).tolist(), when) for b in range(20) for t in range(5)]
+    feats = spark.createDataFrame(rows, "tile_id long, preset string, slide string, tile_idx int, loc_x int, loc_y int, features array<float>, extracted_at timestamp")
+    labels = spark.createDataFrame([(f"p{b}", f"s{b}", "AB"[b % 2], when) for b in range(20)], "patient string, slide string, label string, received_at timestamp")
+    models = f"file:{tmp_path}/models"
+    trainer, _, preds, _ = train_models(spark, feats, labels, [RunConfig(f"{i}-attention_mil-Low", lr=0.01, seed=i) for i in range(2)], "AB", n_in=4, epochs=2, out=models)
+    trainer.release()
+    files = list_files(spark, models)
+    assert [r.complete for r in model_store(files, models).collect()] == [True, True]
+    evaluate_models(spark, feats, labels, read_saved_weights(spark, models), files, models, f"{tmp_path}/out")
+    again = wide_to_long(read_wide_predictions(spark, f"{tmp_path}/out/predictions.parquet", 2)).collect()
+    again = {(r.model, r.slide): r.probs for r in again}
+    kept = preds.collect()
+    assert len(again) == 40 and len(kept) == 8
+    for r in kept:
+        np.testing.assert_allclose(again[r.model, r.slide], r.probs)
+
+
+def test_training_equals_a_plain_loop_for_any_partitions(spark):
+    rng = np.random.default_rng(9)
+    when = dt.datetime(2026, 1, 1)
+    bags = {f"s{b}": (rng.normal(size=(30 + b, 3)).astype(np.float32), b % 2) for b in range(7)}
+    rows = [(i * 100 + t, "Low", s, t * 3000, 0, 0, v.tolist(), when) for i, (s, (H, _)) in enumerate(bags.items()) for t, v in enumerate(H)]
+    feats = spark.createDataFrame(rows, "tile_id long, preset string, slide string, tile_idx int, loc_x int, loc_y int, features array<float>, extracted_at timestamp")
+    roles = spark.createDataFrame([(s, y, [(-1, "validation" if s == "s6" else "train")]) for s, (_, y) in bags.items()], "slide string, y int, roles array<struct<fold:int,role:string>>")
+    config = RunConfig("m", lr=0.05, batch_size=4, seed=1)
+
+    wts = AttentionWeights.init(3, 2, ATTENTION_DIM, seed=1)
+    plain, adam, own = wts.as_vector(), Adam(lr=0.05), sorted(s for s in bags if s != "s6")
+    for epoch in range(3):
+        order = np.random.default_rng([1, epoch]).permutation(6)
+        for some in (order[:4], order[4:]):
+            now = AttentionWeights.from_vector(plain, ATTENTION_DIM, 3, 2)
+            slopes = [attention_loss_and_grad(now, bags[own[i]][0].astype(float), bags[own[i]][1])[1] for i in some]
+            plain = adam.step(plain, np.mean(slopes, axis=0))
+
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for n in ("1", "8"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            trainer = Trainer(feats, roles, ["a", "b"], n_in=3)
+            (state,) = trainer.fit([config], epochs=3)
+            trainer.release()
+            np.testing.assert_allclose(state.params, plain, rtol=1e-6, atol=1e-9)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
