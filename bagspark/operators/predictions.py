@@ -13,18 +13,23 @@ from pyspark.sql import functions as F
 from bagspark.functions import argmax, has_null_element
 
 
-def latest_outputs(outputs: DataFrame) -> DataFrame:
-    """One row per (model, slide): the latest scoring."""
+def latest_scorings(outputs: DataFrame) -> DataFrame:
+    """One row per (model, slide): the latest scoring, with its ``scored_at``."""
     w = Window.partitionBy("model", "slide").orderBy(
         F.col("scored_at").desc(), F.col("probs").cast("string").asc()
     )
     return (
         outputs.withColumn("_rn", F.row_number().over(w))
         .where("_rn = 1")
-        .select("model", "slide", "y_true", "probs")
+        .select("model", "slide", "y_true", "probs", "scored_at")
     )
 
 
+def latest_outputs(outputs: DataFrame) -> DataFrame:
+    """One row per (model, slide): the latest scoring."""
+    return latest_scorings(outputs).drop("scored_at")
+
+
 def unusable_probs(probs) -> F.Column:
     return probs.isNull() | (F.size(probs) == 0) | has_null_element(probs)
 

@@ -21,12 +21,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bagspark.operators.annotations import slide_labels
 from bagspark.operators.bags import current_tiles
 from bagspark.operators.networks import AttentionWeights, softmax
+from bagspark.operators.predictions import latest_scorings
 from bagspark.session import materialize, ship_package
 
 #: Upper bound on the stored weights collected to the driver (doubles).
@@ -188,7 +189,7 @@ def partial_kernel(models: list[StoredModel]):
 
 
 def tile_score_kernel(models: list[StoredModel]):
-    """Arrow task: the attention logit of every usable tile for each model of its preset."""
+    """Arrow task: each tile's attention logit for each model of its preset; null if it has none."""
     by_preset: dict[str, list[StoredModel]] = {}
     for m in models:
         by_preset.setdefault(m.preset, []).append(m)
@@ -203,22 +204,9 @@ def tile_score_kernel(models: list[StoredModel]):
                 sub = batch.take(pa.array(rows))
                 for model in group:
                     H, bad = _feature_matrix(sub.column("features"), model.n_in)
-                    keep = np.flatnonzero(~bad)
-                    if keep.size == 0:
-                        continue
-                    s = model.weights.scores(H[keep])
-                    kept = sub.take(pa.array(keep))
-                    yield pa.RecordBatch.from_pydict(
-                        {
-                            "model": [model.name] * keep.size,
-                            "preset": kept.column("preset"),
-                            "slide": kept.column("slide"),
-                            "tile_idx": kept.column("tile_idx"),
-                            "loc_x": kept.column("loc_x"),
-                            "loc_y": kept.column("loc_y"),
-                            "score": s,
-                        }
-                    )
+                    place = {k: sub.column(k) for k in ("preset", "slide", "tile_idx", "loc_x", "loc_y")}
+                    scores = pa.array(model.weights.scores(H), mask=bad)
+                    yield pa.RecordBatch.from_pydict({"model": [model.name] * len(rows), **place, "score": scores})
 
     return run
 
@@ -312,19 +300,40 @@ def bag_heads(bags: DataFrame, models: list[StoredModel]) -> DataFrame:
 
 
 def attention_scores(features: DataFrame, models: list[StoredModel]) -> DataFrame:
-    """Attention weight of every tile of every valid bag, per model."""
-    bags, _ = bag_softmax(features, models)
-    tiles = _scoring_input(features, models).mapInArrow(tile_score_kernel(models), TILE_SCHEMA)
-    key = ["model", "preset", "slide"]
-    return tiles.join(bags.select(*key, "bag_max", "bag_sum"), key).select(
-        "model",
-        "slide",
-        "tile_idx",
-        "loc_x",
-        "loc_y",
-        (F.exp(F.col("score") - F.col("bag_max")) / F.col("bag_sum")).alias("weight"),
-        "preset",
-    )
+    """Attention weight of every tile of every valid bag, per model.
+
+    The tiles' scores are written once; the softmax of each bag is taken from them.
+    """
+    key, score = ["model", "preset", "slide"], F.col("score")
+    scored = _scoring_input(features, models).mapInArrow(tile_score_kernel(models), TILE_SCHEMA)
+    tiles = materialize(scored, features.sparkSession, "tile_scores")
+    top = tiles.groupBy(*key).agg(F.max("score").alias("top"), F.bool_or(score.isNull()).alias("bad")).where(~F.col("bad"))
+    total = tiles.join(top, key).groupBy(*key, "top").agg(F.sum(F.exp(score - F.col("top"))).alias("total"))
+    weight = F.exp(score - F.col("top")) / F.col("total")
+    return tiles.join(total, key).select("model", "slide", "tile_idx", "loc_x", "loc_y", weight.alias("weight"), "preset")
+
+
+def most_attended(scores: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` tiles of each (model, slide) with the largest weight, by ``place`` from 1.
+
+    Equal weights go by the smaller ``tile_idx``. ``covered`` is the share of the bag's
+    attention down to that place.
+    """
+    own = Window.partitionBy("model", "slide").orderBy(F.desc("weight"), "tile_idx")
+    best = scores.withColumn("place", F.row_number().over(own)).where(F.col("place") <= k)
+    covered = F.sum("weight").over(Window.partitionBy("model", "slide").orderBy("place"))
+    return best.withColumn("covered", covered)
+
+
+def with_images(tiles: DataFrame, images: DataFrame) -> DataFrame:
+    """Add ``pixels``, the image of each (preset, slide, tile_idx); null where none is whole.
+
+    Of several images of a tile, the one with the smallest ``tile_id`` counts.
+    """
+    key = ["preset", "slide", "tile_idx"]
+    whole = F.length("pixels") == F.col("width").cast("long") * F.col("height") * 3
+    found = images.where(whole).join(tiles.select(*key), key, "left_semi").groupBy(*key).agg(F.min_by("pixels", "tile_id").alias("pixels"))
+    return tiles.join(found, key, "left")
 
 
 def attention_heatmap(scores: DataFrame) -> DataFrame:
@@ -373,3 +382,30 @@ def predict_bags(spark: SparkSession, features: DataFrame, models: list[StoredMo
     return with_classes.join(lab, "slide", "left").select(
         "model", "slide", F.when(pos > 0, pos - 1).cast("int").alias("y_true"), "probs"
     )
+
+
+def update_predictions(outputs: DataFrame, features: DataFrame, models: list[StoredModel]) -> DataFrame:
+    """``outputs`` brought up to date: one row per (model, slide), with the ``action`` taken.
+
+    Only bags that a model has not scored yet (``new``) or that have tiles extracted after
+    its last scoring (``updated``) are scored; all other rows are ``kept``. ``scored_at`` of a
+    fresh row is its bag's latest extraction, so tiles that arrive while this runs are not
+    missed by the next update, and an update without news scores nothing.
+    """
+    spark, pair = features.sparkSession, ["model", "slide"]
+    stored = latest_scorings(outputs)
+    newest = features.groupBy("preset", "slide").agg(F.max("extracted_at").alias("newest"))
+    bags = newest.join(F.broadcast(models_frame(spark, models)).select("model", "preset"), "preset")
+    last = stored.select(*pair, F.col("scored_at").alias("last"), F.lit(True).alias("known"))
+    due = bags.join(last, pair, "left").where(F.col("known").isNull() | (F.col("newest") > F.col("last")))
+    due = materialize(due.select(*pair, "preset", "newest"), spark, "due_bags")
+    scored = attention_mil(features.join(due, ["preset", "slide"], "left_semi"), models)
+    fresh = scored.join(due, pair).select(*pair, F.col("probs").alias("fresh"), "newest")
+    scored_now, known = F.col("fresh").isNotNull(), F.col("known").isNotNull()
+    merged = stored.withColumn("known", F.lit(True)).join(fresh, pair, "full")
+    return merged.select(
+        *pair, "y_true",
+        F.when(scored_now, F.col("fresh")).otherwise(F.col("probs")).alias("probs"),
+        F.when(scored_now, F.col("newest")).otherwise(F.col("scored_at")).alias("scored_at"),
+        F.when(~scored_now, "kept").when(known, "updated").otherwise("new").alias("action"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bagspark.operators import scoring as SC
-from bagspark.session import run_dir
+from bagspark.session import materialize, run_dir
 from bagspark.sources.catalog import read_table
 from bagspark.sources.predictions import write_predictions
 
@@ -55,3 +55,19 @@ def predict_run(spark: SparkSession, root: str, out: str | None = None) -> DataF
     k = max(len(m.classes) for m in models)
     write_predictions(stored, path, n_classes=k)
     return stored.select("model", "slide", "y_true", "probs")
+
+
+def review_tiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """What decided each slide: its ten most attended tiles per model, with their images."""
+    scores = SC.attention_scores(read_table(spark, root, "tile_features"), stored_models(spark, root))
+    best = materialize(SC.most_attended(scores), spark, "most_attended")
+    shown = SC.with_images(best, read_table(spark, root, "tile_pixels"))
+    return shown.select("model", "slide", "place", "tile_idx", "weight", "covered", "pixels")
+
+
+def update_predictions_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Nightly update: score new and re-extracted bags only, and write the merged predictions."""
+    outputs, features = read_table(spark, root, "model_outputs"), read_table(spark, root, "tile_features")
+    path = (out or run_dir(spark, "update_predictions")) + "/predictions"
+    SC.update_predictions(outputs, features, stored_models(spark, root)).write.parquet(path)
+    return spark.read.parquet(path).drop("scored_at")
