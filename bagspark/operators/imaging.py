@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bagspark.operators.tiles import usable_pixels
-from bagspark.session import ship_package
+from bagspark.session import materialize, ship_package
 
 N_BINS = 256
 
@@ -66,7 +66,7 @@ def slide_histograms(pixels: DataFrame) -> DataFrame:
     """(preset, slide, bin, count) over usable tiles, plus n_tiles per slide."""
     ship_package(pixels.sparkSession)
     tiles = usable_pixels(pixels).select("preset", "slide", "width", "height", "pixels")
-    partial = tiles.mapInArrow(_histogram_kernel, HIST_SCHEMA)
+    partial = materialize(tiles.mapInArrow(_histogram_kernel, HIST_SCHEMA), pixels.sparkSession, "tile_histograms")
     counts = partial.groupBy("preset", "slide").agg(F.sum("n_tiles").alias("n_tiles"))
     hist = (
         partial.select("preset", "slide", F.posexplode("hist").alias("bin", "c"))
@@ -218,6 +218,13 @@ _NORM_ARROW = pa.schema(
 )
 
 
+def with_thresholds(pixels: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Usable tiles with the ``threshold`` above which their slide's pixels are tissue."""
+    return usable_pixels(pixels).join(thresholds.select("preset", "slide", "threshold"), ["preset", "slide"]).select(
+        "tile_id", "preset", "slide", "tile_idx", "loc_x", "loc_y", "width", "height", "pixels", "threshold"
+    )
+
+
 def normalize_stain(
     pixels: DataFrame,
     thresholds: DataFrame | None = None,
@@ -230,11 +237,8 @@ def normalize_stain(
     """
     ship_package(pixels.sparkSession)
     if thresholds is None:
-        thresholds = tissue_mask(pixels)
-    tiles = usable_pixels(pixels).join(thresholds.select("preset", "slide", "threshold"), ["preset", "slide"])
-    tiles = tiles.select(
-        "tile_id", "preset", "slide", "tile_idx", "loc_x", "loc_y", "width", "height", "pixels", "threshold"
-    )
+        thresholds = materialize(tissue_mask(pixels), pixels.sparkSession, "tissue_thresholds")
+    tiles = with_thresholds(pixels, thresholds)
     mean, std = target if target is not None else stain_target(tiles)
     return tiles.mapInArrow(_normalize_kernel(np.asarray(mean), np.asarray(std)), NORMALIZED_SCHEMA)
 
@@ -310,11 +314,9 @@ FEATURE_SCHEMA = (
 )
 
 
-def _feature_kernel(encoder: Encoder):
+def _feature_kernel(encoder: Encoder, batch_rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        for batch in (b.slice(at, batch_rows) for b in batches for at in range(0, b.num_rows, batch_rows)):
             d = batch.to_pydict()
             imgs = [rgb_array(px, w, h) for w, h, px in zip(d["width"], d["height"], d["pixels"])]
             feats = encoder(imgs).astype(np.float32)
@@ -336,15 +338,12 @@ def _feature_kernel(encoder: Encoder):
 def extract_features(pixels: DataFrame, encoder: Encoder = colour_texture_encoder, batch_rows: int = 256) -> DataFrame:
     """Embed every usable tile with ``encoder``; unusable tiles are left out.
 
-    Arrow batches are capped at ``batch_rows`` tiles, so the encoder's input stays small
-    whatever the partition size.
+    The encoder gets at most ``batch_rows`` tiles at once.
     """
-    spark = pixels.sparkSession
-    ship_package(spark)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    ship_package(pixels.sparkSession)
     tiles = usable_pixels(pixels).select(
         "tile_id", "preset", "slide", "tile_idx", "loc_x", "loc_y", "width", "height", "pixels"
     )
-    return tiles.mapInArrow(_feature_kernel(encoder), FEATURE_SCHEMA).withColumn(
+    return tiles.mapInArrow(_feature_kernel(encoder, batch_rows), FEATURE_SCHEMA).withColumn(
         "extracted_at", F.current_timestamp()
     )

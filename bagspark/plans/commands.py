@@ -8,6 +8,7 @@ recomputes from the last written table and a rerun skips work already stored.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +24,17 @@ from bagspark.operators import tiles as T
 from bagspark.operators.annotations import filter_labels, slide_labels
 from bagspark.operators.slides import tile_geometry
 from bagspark.operators.training import DEFAULT_EPOCHS, RunConfig
+from bagspark.plans.pyramids import extract_tiles
 from bagspark.plans.slides import MODELS_ROOT, PRETILED_ROOT, build_bag_store
 from bagspark.plans.training import CLASSES, labelled_slides, train_models
-from bagspark.session import materialize, run_dir
+from bagspark.session import is_nonempty_dataset, materialize, run_dir
 from bagspark.sources.catalog import read_table
 from bagspark.sources.predictions import write_predictions
+from bagspark.sources.split_files import write_split_file
 from bagspark.sources.stores import model_store, write_tile_store
+from bagspark.streaming.incremental import not_yet_stored
+
+TILE_COLUMNS = ("tile_id", "preset", "slide", "tile_idx", "loc_x", "loc_y", "width", "height", "pixels")
 
 
 # ---------------------------------------------------------------------------
@@ -95,14 +101,16 @@ def prepare_training_bags(spark: SparkSession, features: DataFrame, store: str,
     return write_tile_store(spark, tiles.select(*cols), store)
 
 
+def preset_widths(bags: DataFrame) -> list[tuple[str, int]]:
+    """Each resolution preset in a bag store, and how wide its vectors are."""
+    return [tuple(r) for r in bags.groupBy("preset").agg(F.max(F.size("features"))).orderBy("preset").collect()]
+
+
 def run_summary(states, preds: DataFrame, out: str) -> DataFrame:
     """Per trained model: best and stopping epoch, validation size and metrics."""
     spark = preds.sparkSession
     runs = spark.createDataFrame(
-        [
-            (s.config.name, s.best_epoch, s.stopped_at, float(s.best_loss) if s.best_epoch is not None else None)
-            for s in states
-        ],
+        [(s.config.name, s.best_epoch, s.stopped_at, s.valid_loss) for s in states],
         "model string, best_epoch int, stopped_at int, best_valid_loss double",
     )
     metrics = M.classification_metrics(preds)
@@ -119,24 +127,26 @@ def train_command(
     labels: DataFrame,
     k: int = 3,
     classes: Sequence[str] = CLASSES,
-    preset: str = "Low",
     n_in: int = 64,
     epochs: int = DEFAULT_EPOCHS,
     out: str | None = None,
 ) -> DataFrame:
-    """Prepare bags, split patients into train and validation, train ``k`` repeat models.
+    """Prepare bags, split patients into train and validation, train ``k`` models per preset.
 
     The repeats share one split and differ in their seed, as ensemble members. Every
     model is saved with its validation predictions; there is no test split.
     """
     out = out or run_dir(spark, "train")
-    bags = prepare_training_bags(spark, features.where(F.col("preset") == preset), f"{out}/bags", n_in)
-    configs = [RunConfig(f"{i:05d}-attention_mil-{preset}", seed=42 + i) for i in range(k)]
-    trainer, states, preds, folder = train_models(
-        spark, bags, labels, configs, classes, preset, n_in, epochs=epochs, out=f"{out}/models"
-    )
-    trainer.release()
-    return run_summary(states, preds, folder)
+    bags = prepare_training_bags(spark, features, f"{out}/bags", n_in)
+    summaries = []
+    for preset, width in preset_widths(bags):
+        configs = [RunConfig(f"{i:05d}-attention_mil-{preset}", seed=42 + i) for i in range(k)]
+        trainer, states, preds, folder = train_models(
+            spark, bags, labels, configs, classes, preset, width, epochs=epochs, out=f"{out}/models"
+        )
+        trainer.release()
+        summaries.append(run_summary(states, preds, folder))
+    return reduce(DataFrame.unionByName, summaries)
 
 
 def train_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -146,127 +156,162 @@ def train_run(spark: SparkSession, root: str, out: str | None = None) -> DataFra
     )
 
 
+def train_and_test(
+    spark: SparkSession,
+    bags: DataFrame,
+    labels: DataFrame,
+    split: DataFrame,
+    k: int = 3,
+    classes: Sequence[str] = CLASSES,
+    epochs: int = DEFAULT_EPOCHS,
+    out: str | None = None,
+) -> DataFrame:
+    """Train ``k`` models per preset and score the test slides with them and their ensemble.
+
+    ``split`` has each slide's side: train, test and, if it draws one itself, validation.
+    Test slides take no part in training or in the choice of the best epoch. Models,
+    test predictions and metrics go below ``out``. Returns (preset, model, slide, y_true,
+    probs); models are numbered from 0, their mean is called ``ensemble``.
+    """
+    out = out or run_dir(spark, "train_and_test")
+    classed = labelled_slides(labels, classes).join(SP.hold_out_validation(labels, split), "slide")
+    classed = materialize(classed, spark, "classed_slides")
+    role = F.array(F.struct(F.lit(-1).alias("fold"), F.col("split").alias("role")))
+    roles = classed.where("split <> 'test'").select("slide", "y", role.alias("roles"))
+    test = classed.where("split = 'test'").select("slide", F.col("y").cast("int").alias("y_true"))
+    results = []
+    for preset, width in preset_widths(bags):
+        configs = [RunConfig(f"{i:05d}-attention_mil-{preset}", seed=42 + i) for i in range(k)]
+        trainer, states, _, _ = train_models(spark, bags, labels, configs, classes, preset, width, roles=roles, epochs=epochs, out=f"{out}/models")
+        trainer.release()
+        scored = SC.attention_mil(bags.join(test, "slide", "left_semi"), trainer.models_for(states, use_best=True))
+        number = F.substring_index("model", "-", 1).cast("int").cast("string")
+        preds = materialize(scored.join(test, "slide").select(number.alias("model"), "slide", "y_true", "probs"), spark, "test_predictions")
+        mean = P.ensemble_predictions(preds).select(F.lit("ensemble").alias("model"), "slide", "y_true", "probs")
+        both = materialize(preds.unionByName(mean), spark, "ensemble_predictions")
+        write_predictions(both, f"{out}/test_predictions/preset={preset}", n_classes=len(classes))
+        M.classification_metrics(both).write.mode("overwrite").parquet(f"{out}/metrics/preset={preset}")
+        results.append(both.select(F.lit(preset).alias("preset"), "model", "slide", "y_true", "probs"))
+    return reduce(DataFrame.unionByName, results)
+
+
+def temporal_validation_job(spark: SparkSession, root: str, start: str = "2026-02-05T00:00:00Z", out: str | None = None) -> DataFrame:
+    """Do models trained on earlier patients hold for later ones, alone and as an ensemble?
+
+    Patients received from ``start`` on are the test side of a split file, which the run
+    then follows.
+    """
+    out = out or run_dir(spark, "temporal_validation")
+    features, labels = read_table(spark, root, "tile_features"), read_table(spark, root, "cohort_labels")
+    split = write_split_file(spark, SP.split_by_date(labels, start), f"{out}/split.json")
+    bags = prepare_training_bags(spark, features, f"{out}/bags", n_in=64)
+    return train_and_test(spark, bags, labels, split, out=out)
+
+
 # ---------------------------------------------------------------------------
 # prepare: labels, tiles, embeddings and one bag per slide for every preset.
 
 
+def stain_target(spark: SparkSession, tiles: DataFrame, thresholds: DataFrame, path: str) -> tuple[list[float], list[float]]:
+    """The colour to normalise to: that of the first ``tiles`` ever prepared, kept at ``path``."""
+    if not is_nonempty_dataset(spark, path):
+        mean, std = IM.stain_target(IM.with_thresholds(tiles, thresholds))
+        spark.createDataFrame([(mean.tolist(), std.tolist())], "mean array<double>, std array<double>").write.parquet(path)
+    return tuple(spark.read.parquet(path).first())
+
+
 def prepare_dataset(
     spark: SparkSession,
     labels: DataFrame,
     headers: DataFrame,
     tile_files: DataFrame,
     tiles: DataFrame,
+    pieces: DataFrame | None = None,
     label_filter: Sequence[str] | None = CLASSES,
     pretiled_root: str = PRETILED_ROOT,
     encoder: IM.Encoder = IM.colour_texture_encoder,
     out: str | None = None,
 ) -> DataFrame:
-    """Turn decoded tiles into one stored feature bag per (preset, slide).
-
-    Labels are filtered to ``label_filter``; the pretiled folder (when it looks like
-    one) is indexed into a tile store with grid coordinates. Decoded tiles of labelled
-    slides that have no bag yet are quality-checked, stain-normalised on tissue pixels,
-    embedded with ``encoder`` and written as bags; a rerun with the same ``out`` adds
-    nothing. Returns one row per stored bag with its label and the preset's geometry.
+    """Turn tiles into one stored feature bag per (preset, slide).
+
+    Labels are filtered to ``label_filter``; the pretiled folder (when it looks like one) is
+    indexed into a tile store with grid coordinates. Labelled slides without a tile in
+    ``tiles`` are cut from ``pieces``, their images in blocks. Tiles of slides that have no
+    bag yet are stain-normalised on tissue pixels and embedded with ``encoder``. Their
+    vectors go to ``<out>/features`` and, nested, to ``<out>/bags``; a rerun with the same
+    ``out`` adds nothing and normalises new slides to the same colour. Returns one row per
+    stored bag with its label and the preset's geometry.
     """
     out = out or run_dir(spark, "dataset")
-    kept = filter_labels(labels, list(label_filter) if label_filter else None)
-    labelled = slide_labels(kept)
+    labelled = slide_labels(filter_labels(labels, list(label_filter) if label_filter else None))
     known = labelled.select("slide")
     pretiled = T.detect_pretiled(tile_files, pretiled_root, known).first()
     if pretiled is not None and pretiled["pretiled"]:
         grid = T.tile_grid(T.loose_tiles(tile_files, pretiled_root).join(known, "slide", "left_semi"))
         write_tile_store(spark, grid.withColumn("preset", F.lit("pretiled")), f"{out}/tile_index")
-    bag_store = f"{out}/bags"
-    from bagspark.session import is_nonempty_dataset
 
-    todo = tiles.join(known, "slide", "left_semi")
-    if is_nonempty_dataset(spark, bag_store):
-        todo = todo.join(spark.read.parquet(bag_store).select(*B.BAG_KEY), B.BAG_KEY, "left_anti")
+    todo = tiles.select(*TILE_COLUMNS)
+    if pieces is not None:
+        uncut = pieces.join(known, "slide", "left_semi").join(tiles.select("slide"), "slide", "left_anti")
+        todo = todo.unionByName(extract_tiles(spark, uncut, headers, f"{out}/slide_tiles").select(*TILE_COLUMNS))
+    todo, store = todo.join(known, "slide", "left_semi"), f"{out}/features"
+    if is_nonempty_dataset(spark, store):
+        todo = not_yet_stored(todo, spark.read.schema("preset string, slide string").parquet(store), B.BAG_KEY)
     todo = materialize(todo, spark, "prepare_tiles")
-    normalized = IM.normalize_stain(todo).drop("n_tissue")
-    embedded = IM.extract_features(normalized, encoder)
-    embedded = materialize(embedded, spark, "prepare_features")
-    stored = build_bag_store(spark, embedded, bag_store)
+    if not todo.isEmpty():
+        thresholds = materialize(IM.tissue_mask(todo), spark, "tissue_thresholds")
+        target = stain_target(spark, todo, thresholds, f"{out}/stain_target")
+        normalized = IM.normalize_stain(todo, thresholds, target).drop("n_tissue")
+        write_tile_store(spark, IM.extract_features(normalized, encoder), store)
+    bags = build_bag_store(spark, spark.read.parquet(store), f"{out}/bags")
     geometry = tile_geometry(spark, headers).select("preset", "tile_px", "tile_um")
     return (
-        stored.select("preset", "slide", "n_tiles", "width")
+        bags.select("preset", "slide", "n_tiles", "width")
         .join(labelled, "slide")
         .join(F.broadcast(geometry), "preset", "left")
     )
 
 
 def prepare_dataset_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Prepare bags from the project's decoded tiles, labels, headers and tile folders."""
-    return prepare_dataset(
-        spark,
-        read_table(spark, root, "cohort_labels"),
-        read_table(spark, root, "slide_headers"),
-        read_table(spark, root, "tile_files"),
-        read_table(spark, root, "tile_pixels"),
-        out=out,
-    )
+    """Prepare bags from the project's decoded tiles, slide images, labels and tile folders."""
+    names = ("cohort_labels", "slide_headers", "tile_files", "tile_pixels", "slide_blocks")
+    return prepare_dataset(spark, *(read_table(spark, root, name) for name in names), out=out)
 
 
 # ---------------------------------------------------------------------------
 # run-pipeline: everything from annotations to a model comparison table.
 
 
-def three_way_roles(labels: DataFrame, classes: Sequence[str], seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """(training roles for train and validation slides, the test slides with their class)."""
-    sides = SP.three_way_split(labels, seed).select("slide", "split")
-    classed = labelled_slides(labels, classes).join(sides, "slide")
-    role = F.array(F.struct(F.lit(-1).alias("fold"), F.col("split").alias("role")))
-    roles = classed.where(F.col("split") != "test").select("slide", "y", role.alias("roles"))
-    test = classed.where(F.col("split") == "test").select("slide", "y")
-    return roles, test
-
-
 def full_pipeline(
     spark: SparkSession,
     labels: DataFrame,
     headers: DataFrame,
     tile_files: DataFrame,
     tiles: DataFrame,
-    features: DataFrame,
+    pieces: DataFrame | None = None,
+    split: DataFrame | None = None,
     k: int = 3,
     classes: Sequence[str] = CLASSES,
-    preset: str = "Low",
-    n_in: int = 64,
     epochs: int = DEFAULT_EPOCHS,
     on_stage: Callable[[str], None] | None = None,
     out: str | None = None,
 ) -> DataFrame:
-    """Annotations and tiles to bags, a 64/16/20 patient split, k models, test scores.
+    """Annotations, slides and tiles to bags, a patient split, k models per preset, test scores.
 
-    Decoded tiles become bags (``prepare_dataset``); the models train on the feature
-    store ``features`` at ``preset`` with train and validation patients, score the test
-    patients, and are compared with their unweighted ensemble. Returns the comparison
-    table: one row per model and one for the ensemble, metrics on the test slides.
+    The models train on the bags that ``prepare_dataset`` makes. Without a ``split``,
+    patients are split 64/16/20 into train, validation and test. Returns the comparison
+    table: metrics on the test slides for each preset's models and their ensemble.
     """
     out = out or run_dir(spark, "pipeline")
     note = on_stage or (lambda stage: None)
-    prepare_dataset(spark, labels, headers, tile_files, tiles, classes, out=f"{out}/dataset")
+    prepare_dataset(spark, labels, headers, tile_files, tiles, pieces, classes, out=f"{out}/dataset")
     note("dataset")
-    bags = prepare_training_bags(spark, features.where(F.col("preset") == preset), f"{out}/bags", n_in)
-    roles, test = three_way_roles(labels, classes)
-    configs = [RunConfig(f"{i:05d}-attention_mil-{preset}", seed=42 + i) for i in range(k)]
-    trainer, states, _, folder = train_models(
-        spark, bags, labels, configs, classes, preset, n_in, roles=roles, epochs=epochs, out=f"{out}/models"
-    )
+    if split is None:
+        split = SP.three_way_split(labels).select("slide", "split")
+    train_and_test(spark, spark.read.parquet(f"{out}/dataset/features"), labels, split, k, classes, epochs, out)
     note("training")
-    models = trainer.models_for(states, use_best=True)
-    trainer.release()
-    test_bags = bags.join(test.select("slide"), "slide", "left_semi")
-    scored = SC.attention_mil(test_bags, models).select("model", "slide", "probs")
-    preds = scored.join(test, "slide").select("model", "slide", F.col("y").cast("int").alias("y_true"), "probs")
-    preds = materialize(preds, spark, "pipeline_test_predictions")
-    write_predictions(preds, f"{folder}/test_predictions.parquet", n_classes=len(classes))
-    ensemble = P.ensemble_as_model(P.ensemble_predictions(P.align_predictions(preds)))
-    both = preds.unionByName(ensemble)
-    table = M.classification_metrics(both).select(
-        "model", "n", *[round_half_up(F.col(c), 2).alias(c) for c in ("accuracy", "auc", "ap", "f1")]
-    )
+    metrics = [round_half_up(F.col(c), 2).alias(c) for c in ("accuracy", "auc", "ap", "f1")]
+    table = spark.read.parquet(f"{out}/metrics").select("preset", "model", "n", *metrics)
     table.write.mode("overwrite").parquet(f"{out}/comparison.parquet")
     note("comparison")
     return spark.read.parquet(f"{out}/comparison.parquet")
@@ -274,12 +319,5 @@ def full_pipeline(
 
 def full_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The whole batch run over the project's tables."""
-    return full_pipeline(
-        spark,
-        read_table(spark, root, "cohort_labels"),
-        read_table(spark, root, "slide_headers"),
-        read_table(spark, root, "tile_files"),
-        read_table(spark, root, "tile_pixels"),
-        read_table(spark, root, "tile_features"),
-        out=out,
-    )
+    names = ("cohort_labels", "slide_headers", "tile_files", "tile_pixels", "slide_blocks")
+    return full_pipeline(spark, *(read_table(spark, root, name) for name in names), out=out)

@@ -94,7 +94,7 @@ def extract_tiles(spark: SparkSession, pieces: DataFrame, headers: DataFrame, st
     none. Gaps and damaged pieces are background.
     """
     if is_nonempty_dataset(spark, store):
-        pieces = not_yet_stored(pieces, spark.read.parquet(store), ["slide"])
+        pieces = not_yet_stored(pieces, spark.read.schema("slide string").parquet(store), ["slide"])
     sizes = slide_extents(pieces, STORED_BLOCK).drop("error")
     mpp = slide_properties(headers).groupBy("slide").agg(F.min_by("mpp", "path").alias("mpp"))
     level0 = pieces.where(PY.is_whole(F.col("pixels"), F.col("width"), F.col("height"))).withColumn("level", F.lit(0))

@@ -19,9 +19,6 @@ from bagspark.operators import tiles as T
 from bagspark.session import ship_package
 from bagspark.sources.catalog import list_files
 
-#: Rows of decoded pixels per Arrow batch; a 1000 px RGB tile is 3 MB.
-IMAGE_BATCH_ROWS = 64
-
 DECODED_SCHEMA = "path string, width int, height int, pixels binary"
 
 
@@ -78,7 +75,6 @@ def decode_images(spark: SparkSession, root: str | list[str], glob: str | None =
         F.col("image.nChannels").alias("n_channels"),
         F.col("image.data").alias("data"),
     )
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(IMAGE_BATCH_ROWS))
     return raw.mapInArrow(_rgb_kernel, DECODED_SCHEMA)
 
 

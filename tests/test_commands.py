@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bagspark.plans.commands import evaluate_models, prepare_dataset_job
+from bagspark.plans.commands import evaluate_models, full_pipeline, prepare_dataset_job
 from bagspark.session import run_dir
+from bagspark.sources.catalog import read_table
 from bagspark.sources.predictions import read_wide_predictions, wide_to_long
+from bagspark.sources.stores import read_saved_weights
 
 ROOT = "file:/models/"
 ARTIFACTS = ["models/best_valid.pth", "predictions.parquet", "history.csv", "mil_params.json", "slide_manifest.csv"]
@@ -98,3 +100,22 @@ def test_prepare_dataset_rerun_adds_nothing(spark, data_dir):
     assert spark.read.parquet(f"{out}/bags").count() == stored
     assert sorted((r["preset"], r["slide"]) for r in second) == sorted((r["preset"], r["slide"]) for r in first)
     assert {r["label"] for r in first} <= {"ADC", "LCC", "SCC"}
+
+
+def test_pipeline_trains_on_the_bags_it_prepares(spark, data_dir):
+    names = ("cohort_labels", "slide_headers", "tile_files", "tile_pixels", "slide_blocks")
+    labels, headers, files, tiles, pieces = (read_table(spark, f"{data_dir}/sf0.001", name) for name in names)
+    tiles = tiles.join(pieces, "slide", "left_anti")
+    # Black tiles, made up for the test.
+    black = tiles.withColumn("pixels", F.expr("cast(repeat(chr(0), width * height * 3) as binary)"))
+    trained = []
+    for source in (tiles, black):
+        out = run_dir(spark, "pipeline_test")
+        table = full_pipeline(spark, labels, headers, files, source, pieces, k=1, epochs=1, out=out)
+        assert {r.model for r in table.collect()} <= {"0", "ensemble"}
+        bags = spark.read.parquet(f"{out}/dataset/features")
+        assert not bags.join(pieces, "slide", "left_semi").isEmpty()  # cut from slide images
+        assert not bags.join(tiles, "slide", "left_semi").isEmpty()
+        weights = read_saved_weights(spark, f"{out}/models").where("tensor = 'head.weight'")
+        trained.append(sorted((r.run, r.weights) for r in weights.collect()))
+    assert trained[0] and trained[0] != trained[1]

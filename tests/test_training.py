@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pytest
 
 from bagspark.operators.metrics import classification_metrics
 from bagspark.operators.networks import Adam, AttentionWeights, attention_loss_and_grad
+from bagspark.operators.splits import hold_out_validation, split_by_date
 from bagspark.operators.training import ATTENTION_DIM, RunConfig, Trainer
-from bagspark.plans.commands import evaluate_models
-from bagspark.plans.training import train_models
+from bagspark.plans.commands import evaluate_models, train_and_test
+from bagspark.plans.training import parameter_sweep, train_models
 from bagspark.sources.catalog import list_files
 from bagspark.sources.predictions import read_wide_predictions, wide_to_long
 from bagspark.sources.stores import model_store, read_saved_weights
@@ -96,3 +98,49 @@ def test_training_equals_a_plain_loop_for_any_partitions(spark):
             np.testing.assert_allclose(state.params, plain, rtol=1e-6, atol=1e-9)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
+def small_cohort(spark, n: int = 12):
+    """Made-up bags of two presets and labels of one slide per patient."""
+    rng, when = np.random.default_rng(5), dt.datetime(2026, 1, 1)
+    rows = [
+        (b * 10 + t, preset, f"s{b}", t, t, 0, (rng.normal(size=4) + 3 * (b % 2)).tolist(), when)
+        for preset in ("High", "Low") for b in range(n) for t in range(5)
+    ]
+    feats = spark.createDataFrame(rows, "tile_id long, preset string, slide string, tile_idx int, loc_x int, loc_y int, features array<float>, extracted_at timestamp")
+    days = [(f"p{b:02d}", f"s{b}", "AB"[b % 2], when + dt.timedelta(days=b)) for b in range(n)]
+    return feats, spark.createDataFrame(days, "patient string, slide string, label string, received_at timestamp")
+
+
+def test_sweep_records_the_failing_set_and_goes_on(spark):
+    feats, labels = small_cohort(spark)
+    grid = {"batch_size": [0, 4], "lr": [0.01]}
+    rows = parameter_sweep(spark, feats, labels, grid, k=2, classes="AB", n_in=4, epochs=2).collect()
+    assert sorted((r.param_key, r.fold, r.error is None) for r in rows) == [
+        ("batch_size_0_lr_0.01", 1, False), ("batch_size_0_lr_0.01", 2, False),
+        ("batch_size_4_lr_0.01", 1, True), ("batch_size_4_lr_0.01", 2, True),
+    ]
+    assert all((r.val_loss is None) == (r.error is not None) == (r.training_time == 0) for r in rows)
+
+
+def test_given_split_keeps_test_slides_out_of_training(spark, tmp_path):
+    feats, labels = small_cohort(spark)
+    split = split_by_date(labels, "2026-01-09T00:00:00Z")
+    out = f"file:{tmp_path}/run"
+    rows = train_and_test(spark, feats, labels, split, k=2, classes="AB", epochs=1, out=out).collect()
+    late = {"s8", "s9", "s10", "s11"}
+    expected = {(p, m, s) for p in ("High", "Low") for m in ("0", "1", "ensemble") for s in late}
+    assert len(rows) == len(expected) and {(r.preset, r.model, r.slide) for r in rows} == expected
+    probs = {(r.preset, r.model, r.slide): np.array(r.probs) for r in rows}
+    for preset, _, slide in expected:
+        np.testing.assert_allclose(probs[preset, "ensemble", slide], (probs[preset, "0", slide] + probs[preset, "1", slide]) / 2)
+    used = spark.read.option("header", "true").csv(f"{out}/models/*/slide_manifest.csv")
+    assert {r.slide for r in used.collect()} == {f"s{b}" for b in range(8)}
+    assert all(r.complete for r in model_store(list_files(spark, f"{out}/models"), f"{out}/models").collect())
+
+
+def test_slide_on_two_sides_is_an_error(spark):
+    _, labels = small_cohort(spark)
+    split = spark.createDataFrame([("s1", "train"), ("s1", "test")], "slide string, split string")
+    with pytest.raises(ValueError, match="s1"):
+        hold_out_validation(labels, split)

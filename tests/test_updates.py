@@ -1,4 +1,4 @@
-"""An update scores what is new and leaves the rest; a second one changes nothing."""
+"""Updates of predictions and stores touch what is new and leave the rest."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from bagspark.operators.scoring import update_predictions
 from bagspark.plans.scoring import stored_models
 from bagspark.session import materialize
-from bagspark.sources.catalog import read_table
+from bagspark.sources.catalog import list_files, read_table
+from bagspark.sources.stores import write_tile_store
 
 
 def test_second_update_changes_nothing(spark, data_dir):
@@ -26,3 +27,17 @@ def test_second_update_changes_nothing(spark, data_dir):
     second = update_predictions(first.drop("action"), features, models)
     assert {r.action for r in second.collect()} == {"kept"}
     assert second.drop("action").exceptAll(first.drop("action")).isEmpty() and second.count() == first.count()
+
+
+def test_replacing_a_slide_leaves_other_files_alone(spark, tmp_path):
+    slides = [("Low", f"s{i}", t, i) for i in range(20) for t in range(3)]
+    schema, store = "preset string, slide string, tile_idx int, value int", f"file:{tmp_path}/tiles"
+    write_tile_store(spark, spark.createDataFrame(slides, schema), store)
+    before = {r.path for r in list_files(spark, store).collect()}
+    rescanned = spark.createDataFrame([("Low", "s3", 0, 99), ("Low", "s20", 0, 20)], schema)
+    ignored = write_tile_store(spark, rescanned.where("slide = 's3'"), store)
+    assert ignored.where("value = 99").isEmpty() and ignored.count() == 60
+    rows = {tuple(r) for r in write_tile_store(spark, rescanned, store, overwrite=True).collect()}
+    assert rows == {r for r in slides if r[1] != "s3"} | {("Low", "s3", 0, 99), ("Low", "s20", 0, 20)}
+    gone = before - {r.path for r in list_files(spark, store).collect()}
+    assert len({path.rpartition("/")[0] for path in gone}) <= 2
