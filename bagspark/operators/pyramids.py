@@ -257,8 +257,9 @@ def extract_tiles(
     block: int = BLOCK_PX,
     upscale: bool = True,
     reduction: int = 1,
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
-    """Tiles of every preset cut from level-0 blocks on each slide's grid.
+    """Tiles of every preset, or of the (preset, slide) pairs ``wanted``, cut from level-0 blocks on each slide's grid.
 
     ``slides`` holds (slide, width, height, mpp); ``geometry`` (preset, tile_px, mpp,
     tile_um). Each block sends every cell it overlaps just the overlapping piece; the
@@ -271,6 +272,8 @@ def extract_tiles(
     ship_package(blocks.sparkSession)
     level0 = blocks.where(F.col("level") == 0)
     params = grid_parameters(slides, geometry, reduction)
+    if wanted is not None:
+        params = params.join(wanted, ["preset", "slide"], "left_semi")
     pieces = level0.join(params.select("preset", "slide", "side", "nx", "ny"), "slide").select(
         "preset", "slide", "bx", "by", "width", "height", "pixels", "side", "nx", "ny"
     ).mapInArrow(_piece_kernel(block), PIECE_SCHEMA)

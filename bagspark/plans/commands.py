@@ -235,8 +235,8 @@ def prepare_dataset(
     """Turn tiles into one stored feature bag per (preset, slide).
 
     Labels are filtered to ``label_filter``; the pretiled folder (when it looks like one) is
-    indexed into a tile store with grid coordinates. Labelled slides without a tile in
-    ``tiles`` are cut from ``pieces``, their images in blocks. Tiles of slides that have no
+    indexed into a tile store with grid coordinates. Presets for which ``tiles`` has no tile
+    of a labelled slide are cut from ``pieces``, the slide's image in blocks. Tiles without a
     bag yet are stain-normalised on tissue pixels and embedded with ``encoder``. Their
     vectors go to ``<out>/features`` and, nested, to ``<out>/bags``; a rerun with the same
     ``out`` adds nothing and normalises new slides to the same colour. Returns one row per
@@ -252,8 +252,10 @@ def prepare_dataset(
 
     todo = tiles.select(*TILE_COLUMNS)
     if pieces is not None:
-        uncut = pieces.join(known, "slide", "left_semi").join(tiles.select("slide"), "slide", "left_anti")
-        todo = todo.unionByName(extract_tiles(spark, uncut, headers, f"{out}/slide_tiles").select(*TILE_COLUMNS))
+        covered = tiles.select(*B.BAG_KEY)
+        cut = extract_tiles(spark, pieces.join(known, "slide", "left_semi"), headers, f"{out}/slide_tiles", covered=covered)
+        # Tiles may have come in for a pair that an earlier run cut.
+        todo = todo.unionByName(not_yet_stored(cut.select(*TILE_COLUMNS), covered, B.BAG_KEY))
     todo, store = todo.join(known, "slide", "left_semi"), f"{out}/features"
     if is_nonempty_dataset(spark, store):
         todo = not_yet_stored(todo, spark.read.schema("preset string, slide string").parquet(store), B.BAG_KEY)

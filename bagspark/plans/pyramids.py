@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from bagspark.operators import pyramids as PY
 from bagspark.operators.slides import slide_properties, tile_geometry
-from bagspark.session import is_nonempty_dataset, run_dir
+from bagspark.session import is_nonempty_dataset, materialize, run_dir
 from bagspark.sources.catalog import read_table
-from bagspark.sources.stores import write_tile_store
+from bagspark.sources.stores import BAG_KEY, write_tile_store
 from bagspark.streaming.incremental import not_yet_stored
 
 #: Side of the blocks that slide images are stored in, and how much smaller the images are
@@ -87,19 +87,28 @@ def build_pyramid_job(spark: SparkSession, root: str) -> DataFrame:
     return build_pyramid(spark, pieces, store).select("slide", "level", "bx", "by", "width", "height", F.md5("pixels").alias("digest"))
 
 
-def extract_tiles(spark: SparkSession, pieces: DataFrame, headers: DataFrame, store: str, min_tissue: float = 0.4) -> DataFrame:
-    """Cut the tissue tiles of every preset from slides that the store lacks; returns the store.
+def extract_tiles(
+    spark: SparkSession, pieces: DataFrame, headers: DataFrame, store: str, min_tissue: float = 0.4, covered: DataFrame | None = None
+) -> DataFrame:
+    """Cut the tissue tiles of every (preset, slide) that the store lacks; returns the store.
 
-    A slide is cut at its own microns per pixel, or at the preset's where its header has
-    none. Gaps and damaged pieces are background.
+    The pairs in ``covered`` have tiles elsewhere and are not cut. A slide is cut at its own
+    microns per pixel, or at the preset's where its header has none. Gaps and damaged pieces
+    are background.
     """
+    geometry = tile_geometry(spark, headers)
+    wanted = pieces.select("slide").distinct().crossJoin(F.broadcast(geometry.select("preset")))
+    if covered is not None:
+        wanted = not_yet_stored(wanted, covered, BAG_KEY)
     if is_nonempty_dataset(spark, store):
-        pieces = not_yet_stored(pieces, spark.read.schema("slide string").parquet(store), ["slide"])
+        wanted = not_yet_stored(wanted, spark.read.schema("preset string, slide string").parquet(store), BAG_KEY)
+    wanted = materialize(wanted, spark, "wanted_tiles")
+    pieces = pieces.join(wanted, "slide", "left_semi")
     sizes = slide_extents(pieces, STORED_BLOCK).drop("error")
     mpp = slide_properties(headers).groupBy("slide").agg(F.min_by("mpp", "path").alias("mpp"))
     level0 = pieces.where(PY.is_whole(F.col("pixels"), F.col("width"), F.col("height"))).withColumn("level", F.lit(0))
     slides = sizes.join(mpp, "slide", "left")
-    tiles = PY.extract_tiles(level0, slides, tile_geometry(spark, headers), min_tissue, STORED_BLOCK, reduction=STORED_REDUCTION)
+    tiles = PY.extract_tiles(level0, slides, geometry, min_tissue, STORED_BLOCK, reduction=STORED_REDUCTION, wanted=wanted)
     return write_tile_store(spark, tiles, store)
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bagspark.plans.commands import evaluate_models, full_pipeline, prepare_dataset_job
+from bagspark.plans.pyramids import extract_tiles
 from bagspark.session import run_dir
 from bagspark.sources.catalog import read_table
 from bagspark.sources.predictions import read_wide_predictions, wide_to_long
@@ -102,6 +103,19 @@ def test_prepare_dataset_rerun_adds_nothing(spark, data_dir):
     assert {r["label"] for r in first} <= {"ADC", "LCC", "SCC"}
 
 
+def test_slides_with_tiles_of_one_preset_are_cut_at_the_others(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    tiles, pieces, headers = (read_table(spark, tables, name) for name in ("tile_pixels", "slide_blocks", "slide_headers"))
+    pairs = lambda table: {(r.preset, r.slide) for r in table.select("preset", "slide").distinct().collect()}
+    out = run_dir(spark, "presets_test")
+    bags = pairs(prepare_dataset_job(spark, tables, out=out))
+    images = {r.slide for r in pieces.select("slide").distinct().collect()} & {slide for _, slide in bags}
+    every = pairs(extract_tiles(spark, pieces, headers, run_dir(spark, "all_tiles_test")))
+    missing = {(p, s) for p, s in every - pairs(tiles) if s in images}
+    assert missing and missing <= bags
+    assert pairs(spark.read.parquet(f"{out}/slide_tiles")) == missing  # given tiles are not cut again
+
+
 def test_pipeline_trains_on_the_bags_it_prepares(spark, data_dir):
     names = ("cohort_labels", "slide_headers", "tile_files", "tile_pixels", "slide_blocks")
     labels, headers, files, tiles, pieces = (read_table(spark, f"{data_dir}/sf0.001", name) for name in names)
