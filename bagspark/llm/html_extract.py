@@ -19,6 +19,9 @@ from bagspark.session import ship_package
 #: Elements whose text never belongs to an article.
 LEFT_OUT = frozenset("nav header footer aside form script style noscript template iframe object svg canvas button select textarea menu dialog head title".split())
 
+#: Elements that hold the article whatever their names say.
+PAGE = frozenset({"html", "body", "article", "main"})
+
 #: Elements without content, which have no end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -46,6 +49,9 @@ BESIDE = re.compile(
     re.I,
 )
 
+#: Names of what readers write below an article, which may be longer than the article.
+REPLIES = re.compile(r"(?:^|\s)(?:comments?\b(?!-(?:open|closed|enabled|disabled|on|off)\b)|replies|disqus)", re.I)
+
 TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))|\b(hidden)\b", re.I)
 
@@ -59,10 +65,10 @@ SIBLING = 0.2
 class Element:
     """An element of the page: its children are elements and pieces of text."""
 
-    __slots__ = ("tag", "parent", "children", "beside", "score", "length", "linked")
+    __slots__ = ("tag", "parent", "children", "beside", "marks", "score", "length", "linked")
 
-    def __init__(self, tag: str, parent: Element | None, beside: bool = False):
-        self.tag, self.parent, self.beside = tag, parent, beside
+    def __init__(self, tag: str, parent: Element | None, beside: bool = False, marks: str = ""):
+        self.tag, self.parent, self.beside, self.marks = tag, parent, beside, marks
         self.children: list[Element | str] = []
         self.score, self.length, self.linked = NAMED.get(tag, 0.0), 0, 0
 
@@ -99,8 +105,9 @@ def parse(page: str) -> tuple[Element, list[Element]]:
                     break
                 node = node.parent
         marks = " ".join(filter(None, (x for m in MARKS.findall(tag[3]) for x in m))) if tag[3] else ""
-        beside = name in LEFT_OUT or bool(marks and name not in ("html", "body", "article", "main") and (marks == "hidden" or BESIDE.search(marks)))
-        node = Element(name, here, beside)
+        beside = name in LEFT_OUT or marks == "hidden" and name not in PAGE
+        named = not beside and name not in PAGE and BESIDE.search(marks)
+        node = Element(name, here, beside or bool(named), marks if named else "")
         here.children.append(node)
         elements.append(node)
         if name in RAW:
@@ -108,9 +115,36 @@ def parse(page: str) -> tuple[Element, list[Element]]:
             at = close.end() if close else end
         elif name not in VOID and not tag[3].endswith("/"):
             here = node
+    keep_wrappers(elements)
     return root, elements
 
 
+def keep_wrappers(elements: list[Element]) -> None:
+    """Take elements that hold the article for part of the page, whatever their names say.
+
+    Names such as ``no-sidebar`` or ``header-fixed`` describe the page around the article. An
+    element holds it if it has the main element, an article with a quarter of the page's text
+    or half of that text. Links, and what readers wrote, do not count.
+    """
+    total, counted, own = 0, {}, {}
+    for e in elements:
+        counted[id(e)] = (e.parent is None or counted[id(e.parent)]) and e.tag != "a" and not (e.beside and (not e.marks or REPLIES.search(e.marks)))
+        own[id(e)] = sum(len(c.strip()) for c in e.children if isinstance(c, str)) if counted[id(e)] else 0
+        total += own[id(e)]
+    main, article = set(), {}
+    for e in reversed(elements):
+        text, longest = own[id(e)], article.get(id(e), 0)
+        if e.tag == "article":
+            longest = max(longest, text)
+        if e.marks and (id(e) in main or counted[id(e)] and text and (2 * text >= total or 4 * longest >= total)):
+            e.beside = False
+        if e.parent is not None and not e.beside:
+            own[id(e.parent)] += text
+            article[id(e.parent)] = max(article.get(id(e.parent), 0), longest)
+            if e.tag == "main" or id(e) in main:
+                main.add(id(e.parent))
+
+
 def blocks(top: Element) -> list[str]:
     """The texts of the blocks below an element, in page order, without what lies beside them."""
     found, current, waiting = [], [], [top]

@@ -194,6 +194,16 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert html_extract.extract_text(pages.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("name", ["content no-sidebar", "has-comments", "header-fixed", "comments-open"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_wrapper_named_after_what_surrounds_it_keeps_its_article(name, tag):
+    # Made-up page, with replies longer than the article.
+    text = "A sentence of the article, long enough to count as text."
+    page = f"""<body><div class="{name}"><div class="sidebar"><p>Beside.</p></div><{tag}><p>{text}</p></{tag}></div>
+    <div class="related"><article><p>Other.</p></article></div><div class="comments-area"><p>{'I, for one, disagree. ' * 20}</p></div></body>"""
+    assert html_extract.main_text(page) == text
+
+
 def test_quality_learns_abuse_and_junk(spark, nothing):
     # Made up: ordinary texts, shouted ones, and ones with an invented insult.
     draw = random.Random(2)
