@@ -1,8 +1,8 @@
 """Extract the main text of web pages by scoring the tree of page elements.
 
 Every paragraph passes points for its length and its commas to the elements around it. An
-element's score is discounted by the share of its text that is links. The best element and
-the siblings that score well beside it hold the main text.
+element's score is discounted by the share of its text that is links. The article around the
+best element, or else the widest element without side content, is the main text.
 """
 
 from __future__ import annotations
@@ -58,9 +58,6 @@ MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 #: Points an element that names itself the article starts with, in paragraph points.
 NAMED = {"article": 25.0, "main": 10.0}
 
-#: A sibling of the best element is kept when it scores this share of the best score.
-SIBLING = 0.2
-
 
 class Element:
     """An element of the page: its children are elements and pieces of text."""
@@ -175,8 +172,32 @@ def blocks(top: Element) -> list[str]:
     return found
 
 
-def main_elements(root: Element, elements: list[Element]) -> list[Element]:
-    """The best container of paragraphs and the siblings to keep with it, in page order."""
+def whole_text(best: Element) -> Element:
+    """The element that holds the whole text which ``best`` is a part of.
+
+    That is the outermost article or main element around it. Without one, it is the first
+    element around it where side content or lists of links begin; those links are left out.
+    """
+    top, node = None, best
+    while node is not None:
+        top, node = node if node.tag in NAMED else top, node.parent
+    if top is not None:
+        return top
+    links = lambda c: 2 * c.linked > c.length
+    top = best
+    while top.parent is not None:
+        others = [c for c in top.parent.children if isinstance(c, Element) and c is not top]
+        top = top.parent
+        if any(c.beside and c.tag not in RAW and c.tag not in ("head", "template") or c.tag in BLOCKS and links(c) for c in others):
+            in_text = any(isinstance(c, str) and c.strip() for c in top.children)
+            for c in others:
+                c.beside = c.beside or links(c) and (c.tag in BLOCKS or not in_text)
+            break
+    return top
+
+
+def main_element(root: Element, elements: list[Element]) -> Element:
+    """The element that holds the page's main text."""
     shown = {id(root)}
     for e in elements[1:]:
         if id(e.parent) in shown and not e.beside:
@@ -200,14 +221,7 @@ def main_elements(root: Element, elements: list[Element]) -> list[Element]:
                 around, share = around.parent, share / 2
     value = lambda e: e.score * (1 - e.linked / max(e.length, 1))
     holders = [e for e in inside if e.tag in BLOCKS and e.tag != "p" and e.length]
-    if not holders:
-        return [root]
-    best = max(holders, key=value)
-    if best.parent is None:
-        return [best]
-    least = SIBLING * value(best)
-    keep = [c for c in best.parent.children if isinstance(c, Element) and id(c) in shown]
-    return [c for c in keep if c is best or c.tag in BLOCKS and c.length and (value(c) >= least or c.tag == "p" and c.length > 80 and c.linked < c.length / 4)]
+    return whole_text(max(holders, key=value)) if holders else root
 
 
 def main_text(page: str | None) -> str:
@@ -215,7 +229,7 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     root, elements = parse(page)
-    return "\n".join(text for e in main_elements(root, elements) for text in blocks(e))
+    return "\n".join(blocks(main_element(root, elements)))
 
 
 def extracted(spark: SparkSession, page: Column) -> Column:

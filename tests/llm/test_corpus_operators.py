@@ -204,6 +204,16 @@ def test_wrapper_named_after_what_surrounds_it_keeps_its_article(name, tag):
     assert html_extract.main_text(page) == text
 
 
+@pytest.mark.parametrize("count", [1, 10, 60])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_main_text_is_the_whole_article_at_any_length(tag, count):
+    # Made-up page: a heading, a long and a short section.
+    text = "A sentence, of the article, long enough to count as text."
+    page = f"""<body><nav><a href="/">Home</a></nav><{tag}><h1>Heading</h1><div>{f'<p>{text}</p>' * count}</div><div class="share">Share</div>
+    <section><h2>Last</h2><p>Short.</p></section></{tag}><ul><li><a href="/b">More</a></li></ul><footer>End</footer></body>"""
+    assert html_extract.main_text(page).split("\n") == ["Heading", *[text] * count, "Last", "Short."]
+
+
 def test_quality_learns_abuse_and_junk(spark, nothing):
     # Made up: ordinary texts, shouted ones, and ones with an invented insult.
     draw = random.Random(2)
