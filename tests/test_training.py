@@ -12,7 +12,7 @@ from bagspark.operators.networks import Adam, AttentionWeights, attention_loss_a
 from bagspark.operators.splits import hold_out_validation, split_by_date
 from bagspark.operators.training import ATTENTION_DIM, RunConfig, Trainer
 from bagspark.plans.commands import evaluate_models, train_and_test
-from bagspark.plans.training import parameter_sweep, train_models
+from bagspark.plans.training import cross_validate, parameter_sweep, train_models, train_repeats
 from bagspark.sources.catalog import list_files
 from bagspark.sources.predictions import read_wide_predictions, wide_to_long
 from bagspark.sources.stores import model_store, read_saved_weights
@@ -116,13 +116,25 @@ def test_sweep_records_the_failing_set_and_goes_on(spark):
     feats, labels = small_cohort(spark)
     grid = {"batch_size": [0, 4], "lr": [0.01]}
     rows = parameter_sweep(spark, feats, labels, grid, k=2, classes="AB", n_in=4, epochs=2).collect()
-    assert sorted((r.param_key, r.fold, r.error is None) for r in rows) == [
-        ("batch_size_0_lr_0.01", 1, False), ("batch_size_0_lr_0.01", 2, False),
-        ("batch_size_4_lr_0.01", 1, True), ("batch_size_4_lr_0.01", 2, True),
+    assert sorted((r.preset, r.param_key, r.fold, r.error is None) for r in rows) == [
+        (preset, f"batch_size_{size}_lr_0.01", fold, size > 0) for preset in ("High", "Low") for size in (0, 4) for fold in (1, 2)
     ]
     assert all((r.val_loss is None) == (r.error is not None) == (r.training_time == 0) for r in rows)
 
 
+def test_folds_and_repeats_train_on_every_preset(spark, tmp_path):
+    feats, labels = small_cohort(spark)
+    folds = cross_validate(spark, feats, labels, k=2, classes="AB", n_in=4, epochs=1).collect()
+    assert sorted((r.preset, r.fold) for r in folds) == [("High", 1), ("High", 2), ("Low", 1), ("Low", 2)]
+    assert all(r.val_loss is not None for r in folds)
+    feats.withColumn("features", F.flatten(F.array_repeat("features", 16))).write.parquet(f"{tmp_path}/tile_features.parquet")
+    labels.replace({"A": "ADC", "B": "SCC"}, subset="label").write.parquet(f"{tmp_path}/cohort_labels.parquet")
+    repeats = train_repeats(spark, str(tmp_path), k=2, epochs=1).collect()
+    slides = {r.slide for r in repeats}
+    assert slides and len(repeats) == 4 * len(slides)
+    assert {(r.preset, r.model[-1]) for r in repeats} == {("High", "0"), ("High", "1"), ("Low", "0"), ("Low", "1")}
+
+
 def test_given_split_keeps_test_slides_out_of_training(spark, tmp_path):
     feats, labels = small_cohort(spark)
     split = split_by_date(labels, "2026-01-09T00:00:00Z")
