@@ -140,21 +140,21 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame, pieces: list[str], sample: int = 400, rounds: int = 3, lang: str = "lang", text: str = "text") -> LanguageModel:
-    """Learn piece probabilities from about ``sample`` labelled documents of each language.
+    """Learn piece probabilities from about ``sample`` labelled texts of each language.
 
-    The documents are chosen by a hash of their text, so that a rerun learns the same.
+    The texts are chosen by their hash, so that a rerun learns the same. Copies count once.
     Rows without a text or a language are left out. The driver holds one number for each
     piece and language.
     """
     spark = docs.sparkSession
     ship_package(spark)
     known = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
-    sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
+    sizes = {r.lang: r.n for r in known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], pieces, np.zeros((len(pieces) + 1, 0)))
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, sample / sizes[k])])
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).distinct()
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

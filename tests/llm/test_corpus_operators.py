@@ -194,6 +194,14 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert html_extract.extract_text(pages.where("false")).count() == 0
 
 
+def test_copies_of_a_text_do_not_change_the_language_model(spark):
+    # Made-up documents, one of them with many copies.
+    rows = [(lang, " ".join(words[i:])) for lang, words in (("en", ENGLISH), ("de", GERMAN)) for i in range(8)]
+    pieces = sorted({c for _, text in rows for c in text.lower()} | {"th", "er", "der", "the"})
+    once, copied = (language_id.fit_languages(spark.createDataFrame(r, "lang string, text string"), pieces) for r in (rows, rows + rows[:1] * 500))
+    np.testing.assert_allclose(copied.probs, once.probs)
+
+
 @pytest.mark.parametrize("name", ["content no-sidebar", "has-comments", "header-fixed", "comments-open"])
 @pytest.mark.parametrize("tag", ["article", "main", "div"])
 def test_wrapper_named_after_what_surrounds_it_keeps_its_article(name, tag):
