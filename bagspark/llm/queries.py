@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from bagspark.llm.decontaminate import contaminated
 from bagspark.llm.html_extract import extract_text
 from bagspark.llm.language_id import fit_languages, identify_languages, read_pieces
+from bagspark.llm.lexical_search import rank_documents
+from bagspark.llm.manifest import merkle_manifest
 from bagspark.llm.ngram_lm import score_documents
 from bagspark.llm.quality import classify_quality, fit_quality
 from bagspark.llm.simhash import near_duplicates
 from bagspark.llm.source_mixing import letter_share, mix_sources
 from bagspark.llm.token_counts import count_tokens
 from bagspark.llm.topk_search import top_k
+from bagspark.llm.toxicity import fit_toxicity, tag_toxicity
 
 
 def tokenizer_file(name: str) -> str:
@@ -87,3 +90,24 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents are near duplicates of each other?"""
     return near_duplicates(read(spark, tables, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """How toxic is every document, learned from four fifths of the labels?"""
+    docs = read(spark, tables, "documents").select("doc_id", "text")
+    held_out = F.coalesce(remainder("doc_id", 5) == 0, F.lit(False))
+    model = fit_toxicity(docs, read(spark, tables, "labels").where(~held_out))
+    return tag_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted", "spans")
+
+
+def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """Which ten documents share most with each benchmark item?"""
+    return rank_documents(read(spark, tables, "documents"), read(spark, tables, "benchmark"))
+
+
+def document_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """Does the manifest of all documents notice a wrong length in one of seven?"""
+    docs = read(spark, tables, "documents")
+    tampered = F.when(remainder("doc_id", 7) == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    found = merkle_manifest(docs, ["doc_id", "source", "lang", "n_chars", "text"], now={"n_chars": tampered})
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified")
