@@ -155,7 +155,8 @@ def telling_forms(counts: list[tuple[int, int, int]], toxic: int, clean: int, fo
 def train(words: list[list[list[int]]], tags: list[list[int]], least: float = 1.0, rounds: int = 150) -> ToxicityModel:
     """Fit a field to tagged stretches of at most ``STRETCH`` words, given by their forms.
 
-    An L1 penalty leaves a form without a weight unless it settles ``least`` words.
+    Only forms of toxic words get a weight, and an L1 penalty spares those that do not settle
+    ``least`` words. So most words of any text have none.
     """
     if not any(map(any, tags)):
         return ToxicityModel()
@@ -168,7 +169,9 @@ def train(words: list[list[list[int]]], tags: list[list[int]], least: float = 1.
         for t, word in enumerate(own, 1):
             place += [i * y.shape[1] + t] * len(word)
             form += word
-    place, (names, column) = np.array(place, np.int64), np.unique(np.array(form, np.int64), return_inverse=True)
+    place, form = np.array(place, np.int64), np.array(form, np.int64)
+    own = np.isin(form, form[y.ravel()[place] == 1])
+    place, (names, column) = place[own], np.unique(form[own], return_inverse=True)
     pairs = lambda a, b: np.array([((1 - a) * b).sum(), (a * (1 - b)).sum(), (a * b).sum()])
     seen = pairs(y[:, :-1], y[:, 1:])
 
