@@ -2,6 +2,7 @@
 
 * Attention MIL (Ilse et al. 2018): ``s_i = w . tanh(V h_i)``, ``a = softmax(s)`` over
   the bag, ``z = sum a_i h_i``, ``logits = W z + b``.
+* Gated attention MIL (same paper): ``s_i = w . (tanh(V h_i) * sigmoid(U h_i))``.
 * TransMIL (Shao et al. 2021): square padding, class token, two Nystrom attention
   layers with a convolutional position encoding between them.
 * Transformer MIL (Wagner et al. 2023): projection, class token, self-attention blocks,
@@ -12,6 +13,7 @@ Only per-bag or per-batch math lives here; the Spark jobs decide which rows a ta
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -25,21 +27,69 @@ def softmax(x: np.ndarray, axis: int = -1) -> np.ndarray:
 
 @dataclass
 class AttentionWeights:
-    """Weights of one attention-MIL model: V [L, D], w [L], W [K, D], b [K]."""
+    """Attention pooling and a linear classifier: V [L, D], w [L], W [K, D], b [K].
+
+    A bag may lie in many tasks: ``partial`` sums up the tiles of one, ``merge`` adds such sums
+    up, and ``gradient`` gives one task's share of the slope. Another way to pool attention is
+    a subclass with its own tensors, ``scores`` and ``score_gradient``.
+    """
 
     V: np.ndarray
     w: np.ndarray
     W: np.ndarray
     b: np.ndarray
 
+    #: Each tensor's name in stored models, in the order of the constructor.
+    TENSORS = ("attention.V", "attention.w", "head.weight", "head.bias")
+
+    @staticmethod
+    def shapes(L: int, D: int, K: int) -> list[tuple[int, ...]]:
+        return [(L, D), (L,), (K, D), (K,)]
+
     @property
     def n_in(self) -> int:
         return self.V.shape[1]
 
+    def tensors(self) -> list[np.ndarray]:
+        return [self.V, self.w, self.W, self.b]
+
     def scores(self, H: np.ndarray) -> np.ndarray:
         """Attention logits ``s`` for tile vectors H [n, D]."""
         return np.tanh(H @ self.V.T) @ self.w
 
+    def score_gradient(self, H: np.ndarray, slope: np.ndarray) -> list[np.ndarray]:
+        """The slope of the attention tensors, given that of each tile's score."""
+        t = np.tanh(H @ self.V.T)
+        return [((slope[:, None] * self.w) * (1 - t * t)).T @ H, slope @ t]
+
+    def partial(self, H: np.ndarray) -> tuple:
+        """``(largest score, sum of exponents, weighted sum)`` of some of a bag's tiles."""
+        s = self.scores(H)
+        e = np.exp(s - s.max())
+        return s.max(), e.sum(), e @ H
+
+    @staticmethod
+    def merge(parts: list[tuple]) -> tuple:
+        """What ``partial`` gives for all the tiles that ``parts`` stand for."""
+        top = max(m for m, _, _ in parts)
+        return top, sum(t * np.exp(m - top) for m, t, _ in parts), sum(z * np.exp(m - top) for m, _, z in parts)
+
+    def gradient(self, H: np.ndarray, whole: tuple, slope: np.ndarray) -> np.ndarray:
+        """The flat slope of the attention tensors over some tiles of a bag.
+
+        ``whole`` is the merged state of the bag, ``slope`` that of the loss by its pooled vector.
+        """
+        m, total, z = whole
+        by_score = np.exp(self.scores(H) - m) / total * (H @ slope - z @ slope / total)
+        return np.concatenate([g.ravel() for g in self.score_gradient(H, by_score)])
+
+    def classify(self, z: np.ndarray, y: int) -> tuple[float, np.ndarray, np.ndarray]:
+        """Loss of a pooled vector, the flat slope of the classifier, and that of the vector."""
+        p = softmax(self.W @ z + self.b)
+        loss = -np.log(max(p[y], 1e-300))
+        p[y] -= 1
+        return loss, np.concatenate([np.outer(p, z).ravel(), p]), self.W.T @ p
+
     def bag_forward(self, H: np.ndarray):
         """(attention a, pooled z, logits, probs) for one whole bag."""
         a = softmax(self.scores(H))
@@ -48,49 +98,59 @@ class AttentionWeights:
         return a, z, logits, softmax(logits)
 
     def as_vector(self) -> np.ndarray:
-        return np.concatenate([self.V.ravel(), self.w, self.W.ravel(), self.b])
+        return np.concatenate([t.ravel() for t in self.tensors()])
 
     @classmethod
-    def from_vector(cls, v: np.ndarray, L: int, D: int, K: int) -> "AttentionWeights":
-        i = 0
-        V = v[i : i + L * D].reshape(L, D)
-        i += L * D
-        w = v[i : i + L]
-        i += L
-        W = v[i : i + K * D].reshape(K, D)
-        i += K * D
-        b = v[i : i + K]
-        return cls(V.copy(), w.copy(), W.copy(), b.copy())
+    def from_vector(cls, v: np.ndarray, L: int, D: int, K: int) -> AttentionWeights:
+        shapes = cls.shapes(L, D, K)
+        cuts = np.cumsum([math.prod(s) for s in shapes])[:-1]
+        return cls(*(part.reshape(s).copy() for part, s in zip(np.split(v, cuts), shapes)))
 
     @classmethod
-    def init(cls, D: int, K: int, L: int = 16, seed: int = 42) -> "AttentionWeights":
+    def init(cls, D: int, K: int, L: int = 16, seed: int = 42) -> AttentionWeights:
         """Small random attention weights and a zero classifier head."""
         rng = np.random.default_rng(seed)
-        V = rng.normal(0.0, 1.0 / np.sqrt(D), size=(L, D))
-        w = rng.normal(0.0, 1.0 / np.sqrt(L), size=L)
-        return cls(V, w, np.zeros((K, D)), np.zeros(K))
+        *attention, _, _ = cls.shapes(L, D, K)
+        return cls(*(rng.normal(0.0, 1.0 / np.sqrt(s[-1]), size=s) for s in attention), np.zeros((K, D)), np.zeros(K))
+
+
+class GatedAttentionWeights(AttentionWeights):
+    """Attention whose units are switched by a second layer: V, U [L, D], w [L], W [K, D], b [K]."""
+
+    TENSORS = ("attention.V", "attention.U", "attention.w", "head.weight", "head.bias")
+
+    def __init__(self, V: np.ndarray, U: np.ndarray, w: np.ndarray, W: np.ndarray, b: np.ndarray):
+        self.V, self.U, self.w, self.W, self.b = V, U, w, W, b
+
+    @staticmethod
+    def shapes(L: int, D: int, K: int) -> list[tuple[int, ...]]:
+        return [(L, D), (L, D), (L,), (K, D), (K,)]
+
+    def tensors(self) -> list[np.ndarray]:
+        return [self.V, self.U, self.w, self.W, self.b]
+
+    def layers(self, H: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.tanh(H @ self.V.T), 1 / (1 + np.exp(-H @ self.U.T))
+
+    def scores(self, H: np.ndarray) -> np.ndarray:
+        t, gate = self.layers(H)
+        return (t * gate) @ self.w
+
+    def score_gradient(self, H: np.ndarray, slope: np.ndarray) -> list[np.ndarray]:
+        t, gate = self.layers(H)
+        by_unit = slope[:, None] * self.w
+        return [(by_unit * gate * (1 - t * t)).T @ H, (by_unit * t * gate * (1 - gate)).T @ H, slope @ (t * gate)]
+
+
+#: The networks that can be trained and scored over many tasks, by the name of their architecture.
+NETWORKS: dict[str, type[AttentionWeights]] = {"attention_mil": AttentionWeights, "gated_attention_mil": GatedAttentionWeights}
 
 
 def attention_loss_and_grad(wts: AttentionWeights, H: np.ndarray, y: int):
-    """Cross-entropy of one bag and the gradient as a flat vector (same layout)."""
-    u = H @ wts.V.T
-    t = np.tanh(u)
-    s = t @ wts.w
-    a = softmax(s)
-    z = a @ H
-    logits = wts.W @ z + wts.b
-    p = softmax(logits)
-    loss = -np.log(max(p[y], 1e-300))
-    g_logits = p.copy()
-    g_logits[y] -= 1.0
-    gW = np.outer(g_logits, z)
-    gb = g_logits
-    g_z = wts.W.T @ g_logits
-    g_s = a * (H @ g_z - z @ g_z)
-    gw = g_s @ t
-    g_u = (g_s[:, None] * wts.w[None, :]) * (1.0 - t * t)
-    gV = g_u.T @ H
-    return loss, np.concatenate([gV.ravel(), gw, gW.ravel(), gb]), p
+    """Cross-entropy of one whole bag, its slope as a flat vector, and the class probabilities."""
+    m, total, z = whole = wts.partial(H)
+    loss, by_head, slope = wts.classify(z / total, y)
+    return loss, np.concatenate([wts.gradient(H, whole, slope), by_head]), softmax(wts.W @ (z / total) + wts.b)
 
 
 @dataclass

@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 
 from bagspark.operators.annotations import slide_labels
 from bagspark.operators.bags import current_tiles
-from bagspark.operators.networks import AttentionWeights, softmax
+from bagspark.operators.networks import NETWORKS, AttentionWeights, softmax
 from bagspark.operators.predictions import latest_scorings
 from bagspark.session import materialize, ship_package
 
 #: Upper bound on the stored weights collected to the driver (doubles).
 MAX_WEIGHT_VALUES = 50_000_000
-REQUIRED_TENSORS = ("attention.V", "attention.w", "head.weight", "head.bias")
+ATTENTION_UNITS = "attention.w"
 GRID_PX = {"Low": 1000, "High": 299, "Ultra_Low": 2000, "Ultra": 224}
 
 PARTIAL_SCHEMA = (
@@ -51,13 +51,13 @@ class StoredModel:
         self.weights = weights
 
 
-def load_models(tensors: DataFrame, arch: str = "attention_mil") -> tuple[list[StoredModel], dict[str, str]]:
-    """Stored attention models and, for models that cannot score, the reason.
+def load_models(tensors: DataFrame) -> tuple[list[StoredModel], dict[str, str]]:
+    """Stored models of all attention networks and, for models that cannot score, the reason.
 
     The tensor table holds a few rows per model; its size is checked before it is
     collected, since weights are shipped to every task.
     """
-    t = tensors.where(F.col("arch") == arch).dropDuplicates(["model", "tensor"])
+    t = tensors.where(F.col("arch").isin([*NETWORKS])).dropDuplicates(["model", "tensor"])
     total = t.select(F.coalesce(F.sum(F.size("weights")), F.lit(0))).first()[0]
     if total > MAX_WEIGHT_VALUES:
         raise ValueError(f"stored weights too large to ship to tasks: {total} values")
@@ -68,16 +68,16 @@ def load_models(tensors: DataFrame, arch: str = "attention_mil") -> tuple[list[S
     models, skipped = [], {}
     for name in sorted(by_model):
         meta, ts = by_model[name]["meta"], by_model[name]["t"]
-        missing = [k for k in REQUIRED_TENSORS if k not in ts]
+        network = NETWORKS[meta["arch"]]
+        missing = [k for k in network.TENSORS if k not in ts]
         if missing:
             skipped[name] = f"missing tensors {missing}"
             continue
-        V, w, W, b = (ts[k] for k in REQUIRED_TENSORS)
-        D, K = meta["n_in"], len(meta["classes"])
-        if V.shape[1] != D or w.shape[0] != V.shape[0] or W.shape != (K, D) or b.shape[0] != K:
+        shapes = network.shapes(ts[ATTENTION_UNITS].size, meta["n_in"], len(meta["classes"]))
+        if [ts[k].shape for k in network.TENSORS] != shapes:
             skipped[name] = "tensor shapes do not fit n_in and classes"
             continue
-        models.append(StoredModel(name, meta["arch"], meta["preset"], D, meta["classes"], AttentionWeights(V, w, W, b)))
+        models.append(StoredModel(name, meta["arch"], meta["preset"], meta["n_in"], meta["classes"], network(*(ts[k] for k in network.TENSORS))))
     return models, skipped
 
 

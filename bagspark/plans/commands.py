@@ -23,10 +23,10 @@ from bagspark.operators import splits as SP
 from bagspark.operators import tiles as T
 from bagspark.operators.annotations import filter_labels, slide_labels
 from bagspark.operators.slides import tile_geometry
-from bagspark.operators.training import DEFAULT_EPOCHS, RunConfig
+from bagspark.operators.training import DEFAULT_BATCH, DEFAULT_EPOCHS, DEFAULT_LR, RunConfig
 from bagspark.plans.pyramids import extract_tiles
 from bagspark.plans.slides import MODELS_ROOT, PRETILED_ROOT, build_bag_store
-from bagspark.plans.training import CLASSES, labelled_slides, train_models
+from bagspark.plans.training import CLASSES, Callback, holdout_roles, labelled_slides, train_models, within_limits
 from bagspark.session import is_nonempty_dataset, materialize, run_dir
 from bagspark.sources.catalog import read_table
 from bagspark.sources.predictions import write_predictions
@@ -60,7 +60,9 @@ def evaluate_models(
     """
     out = out or run_dir(spark, "evaluate")
     folders = materialize(model_store(model_files, models_root).where("complete").select("model"), spark, "complete_models")
-    stored = weights.withColumnRenamed("run", "model").withColumn("arch", F.lit("attention_mil"))
+    stored = weights.withColumnRenamed("run", "model")
+    if "arch" not in stored.columns:
+        stored = stored.withColumn("arch", F.lit("attention_mil"))
     models, _ = SC.load_models(stored.join(folders, "model", "left_semi"))
     if models:
         known = slide_labels(labels).select("slide")
@@ -121,6 +123,12 @@ def run_summary(states, preds: DataFrame, out: str) -> DataFrame:
     )
 
 
+def repeats(spark: SparkSession, k: int, network: str, preset: str, lr: float, batch_size: int, n_slides: int) -> list[RunConfig]:
+    """``k`` runs that differ in their seed, with rate and batch size within the network's limits."""
+    configs = [RunConfig(f"{i:05d}-{network}-{preset}", lr, batch_size, seed=42 + i) for i in range(k)]
+    return within_limits(spark, configs, n_slides, network)
+
+
 def train_command(
     spark: SparkSession,
     features: DataFrame,
@@ -130,21 +138,27 @@ def train_command(
     n_in: int = 64,
     epochs: int = DEFAULT_EPOCHS,
     out: str | None = None,
+    network: str = "attention_mil",
+    lr: float = DEFAULT_LR,
+    batch_size: int = DEFAULT_BATCH,
+    callbacks: Sequence[Callback] = (),
 ) -> DataFrame:
     """Prepare bags, split patients into train and validation, train ``k`` models per preset.
 
     The repeats share one split and differ in their seed, as ensemble members. Every
-    model is saved with its validation predictions; there is no test split.
+    model is saved with its validation predictions; there is no test split. A learning rate
+    or batch size beyond the limits of ``plan_runs`` is replaced.
     """
     out = out or run_dir(spark, "train")
+    roles = materialize(holdout_roles(labels, classes), spark, "training_roles")
+    n_slides = roles.count()
     bags = prepare_training_bags(spark, features, f"{out}/bags", n_in)
     summaries = []
     for preset, width in preset_widths(bags):
-        configs = [RunConfig(f"{i:05d}-attention_mil-{preset}", seed=42 + i) for i in range(k)]
+        configs = repeats(spark, k, network, preset, lr, batch_size, n_slides)
         trainer, states, preds, folder = train_models(
-            spark, bags, labels, configs, classes, preset, width, epochs=epochs, out=f"{out}/models"
+            spark, bags, labels, configs, classes, preset, width, roles, epochs, out=f"{out}/models", network=network, callbacks=callbacks
         )
-        trainer.release()
         summaries.append(run_summary(states, preds, folder))
     return reduce(DataFrame.unionByName, summaries)
 
@@ -165,11 +179,16 @@ def train_and_test(
     classes: Sequence[str] = CLASSES,
     epochs: int = DEFAULT_EPOCHS,
     out: str | None = None,
+    network: str = "attention_mil",
+    lr: float = DEFAULT_LR,
+    batch_size: int = DEFAULT_BATCH,
+    callbacks: Sequence[Callback] = (),
 ) -> DataFrame:
     """Train ``k`` models per preset and score the test slides with them and their ensemble.
 
     ``split`` has each slide's side: train, test and, if it draws one itself, validation.
-    Test slides take no part in training or in the choice of the best epoch. Models,
+    Test slides take no part in training or in the choice of the best epoch. A learning rate
+    or batch size beyond the limits of ``plan_runs`` is replaced. Models,
     test predictions and metrics go below ``out``. Returns (preset, model, slide, y_true,
     probs); models are numbered from 0, their mean is called ``ensemble``.
     """
@@ -179,11 +198,10 @@ def train_and_test(
     role = F.array(F.struct(F.lit(-1).alias("fold"), F.col("split").alias("role")))
     roles = classed.where("split <> 'test'").select("slide", "y", role.alias("roles"))
     test = classed.where("split = 'test'").select("slide", F.col("y").cast("int").alias("y_true"))
-    results = []
+    results, n_slides = [], roles.count()
     for preset, width in preset_widths(bags):
-        configs = [RunConfig(f"{i:05d}-attention_mil-{preset}", seed=42 + i) for i in range(k)]
-        trainer, states, _, _ = train_models(spark, bags, labels, configs, classes, preset, width, roles=roles, epochs=epochs, out=f"{out}/models")
-        trainer.release()
+        configs = repeats(spark, k, network, preset, lr, batch_size, n_slides)
+        trainer, states, _, _ = train_models(spark, bags, labels, configs, classes, preset, width, roles, epochs, out=f"{out}/models", network=network, callbacks=callbacks)
         scored = SC.attention_mil(bags.join(test, "slide", "left_semi"), trainer.models_for(states, use_best=True))
         number = F.substring_index("model", "-", 1).cast("int").cast("string")
         preds = materialize(scored.join(test, "slide").select(number.alias("model"), "slide", "y_true", "probs"), spark, "test_predictions")

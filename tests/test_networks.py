@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from bagspark.operators.networks import (
-    AttentionWeights,
+    NETWORKS,
     TransformerWeights,
     attention_loss_and_grad,
     transformer_forward,
@@ -13,10 +14,11 @@ from bagspark.operators.networks import (
 )
 
 
-def test_attention_gradient_matches_finite_differences():
+@pytest.mark.parametrize("network", NETWORKS.values())
+def test_attention_gradient_matches_finite_differences(network):
     rng = np.random.default_rng(0)
     D, K, L = 6, 3, 4
-    wts = AttentionWeights.init(D, K, L, seed=1)
+    wts = network.init(D, K, L, seed=1)
     wts.W = rng.normal(size=(K, D))
     wts.b = rng.normal(size=K)
     H = rng.normal(size=(7, D))
@@ -27,8 +29,8 @@ def test_attention_gradient_matches_finite_differences():
         up, down = v.copy(), v.copy()
         up[i] += eps
         down[i] -= eps
-        lu, _, _ = attention_loss_and_grad(AttentionWeights.from_vector(up, L, D, K), H, 2)
-        ld, _, _ = attention_loss_and_grad(AttentionWeights.from_vector(down, L, D, K), H, 2)
+        lu, _, _ = attention_loss_and_grad(network.from_vector(up, L, D, K), H, 2)
+        ld, _, _ = attention_loss_and_grad(network.from_vector(down, L, D, K), H, 2)
         assert abs((lu - ld) / (2 * eps) - grad[i]) < 1e-6
 
 

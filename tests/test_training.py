@@ -7,12 +7,13 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from bagspark.operators import training
 from bagspark.operators.metrics import classification_metrics
 from bagspark.operators.networks import Adam, AttentionWeights, attention_loss_and_grad
 from bagspark.operators.splits import hold_out_validation, split_by_date
 from bagspark.operators.training import ATTENTION_DIM, RunConfig, Trainer
-from bagspark.plans.commands import evaluate_models, train_and_test
-from bagspark.plans.training import cross_validate, parameter_sweep, train_models, train_repeats
+from bagspark.plans.commands import evaluate_models, train_and_test, train_command
+from bagspark.plans.training import cross_validate, holdout_roles, parameter_sweep, train_models, train_repeats
 from bagspark.sources.catalog import list_files
 from bagspark.sources.predictions import read_wide_predictions, wide_to_long
 from bagspark.sources.stores import model_store, read_saved_weights
@@ -45,20 +46,19 @@ def test_planted_signal_is_learnt(spark):
     m = classification_metrics(preds).first()
     assert preds.count() == 12
     assert m["auc"] >= 0.9
-    trainer.release()
     assert states[0].best_epoch is not None
     assert preds.select(F.min(F.aggregate("probs", F.lit(0.0), lambda a, x: a + x))).first()[0] > 0.999
 
 
-def test_saved_models_give_their_validation_predictions_again(spark, tmp_path):
+@pytest.mark.parametrize("network", ["attention_mil", "gated_attention_mil"])
+def test_saved_models_give_their_validation_predictions_again(spark, tmp_path, network):
     rng = np.random.default_rng(3)
     when = dt.datetime(2026, 1, 1)
     rows = [(b * 10 + t, "Low", f"s{b}", t, t, 0, (rng.normal(size=4) + b % 2).tolist(), when) for b in range(20) for t in range(5)]
     feats = spark.createDataFrame(rows, "tile_id long, preset string, slide string, tile_idx int, loc_x int, loc_y int, features array<float>, extracted_at timestamp")
     labels = spark.createDataFrame([(f"p{b}", f"s{b}", "AB"[b % 2], when) for b in range(20)], "patient string, slide string, label string, received_at timestamp")
     models = f"file:{tmp_path}/models"
-    trainer, _, preds, _ = train_models(spark, feats, labels, [RunConfig(f"{i}-attention_mil-Low", lr=0.01, seed=i) for i in range(2)], "AB", n_in=4, epochs=2, out=models)
-    trainer.release()
+    trainer, _, preds, _ = train_models(spark, feats, labels, [RunConfig(f"{i}-{network}-Low", lr=0.01, seed=i) for i in range(2)], "AB", n_in=4, epochs=2, out=models, network=network)
     files = list_files(spark, models)
     assert [r.complete for r in model_store(files, models).collect()] == [True, True]
     evaluate_models(spark, feats, labels, read_saved_weights(spark, models), files, models, f"{tmp_path}/out")
@@ -88,16 +88,19 @@ def test_training_equals_a_plain_loop_for_any_partitions(spark):
             slopes = [attention_loss_and_grad(now, bags[own[i]][0].astype(float), bags[own[i]][1])[1] for i in some]
             plain = adam.step(plain, np.mean(slopes, axis=0))
 
-    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes", "spark.sql.adaptive.coalescePartitions.enabled")
+    before = {k: spark.conf.get(k) for k in keys}
     try:
-        for n in ("1", "8"):
-            spark.conf.set("spark.sql.shuffle.partitions", n)
+        # The second time, bags are cut at the ends of small files that are read by tasks of their own.
+        for settings in (("1", "128m", "4m", "true"), ("8", "1k", "1", "false")):
+            for key, value in zip(keys, settings):
+                spark.conf.set(key, value)
             trainer = Trainer(feats, roles, ["a", "b"], n_in=3)
             (state,) = trainer.fit([config], epochs=3)
-            trainer.release()
             np.testing.assert_allclose(state.params, plain, rtol=1e-6, atol=1e-9)
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def small_cohort(spark, n: int = 12):
@@ -156,3 +159,45 @@ def test_slide_on_two_sides_is_an_error(spark):
     split = spark.createDataFrame([("s1", "train"), ("s1", "test")], "slide string, split string")
     with pytest.raises(ValueError, match="s1"):
         hold_out_validation(labels, split)
+
+
+def test_a_step_reads_only_the_parts_of_its_bags(spark, monkeypatch):
+    monkeypatch.setattr(training, "PART_TILES", 10)  # two bags of five tiles
+    feats, labels = small_cohort(spark)
+    trainer = Trainer(feats, holdout_roles(labels, "AB"), "AB", n_in=4)
+    some = trainer.tiles_of(["s3", "s11"])
+    assert len(trainer.tiles.inputFiles()) >= 6
+    assert {b.part for b in trainer.bags.values()} == set(range(6))
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [part" in plan
+    read = some.select(F.col("_metadata.file_path")).distinct().collect()
+    assert {r.file_path.split("part=")[1].split("/")[0] for r in read} == {str(trainer.bags[s].part) for s in ("s3", "s11")}
+
+
+def test_a_run_that_fails_later_costs_the_others_no_epoch(spark, monkeypatch):
+    feats, labels = small_cohort(spark)
+    trainer, configs = Trainer(feats, holdout_roles(labels, "AB"), "AB", n_in=4), [RunConfig(n, lr=0.01, batch_size=4, seed=i) for i, n in enumerate("abc")]
+    alone = trainer.fit([configs[0], configs[2]], epochs=3)
+    steps, sums = [], trainer._sums
+
+    def failing(batches, learn):
+        names = [s.config.name for s, _ in batches]
+        steps.append((names, learn))
+        if "b" in names and sum(learn and "a" in own for own, learn in steps) > 4:
+            raise RuntimeError("out of memory")
+        return sums(batches, learn)
+
+    monkeypatch.setattr(trainer, "_sums", failing)
+    a, b, c = trainer.fit(configs, epochs=3, apart=True)
+    assert "out of memory" in b.error and len(b.history) < 3 and a.error is c.error is None
+    for state, want in zip((a, c), alone):
+        np.testing.assert_allclose(state.params, want.params, rtol=1e-9)
+
+
+def test_commands_keep_rates_within_limits_and_call_back(spark, tmp_path):
+    feats, labels = small_cohort(spark)
+    seen, out = [], f"file:{tmp_path}/run"
+    train_command(spark, feats, labels, 1, "AB", 4, 2, out, "gated_attention_mil", lr=0.5, batch_size=500, callbacks=[lambda *row: seen.append(row[:2])])
+    assert seen == [(f"00000-gated_attention_mil-{p}", epoch) for p in ("High", "Low") for epoch in (0, 1)]
+    kept = spark.read.json(f"{out}/models/*/mil_params.json").collect()
+    assert {(r.arch, r.lr, r.batch_size) for r in kept} == {("gated_attention_mil", 5.5e-5, 6)}
