@@ -173,8 +173,8 @@ def build_bags(features: DataFrame, max_tiles: int | None = None) -> DataFrame:
 
     With ``max_tiles`` a bag keeps the tiles with the smallest
     ``xxhash64(preset, slide, tile_idx)``: fixed for any partitioning and rerun, and a
-    bag at or under the cap keeps everything. The rank runs per hash-prefix bucket, so a
-    huge bag is never sorted in one task, and the nested array is bounded by the cap.
+    bag at or under the cap keeps everything. The last hash that each bag keeps is found from
+    the tiles' keys alone; vectors are only compared with it.
     """
     tiles = current_tiles(features).where(F.col("features").isNotNull())
     if max_tiles is None:
@@ -183,17 +183,9 @@ def build_bags(features: DataFrame, max_tiles: int | None = None) -> DataFrame:
             F.count(F.lit(1)).alias("n_total"),
             F.sort_array(F.collect_list(instance())).alias("instances"),
         )
-    else:
-        h = F.xxhash64("preset", "slide", "tile_idx")
-        ranked = bucketed_rank(
-            tiles.withColumn("_h", h),
-            groups=BAG_KEY,
-            bucket=F.shiftright(F.col("_h"), 52),
-            order=[F.col("_h"), F.col("tile_idx")],
-            name="_rank",
-            count_name="n_total",
-        )
-        kept = ranked.where(F.col("_rank") <= max_tiles)
+    place = F.struct(F.xxhash64("preset", "slide", "tile_idx").alias("hash"), "tile_idx")
+    cuts = last_kept(features, place, max_tiles)
+    kept = tiles.join(cuts, BAG_KEY).where(place <= F.col("_last"))
     return kept.groupBy(*BAG_KEY).agg(
         F.count(F.lit(1)).alias("n_tiles"),
         F.first("n_total").cast("long").alias("n_total"),
@@ -201,6 +193,19 @@ def build_bags(features: DataFrame, max_tiles: int | None = None) -> DataFrame:
     )
 
 
+def last_kept(features: DataFrame, place: Column, max_tiles: int) -> DataFrame:
+    """Per bag: ``n_total`` tiles with a vector, and ``_last``, the ``place`` of the last to keep.
+
+    Tiles are counted by hash range; only the range in which the cap lies is put in order.
+    """
+    keys = features.select("tile_id", *TILE_KEY, "extracted_at", F.col("features").isNotNull().alias("whole"))
+    placed = current_tiles(keys).where("whole").select(*BAG_KEY, place.alias("_place"))
+    ranked = bucketed_rank(
+        placed, groups=BAG_KEY, bucket=F.shiftright(F.col("_place.hash"), 52), order=[F.col("_place")], name="_rank", count_name="n_total"
+    )
+    return ranked.where(F.col("_rank") == F.least(F.col("n_total"), F.lit(max_tiles))).select(*BAG_KEY, "n_total", F.col("_place").alias("_last"))
+
+
 def select_bags(features: DataFrame, cohort: DataFrame) -> DataFrame:
     """Current tiles of slides listed in ``cohort`` (semi join, any label)."""
     slides = cohort.where(F.col("slide").isNotNull()).select("slide")

@@ -51,17 +51,20 @@ def running_sums(
     groups: Sequence[str],
     score: str,
     values: Sequence[str],
-    buckets: int = 1024,
+    buckets: int = 128,
     descending: bool = True,
 ) -> DataFrame:
     """Add ``cum_<v>`` = sum of ``v`` over rows whose ``score`` is at or before this one.
 
-    Rows must be one per (groups, score); ``score`` lies in [0, 1] (probabilities) and
-    ``descending`` walks from high to low. Buckets are ``floor(score * buckets)``.
+    Rows must be one per (groups, score); ``descending`` walks from high to low. Buckets end
+    at quantiles of the group's scores, so they hold about the same number of rows wherever
+    the scores lie.
     """
     groups = list(groups)
-    b = F.least(F.greatest(F.floor(F.col(score) * buckets), F.lit(0)), F.lit(buckets - 1))
-    tmp = df.withColumn("_bucket", b.cast("int"))
+    shares = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
+    edges = df.groupBy(*groups).agg(F.percentile_approx(score, shares).alias("_edges"))
+    below = F.size(F.filter("_edges", lambda e: e < F.col(score)))
+    tmp = df.join(edges, groups).withColumn("_bucket", below).drop("_edges")
     per_bucket = tmp.groupBy(*groups, "_bucket").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
     border = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
     before = Window.partitionBy(*groups).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)

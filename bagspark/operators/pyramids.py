@@ -7,9 +7,10 @@ of level ``l + 1`` is made from at most four blocks of level ``l`` (grouped by
 large the slide. Levels stop once a slide fits in one block.
 
 Tiles are cut from level 0: a slide's grid has square cells of ``round(tile_um / mpp)``
-pixels with no partial cells at the edges. Each block hands every cell it overlaps the
-overlapping piece; a cell's pieces are gathered, assembled, tested for tissue against
-the slide's Otsu threshold of saturation, and resized to the preset's ``tile_px``.
+pixels with no partial cells at the edges. Blocks first count the tissue pixels of the cells
+they overlap, by the slide's Otsu threshold of saturation. Then they hand each cell with
+enough tissue the overlapping piece; a cell's pieces are gathered, assembled and resized to
+the preset's ``tile_px``. Pixels of other cells are not moved.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bagspark.operators.imaging import saturation_bins, tissue_mask
-from bagspark.session import ship_package
+from bagspark.session import materialize, ship_package
 
 #: Side of a pyramid block in pixels (a 256 px RGB block is 192 KiB).
 BLOCK_PX = 256
@@ -153,84 +154,93 @@ def grid_parameters(slides: DataFrame, geometry: DataFrame, reduction: int = 1)
     )
 
 
+TISSUE_SCHEMA = "preset string, slide string, tile_idx int, tissue long"
 PIECE_SCHEMA = "preset string, slide string, tile_idx int, ox int, oy int, w int, h int, piece binary"
 
 
+def overlaps(row: dict, block: int) -> Iterator[tuple[int, int, int, slice, slice]]:
+    """The grid cells that a block overlaps: index, offset in the cell, rows and columns of the block."""
+    side, nx, ny = row["side"], row["nx"], row["ny"]
+    gx, gy = row["bx"] * block, row["by"] * block
+    ex, ey = gx + row["width"], gy + row["height"]
+    for cy in range(gy // side, min((ey - 1) // side, ny - 1) + 1):
+        for cx in range(gx // side, min((ex - 1) // side, nx - 1) + 1):
+            x, y = cx * side, cy * side
+            rows = slice(max(y, gy) - gy, min(y + side, ey) - gy)
+            columns = slice(max(x, gx) - gx, min(x + side, ex) - gx)
+            yield cy * nx + cx, max(gx - x, 0), max(gy - y, 0), rows, columns
+
+
+def _image(row: dict) -> np.ndarray:
+    return np.frombuffer(row["pixels"], np.uint8).reshape(row["height"], row["width"], 3)
+
+
+def _tissue_kernel(block: int):
+    """Per block: the tissue pixels in every grid cell that the block overlaps."""
+    schema = pa.schema([("preset", pa.string()), ("slide", pa.string()), ("tile_idx", pa.int32()), ("tissue", pa.int64())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                tissue = saturation_bins(_image(row).astype(np.int64)) > row["threshold"]
+                for cell, _, _, rows, columns in overlaps(row, block):
+                    if n := int(tissue[rows, columns].sum()):
+                        found.append({"preset": row["preset"], "slide": row["slide"], "tile_idx": cell, "tissue": n})
+            yield pa.RecordBatch.from_pylist(found, schema)
+
+    return run
+
+
 def _piece_kernel(block: int):
-    """Per block: the part of every grid cell that the block overlaps."""
+    """Per block: the part of every grid cell to keep that the block overlaps."""
+    schema = pa.schema([("preset", pa.string()), ("slide", pa.string()), *((k, pa.int32()) for k in ("tile_idx", "ox", "oy", "w", "h")), ("piece", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            d = batch.to_pydict()
-            out = {k: [] for k in ("preset", "slide", "tile_idx", "ox", "oy", "w", "h", "piece")}
-            for i in range(batch.num_rows):
-                side, nx, ny = d["side"][i], d["nx"][i], d["ny"][i]
-                w, h = d["width"][i], d["height"][i]
-                gx, gy = d["bx"][i] * block, d["by"][i] * block
-                img = np.frombuffer(d["pixels"][i], np.uint8).reshape(h, w, 3)
-                for cy in range(gy // side, min((gy + h - 1) // side, ny - 1) + 1):
-                    for cx in range(gx // side, min((gx + w - 1) // side, nx - 1) + 1):
-                        x0, y0 = cx * side, cy * side
-                        ax, ay = max(x0, gx), max(y0, gy)
-                        ex, ey = min(x0 + side, gx + w), min(y0 + side, gy + h)
-                        out["preset"].append(d["preset"][i])
-                        out["slide"].append(d["slide"][i])
-                        out["tile_idx"].append(cy * nx + cx)
-                        out["ox"].append(ax - x0)
-                        out["oy"].append(ay - y0)
-                        out["w"].append(ex - ax)
-                        out["h"].append(ey - ay)
-                        out["piece"].append(np.ascontiguousarray(img[ay - gy : ey - gy, ax - gx : ex - gx]).tobytes())
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "preset": pa.array(out["preset"], pa.string()),
-                    "slide": pa.array(out["slide"], pa.string()),
-                    **{k: pa.array(out[k], pa.int32()) for k in ("tile_idx", "ox", "oy", "w", "h")},
-                    "piece": pa.array(out["piece"], pa.binary()),
-                }
-            )
+            found = []
+            for row in batch.to_pylist():
+                image, kept = _image(row), np.unpackbits(np.frombuffer(row["kept"], np.uint8))
+                for cell, ox, oy, rows, columns in overlaps(row, block):
+                    if cell < len(kept) and kept[cell]:
+                        part = np.ascontiguousarray(image[rows, columns])
+                        found.append({"preset": row["preset"], "slide": row["slide"], "tile_idx": cell, "ox": ox, "oy": oy, "w": part.shape[1], "h": part.shape[0], "piece": part.tobytes()})
+            yield pa.RecordBatch.from_pylist(found, schema)
 
     return run
 
 
-def _cell_kernel(min_tissue: float, upscale: bool):
-    """Assemble each cell from its pieces, test its tissue share and resize it."""
+def _bits(cells: pa.Array) -> pa.Array:
+    """For each list of cells a bit string in which theirs are set."""
+    found = []
+    for own in cells:
+        bits = np.zeros(max(own.as_py()) + 1, np.uint8)
+        bits[own.as_py()] = 1
+        found.append(np.packbits(bits).tobytes())
+    return pa.array(found, pa.binary())
+
+
+def _cell_kernel(upscale: bool):
+    """Assemble each cell from its pieces and resize it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             d = batch.to_pydict()
-            out = {k: [] for k in ("preset", "slide", "tile_idx", "loc_x", "loc_y", "side", "width", "height", "pixels", "tissue_fraction")}
-            for i in range(batch.num_rows):
-                side, nx, t, tile_px = d["side"][i], d["nx"][i], d["threshold"][i], d["tile_px"][i]
+            sizes, pixels = [], []
+            for side, tile_px, pieces in zip(d["side"], d["tile_px"], d["pieces"]):
                 region = np.zeros((side, side, 3), np.uint8)
-                for p in d["pieces"][i]:
+                for p in pieces:
                     part = np.frombuffer(p["piece"], np.uint8).reshape(p["h"], p["w"], 3)
                     region[p["oy"] : p["oy"] + p["h"], p["ox"] : p["ox"] + p["w"]] = part
-                frac = float((saturation_bins(region.astype(np.int64)) > t).mean())
-                if frac < min_tissue:
-                    continue
                 size = tile_px if (upscale or side >= tile_px) else side
                 pick = (np.arange(size) * side // size).clip(0, side - 1)
-                idx = d["tile_idx"][i]
-                out["preset"].append(d["preset"][i])
-                out["slide"].append(d["slide"][i])
-                out["tile_idx"].append(idx)
-                out["loc_x"].append(idx % nx)
-                out["loc_y"].append(idx // nx)
-                out["side"].append(side)
-                out["width"].append(size)
-                out["height"].append(size)
-                out["pixels"].append(np.ascontiguousarray(region[pick][:, pick]).tobytes())
-                out["tissue_fraction"].append(frac)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "preset": pa.array(out["preset"], pa.string()),
-                    "slide": pa.array(out["slide"], pa.string()),
-                    **{k: pa.array(out[k], pa.int32()) for k in ("tile_idx", "loc_x", "loc_y", "side", "width", "height")},
-                    "pixels": pa.array(out["pixels"], pa.binary()),
-                    "tissue_fraction": pa.array(out["tissue_fraction"], pa.float64()),
-                }
-            )
+                sizes.append(size)
+                pixels.append(np.ascontiguousarray(region[pick][:, pick]).tobytes())
+            place = [np.array(d["tile_idx"], np.int32) % d["nx"], np.array(d["tile_idx"], np.int32) // d["nx"]] if sizes else [[], []]
+            columns = [d["preset"], d["slide"], d["tile_idx"], *place, d["side"], sizes, sizes, pixels, d["tissue_fraction"]]
+            types = [pa.string(), pa.string(), *[pa.int32()] * 6, pa.binary(), pa.float64()]
+            names = [c.split()[0] for c in CELL_SCHEMA.split(", ")]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     return run
 
@@ -262,26 +272,29 @@ def extract_tiles(
     """Tiles of every preset, or of the (preset, slide) pairs ``wanted``, cut from level-0 blocks on each slide's grid.
 
     ``slides`` holds (slide, width, height, mpp); ``geometry`` (preset, tile_px, mpp,
-    tile_um). Each block sends every cell it overlaps just the overlapping piece; the
-    pieces of a cell are gathered by a hash aggregate, so the data moved is about the
-    size of the image, whatever the cell size. A cell is kept when the share of its
-    pixels above the slide's Otsu threshold is at least ``min_tissue``; kept cells are
-    resized (nearest pixel) to ``tile_px``, or, with ``upscale`` off, kept at their own
-    size when smaller.
+    tile_um). A cell is kept when the share of its pixels above the slide's Otsu threshold is
+    at least ``min_tissue``; missing pixels are no tissue. The pieces of a kept cell are
+    gathered by a hash aggregate, so the data moved is about the size of the tissue, whatever
+    the cell size. Kept cells are resized (nearest pixel) to ``tile_px``, or, with ``upscale``
+    off, kept at their own size when smaller.
     """
-    ship_package(blocks.sparkSession)
+    spark, key = blocks.sparkSession, ["preset", "slide"]
+    ship_package(spark)
     level0 = blocks.where(F.col("level") == 0)
     params = grid_parameters(slides, geometry, reduction)
     if wanted is not None:
-        params = params.join(wanted, ["preset", "slide"], "left_semi")
-    pieces = level0.join(params.select("preset", "slide", "side", "nx", "ny"), "slide").select(
-        "preset", "slide", "bx", "by", "width", "height", "pixels", "side", "nx", "ny"
-    ).mapInArrow(_piece_kernel(block), PIECE_SCHEMA)
-    cells = pieces.groupBy("preset", "slide", "tile_idx").agg(
-        F.collect_list(F.struct("ox", "oy", "w", "h", "piece")).alias("pieces")
-    )
-    cells = cells.join(params, ["preset", "slide"]).join(slide_thresholds(level0), "slide")
-    cut = cells.select(
-        "preset", "slide", "tile_idx", "side", "nx", "tile_px", "threshold", "pieces"
-    ).mapInArrow(_cell_kernel(min_tissue, upscale), CELL_SCHEMA)
+        params = params.join(wanted, key, "left_semi")
+    params = materialize(params.join(slide_thresholds(level0), "slide"), spark, "tile_grids")
+    image = ["preset", "slide", "bx", "by", "width", "height", "pixels", "side", "nx", "ny"]
+    counted = level0.join(params, "slide").select(*image, "threshold").mapInArrow(_tissue_kernel(block), TISSUE_SCHEMA)
+    share = (F.col("tissue") / (F.col("side").cast("long") * F.col("side"))).alias("tissue_fraction")
+    cells = counted.groupBy(*key, "tile_idx").agg(F.sum("tissue").alias("tissue")).join(params.select(*key, "side", "nx", "tile_px"), key)
+    if min_tissue <= 0:
+        every = params.select(*key, F.explode(F.sequence(F.lit(0), F.col("nx") * F.col("ny") - 1)).alias("tile_idx"), "side", "nx", "tile_px")
+        cells = every.join(cells.select(*key, "tile_idx", "tissue"), [*key, "tile_idx"], "left").fillna(0, "tissue")
+    cells = materialize(cells.select(*key, "tile_idx", "side", "nx", "tile_px", share).where(F.col("tissue_fraction") >= min_tissue), spark, "tissue_cells")
+    kept = cells.groupBy(*key).agg(F.collect_list("tile_idx").alias("cells")).select(*key, F.arrow_udf(_bits, "binary")("cells").alias("kept"))
+    pieces = level0.join(params.join(kept, key), "slide").select(*image, "kept").mapInArrow(_piece_kernel(block), PIECE_SCHEMA)
+    pieces = pieces.groupBy(*key, "tile_idx").agg(F.collect_list(F.struct("ox", "oy", "w", "h", "piece")).alias("pieces"))
+    cut = cells.join(pieces, [*key, "tile_idx"]).mapInArrow(_cell_kernel(upscale), CELL_SCHEMA)
     return cut.select(F.xxhash64("preset", "slide", "tile_idx").alias("tile_id"), *cut.columns)

@@ -14,8 +14,8 @@ from bagspark.operators.ordering import bucketed_rank
 #: Loose tile suffixes, matched case-sensitively.
 TILE_SUFFIXES = (".png", ".svs", ".tif", ".tiff")
 GRID_WIDTH = 32
-#: Characters of the tile name used as the ordered bucket when numbering large folders.
-NAME_BUCKET_CHARS = 8
+#: Characters by which the tiles of a folder are dealt out when they are numbered.
+NAME_BUCKET_CHARS = 3
 
 
 def _relative(path: Column, root: str) -> Column:
@@ -89,13 +89,17 @@ def tile_grid(tiles: DataFrame, width: int = GRID_WIDTH) -> DataFrame:
 
     ``tile_idx`` counts from 0 in path order compared as text (``tile_10`` before
     ``tile_2``); with n tiles, ``w = min(n, width)``, ``loc_x = idx mod w`` and
-    ``loc_y = idx div w``. The numbering is bucketed by a name prefix so that a slide
-    with very many tiles is not sorted in one task.
+    ``loc_y = idx div w``. The numbering is bucketed by the characters that follow what all
+    names of a folder begin with, so that a slide with very many tiles is not sorted in one
+    task.
     """
+    ends = tiles.groupBy("slide").agg(F.min("name").alias("_low"), F.max("name").alias("_high"))
+    same = F.filter(F.sequence(F.lit(1), F.length("_low")), lambda n: F.left("_low", n) == F.left("_high", n))
+    shared = ends.select("slide", F.size(same).alias("_shared"))
     ranked = bucketed_rank(
-        tiles,
+        tiles.join(shared, "slide"),
         groups=["slide"],
-        bucket=F.substring("name", 1, NAME_BUCKET_CHARS),
+        bucket=F.substring(F.col("name"), F.col("_shared") + 1, F.lit(NAME_BUCKET_CHARS)),
         order=[F.col("path")],
         name="_rank",
         count_name="_count",

@@ -20,7 +20,6 @@ from bagspark.operators import metrics as M
 from bagspark.operators import predictions as P
 from bagspark.operators import scoring as SC
 from bagspark.operators import splits as SP
-from bagspark.operators import tiles as T
 from bagspark.operators.annotations import filter_labels, slide_labels
 from bagspark.operators.slides import tile_geometry
 from bagspark.operators.training import DEFAULT_BATCH, DEFAULT_EPOCHS, DEFAULT_LR, RunConfig
@@ -32,6 +31,7 @@ from bagspark.sources.catalog import read_table
 from bagspark.sources.predictions import write_predictions
 from bagspark.sources.split_files import write_split_file
 from bagspark.sources.stores import model_store, write_tile_store
+from bagspark.sources.tile_files import pretiled_tiles
 from bagspark.streaming.incremental import not_yet_stored
 
 TILE_COLUMNS = ("tile_id", "preset", "slide", "tile_idx", "loc_x", "loc_y", "width", "height", "pixels")
@@ -245,6 +245,7 @@ def prepare_dataset(
     tile_files: DataFrame,
     tiles: DataFrame,
     pieces: DataFrame | None = None,
+    images: DataFrame | None = None,
     label_filter: Sequence[str] | None = CLASSES,
     pretiled_root: str = PRETILED_ROOT,
     encoder: IM.Encoder = IM.colour_texture_encoder,
@@ -252,9 +253,11 @@ def prepare_dataset(
 ) -> DataFrame:
     """Turn tiles into one stored feature bag per (preset, slide).
 
-    Labels are filtered to ``label_filter``; the pretiled folder (when it looks like one) is
-    indexed into a tile store with grid coordinates. Presets for which ``tiles`` has no tile
-    of a labelled slide are cut from ``pieces``, the slide's image in blocks. Tiles without a
+    Labels are filtered to ``label_filter``. Tiles come from three places: ``tiles`` holds
+    decoded ones; ``pieces`` holds slide images in blocks, which are cut at the presets that
+    ``tiles`` lacks; ``images`` holds the files of the pretiled folders in ``tile_files``,
+    which become bags of preset ``pretiled``. Folders without a labelled slide and images that
+    can't be decoded are passed over. Tiles without a
     bag yet are stain-normalised on tissue pixels and embedded with ``encoder``. Their
     vectors go to ``<out>/features`` and, nested, to ``<out>/bags``; a rerun with the same
     ``out`` adds nothing and normalises new slides to the same colour. Returns one row per
@@ -263,17 +266,15 @@ def prepare_dataset(
     out = out or run_dir(spark, "dataset")
     labelled = slide_labels(filter_labels(labels, list(label_filter) if label_filter else None))
     known = labelled.select("slide")
-    pretiled = T.detect_pretiled(tile_files, pretiled_root, known).first()
-    if pretiled is not None and pretiled["pretiled"]:
-        grid = T.tile_grid(T.loose_tiles(tile_files, pretiled_root).join(known, "slide", "left_semi"))
-        write_tile_store(spark, grid.withColumn("preset", F.lit("pretiled")), f"{out}/tile_index")
-
     todo = tiles.select(*TILE_COLUMNS)
     if pieces is not None:
         covered = tiles.select(*B.BAG_KEY)
         cut = extract_tiles(spark, pieces.join(known, "slide", "left_semi"), headers, f"{out}/slide_tiles", covered=covered)
         # Tiles may have come in for a pair that an earlier run cut.
         todo = todo.unionByName(not_yet_stored(cut.select(*TILE_COLUMNS), covered, B.BAG_KEY))
+    if images is not None:
+        loose = pretiled_tiles(tile_files, images, pretiled_root).where("pixels IS NOT NULL")
+        todo = todo.unionByName(loose.withColumns({"preset": F.lit("pretiled"), "tile_id": F.xxhash64("path")}).select(*TILE_COLUMNS))
     todo, store = todo.join(known, "slide", "left_semi"), f"{out}/features"
     if is_nonempty_dataset(spark, store):
         todo = not_yet_stored(todo, spark.read.schema("preset string, slide string").parquet(store), B.BAG_KEY)
@@ -294,7 +295,7 @@ def prepare_dataset(
 
 def prepare_dataset_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Prepare bags from the project's decoded tiles, slide images, labels and tile folders."""
-    names = ("cohort_labels", "slide_headers", "tile_files", "tile_pixels", "slide_blocks")
+    names = ("cohort_labels", "slide_headers", "tile_files", "tile_pixels", "slide_blocks", "tile_images")
     return prepare_dataset(spark, *(read_table(spark, root, name) for name in names), out=out)
 
 
@@ -309,6 +310,7 @@ def full_pipeline(
     tile_files: DataFrame,
     tiles: DataFrame,
     pieces: DataFrame | None = None,
+    images: DataFrame | None = None,
     split: DataFrame | None = None,
     k: int = 3,
     classes: Sequence[str] = CLASSES,
@@ -324,7 +326,7 @@ def full_pipeline(
     """
     out = out or run_dir(spark, "pipeline")
     note = on_stage or (lambda stage: None)
-    prepare_dataset(spark, labels, headers, tile_files, tiles, pieces, classes, out=f"{out}/dataset")
+    prepare_dataset(spark, labels, headers, tile_files, tiles, pieces, images, classes, out=f"{out}/dataset")
     note("dataset")
     if split is None:
         split = SP.three_way_split(labels).select("slide", "split")
@@ -339,5 +341,5 @@ def full_pipeline(
 
 def full_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The whole batch run over the project's tables."""
-    names = ("cohort_labels", "slide_headers", "tile_files", "tile_pixels", "slide_blocks")
+    names = ("cohort_labels", "slide_headers", "tile_files", "tile_pixels", "slide_blocks", "tile_images")
     return full_pipeline(spark, *(read_table(spark, root, name) for name in names), out=out)

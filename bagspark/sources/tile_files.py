@@ -104,16 +104,23 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("path"), *size, pixels], ["path", "width", "height", "pixels"])
 
 
+def pretiled_tiles(files: DataFrame, images: DataFrame, root: str) -> DataFrame:
+    """``path``, ``slide``, ``tile_idx``, ``loc_x``, ``loc_y``, ``width``, ``height``, ``pixels`` of loose tiles.
+
+    ``files`` lists the tiles by ``path``, ``images`` has their ``content``. Tiles lie in slide
+    folders below ``root``, are numbered in path order and placed on a grid. A tile that can't
+    be decoded keeps its row, without size and pixels.
+    """
+    ship_package(images.sparkSession)
+    decoded = images.select("path", "content").mapInArrow(_decode, "path string, width int, height int, pixels binary")
+    return T.tile_grid(T.loose_tiles(files.select("path"), root)).join(decoded, "path")
+
+
 def decode_tiles(files: DataFrame, root: str) -> DataFrame:
     """``path``, ``slide``, ``tile_idx``, ``width``, ``height``, ``pixels`` of loose tiles.
 
-    ``files`` has ``path`` and ``content``. Tiles lie in slide folders below ``root`` and are
-    numbered in path order. A tile that can't be decoded keeps its row, without size and
-    pixels. No slide folder at all is an error.
+    As ``pretiled_tiles``, with ``path`` and ``content`` in one table. No slide folder at all is an error.
     """
-    ship_package(files.sparkSession)
-    tiles = T.loose_tiles(files.select("path"), root)
-    if tiles.isEmpty():
+    if T.loose_tiles(files.select("path"), root).isEmpty():
         raise ValueError(f"no slide folder with tiles under {root}")
-    decoded = files.select("path", "content").mapInArrow(_decode, "path string, width int, height int, pixels binary")
-    return T.tile_grid(tiles).select("path", "slide", "tile_idx").join(decoded, "path")
+    return pretiled_tiles(files, files, root).select("path", "slide", "tile_idx", "width", "height", "pixels")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bagspark.plans.commands import evaluate_models, full_pipeline, prepare_dataset_job
+from bagspark.plans.commands import evaluate_models, full_pipeline, prepare_dataset, prepare_dataset_job
 from bagspark.plans.pyramids import extract_tiles
 from bagspark.session import run_dir
 from bagspark.sources.catalog import read_table
@@ -133,3 +133,20 @@ def test_pipeline_trains_on_the_bags_it_prepares(spark, data_dir):
         weights = read_saved_weights(spark, f"{out}/models").where("tensor = 'head.weight'")
         trained.append(sorted((r.run, r.weights) for r in weights.collect()))
     assert trained[0] and trained[0] != trained[1]
+
+
+def test_a_changed_tile_image_changes_its_bag(spark, data_dir):
+    names = ("cohort_labels", "slide_headers", "tile_files", "tile_pixels", "tile_images")
+    labels, headers, files, tiles, images = (read_table(spark, f"{data_dir}/sf0.001", name) for name in names)
+    bags = []
+    for changed in (False, True):
+        out = run_dir(spark, "pretiled_test")
+        if changed:  # one image takes the place of another of the same slide
+            slide = min(bags[0])
+            own = images.where(F.col("path").contains(f"/{slide}/"))
+            first, second = (r for r in own.orderBy("path").where("length(content) > 60").limit(2).collect())
+            images = images.withColumn("content", F.when(F.col("path") == first.path, F.lit(second.content)).otherwise(F.col("content")))
+        prepare_dataset(spark, labels, headers, files, tiles.where("false"), images=images, out=out)
+        stored = spark.read.parquet(f"{out}/bags").where("preset = 'pretiled'").collect()
+        bags.append({r.slide: [(i.tile_idx, list(i.features)) for i in r.instances] for r in stored})
+    assert bags[0].keys() == bags[1].keys() and bags[0][slide] != bags[1][slide]
