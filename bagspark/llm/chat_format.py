@@ -20,9 +20,10 @@ PART = "struct<type:string,text:string,ref:string,units:bigint>"
 
 
 def escape(text: Column) -> Column:
-    """``text`` without any ``<|``; :func:`unescape` gives it back."""
+    """``text`` without any ``<|``, also when put after other such text; :func:`unescape` gives it back."""
     doubled = F.replace(text, F.lit("\\"), F.lit("\\\\"))
-    return F.replace(doubled, F.lit("<|"), F.lit("<\\|"))
+    inside = F.replace(doubled, F.lit("<|"), F.lit("<\\|"))
+    return F.when(inside.startswith("|"), F.concat(F.lit("\\"), inside)).otherwise(inside)
 
 
 def unescape(text: Column) -> Column:
@@ -39,13 +40,16 @@ def text_part(text: Column) -> Column:
 def flatten_parts(parts: Column) -> Column:
     """The parts of a turn in order as one string: escaped text and placeholders.
 
-    A part of any other type than text becomes ``<|type|>``. Null parts, and text parts
+    A part of any other type than text becomes ``<|type|>``, or ``<|other|>`` if its type could
+    be taken for a control mark. Null parts, and text parts
     whose text is null, leave nothing.
     """
 
     def visit(part: Column) -> Column:
+        plain = part["type"].rlike(r"\A[\w-]+\z") & ~part["type"].isin("turn", "end")
+        name = F.when(plain, part["type"]).otherwise("other")
         shown = F.when(part["type"] == "text", escape(part["text"]))
-        return F.coalesce(shown.when(part["type"].isNotNull(), F.concat(F.lit("<|"), part["type"], F.lit("|>"))), F.lit(""))
+        return F.coalesce(shown.when(part["type"].isNotNull(), F.concat(F.lit("<|"), name, F.lit("|>"))), F.lit(""))
 
     return F.coalesce(F.array_join(F.transform(parts, visit), ""), F.lit(""))
 

@@ -80,34 +80,52 @@ class Benchmark:
         places = defaultdict(list)
         for item_id, text in items:
             codes = [self.codes.setdefault(w, len(self.codes) + 1) for w in words_of(text)]
-            if codes:
-                # An item shorter than a run is looked for as a whole.
-                for j, h in enumerate(run_hashes(np.array(codes, np.uint64), min(least, len(codes))).tolist()):
-                    places[min(least, len(codes)), h].append((len(self.items), j))
+            if len(codes) >= least:  # shorter ones can't be told from ordinary language
+                for j, h in enumerate(run_hashes(np.array(codes, np.uint64), least).tolist()):
+                    places[h].append((len(self.items), j))
                 self.items.append((item_id, codes))
         self.places = dict(places)
-        lengths = {n for n, _ in places}
-        self.seeds = {n: np.array(sorted(h for m, h in places if m == n), np.uint64) for n in lengths}
+        self.seeds = np.array(sorted(places), np.uint64)
+        self.reach = max((len(codes) for _, codes in self.items), default=0)
+
+    def distinct_places(self, numbers: np.ndarray, hits: np.ndarray) -> np.ndarray:
+        """``hits`` without those that can add no tile.
+
+        An item has room for a limited number of tiles, and each hides fewer places than an
+        item has words. So of places with the same words around them, as far as an item
+        reaches, only the first ones can be of use. This bounds the work on texts that repeat
+        the same words many times.
+        """
+        room = self.reach // self.least + 1
+        if len(hits) <= room:
+            return hits
+        upto = np.zeros(len(numbers) + 2 * self.reach + 1, np.uint64)  # sums of word codes times their place's power
+        power = np.cumprod(np.r_[np.uint64(1), np.full(len(upto) - 2, BASE | np.uint64(1))], dtype=np.uint64)
+        padded = np.r_[np.zeros(self.reach, np.uint64), numbers, np.zeros(self.reach, np.uint64)]
+        upto[1:] = np.cumsum((padded + np.uint64(1)) * power, dtype=np.uint64)
+        around = (upto[hits + 2 * self.reach] - upto[hits]) * power[len(power) - 1 - hits]
+        order = np.argsort(around, kind="stable")
+        first = np.r_[True, np.diff(around[order]) != 0]
+        nth = np.arange(len(hits)) - np.maximum.accumulate(np.where(first, np.arange(len(hits)), 0))
+        return np.sort(hits[order[nth // self.reach < room]])
 
     def leaks(self, text: str | None) -> list[dict]:
         """Items that the text covers, with the words covered and the number of tiles."""
         codes = list(map(self.codes.get, words_of(text)))
         numbers = np.array([c or 0 for c in codes], np.uint64)
-        starts = defaultdict(list)
-        for length, seeds in self.seeds.items():
-            hashes = run_hashes(numbers, length)
-            if not len(hashes):
-                continue
-            at = np.minimum(np.searchsorted(seeds, hashes), len(seeds) - 1)
-            for i in np.flatnonzero(seeds[at] == hashes).tolist():
-                for k, j in self.places[length, int(hashes[i])]:
-                    starts[k].append((i, j))
+        starts, hashes = defaultdict(list), run_hashes(numbers, self.least)
+        if not len(hashes) or not len(self.seeds):
+            return []
+        at = np.minimum(np.searchsorted(self.seeds, hashes), len(self.seeds) - 1)
+        for i in self.distinct_places(numbers, np.flatnonzero(self.seeds[at] == hashes)).tolist():
+            for k, j in self.places[int(hashes[i])]:
+                starts[k].append((i, j))
         found = []
         for k, pairs in sorted(starts.items()):
             item_id, item = self.items[k]
             if len({j for _, j in pairs}) * self.least < self.coverage * len(item):
                 continue  # too few places agree to cover enough, however they are tiled
-            tiles = tile(codes, item, pairs, min(self.least, len(item)))
+            tiles = tile(codes, item, pairs, self.least)
             covered = sum(n for _, _, n in tiles)
             if covered >= self.coverage * len(item):
                 found.append({"item_id": item_id, "item_words": len(item), "covered_words": covered, "tiles": len(tiles)})
@@ -117,12 +135,18 @@ class Benchmark:
 LEAK = pa.struct([("item_id", pa.int64()), ("item_words", pa.int64()), ("covered_words", pa.int64()), ("tiles", pa.int64())])
 
 
-def _leak_column(shared, least: int, coverage: float):
-    """A function of texts that looks for one block of the benchmark."""
+_BENCHMARKS: dict[str, Benchmark] = {}
+
+
+def _leak_column(name: str, shared, least: int, coverage: float):
+    """A function of texts that looks for one block of the benchmark, which each worker indexes once."""
 
     @F.arrow_udf("array<struct<item_id:long,item_words:long,covered_words:long,tiles:long>>")
     def column(texts: pa.Array) -> pa.Array:
-        look = Benchmark(shared.value, least, coverage)
+        if name not in _BENCHMARKS:
+            _BENCHMARKS.clear()
+            _BENCHMARKS[name] = Benchmark(shared.value, least, coverage)
+        look = _BENCHMARKS[name]
         return pa.array([look.leaks(t.as_py()) for t in texts], pa.list_(LEAK))
 
     return column
@@ -132,7 +156,7 @@ def leaks(spark: SparkSession, text: Column, benchmark: DataFrame, least: int =
     """The benchmark items that ``text`` leaks, as an array of structs; never null.
 
     ``benchmark`` has ``item_id`` and ``text``. It is sent to the tasks in blocks of bounded
-    size, so a benchmark of any size works. Items without words are never leaked.
+    size, so a benchmark of any size works. Items of fewer than ``least`` words are not looked for.
     """
     ship_package(spark)
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null").distinct()
@@ -142,7 +166,8 @@ def leaks(spark: SparkSession, text: Column, benchmark: DataFrame, least: int =
     for k in range(n):
         block = items.where(F.pmod(F.xxhash64("text"), F.lit(n)) == k).orderBy("item_id", "text").collect()
         shared = spark.sparkContext.broadcast([tuple(r) for r in block])
-        found.append(_leak_column(shared, least, coverage)(text))
+        name = f"{spark.sparkContext.applicationId}-{shared._jbroadcast.id()}-{least}-{coverage}"
+        found.append(_leak_column(name, shared, least, coverage)(text))
     return found[0] if n == 1 else F.flatten(F.array(*found))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,8 +53,12 @@ BESIDE = re.compile(
 #: Names of what readers write below an article, which may be longer than the article.
 REPLIES = re.compile(r"(?:^|\s)(?:comments?\b(?!-(?:open|closed|enabled|disabled|on|off)\b)|replies|disqus)", re.I)
 
-TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
-MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))|\b(hidden)\b", re.I)
+#: Elements that hold one piece of text. One such is side content only if all of its names say so.
+TEXTS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th blockquote pre figcaption span b i em strong a".split())
+
+VALUE = r"(?:\"[^\"]*\"|'[^']*'|[^\s>]*)"
+TAG = re.compile(rf"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[\s/]++|[^\s/>=]++(?:\s*+=\s*+{VALUE})?+|=)*+)(?:>|$)", re.S)
+ATTRIBUTE = re.compile(rf"([^\s/>=]++)(?:\s*+=\s*+({VALUE}))?+")
 
 #: Points an element that names itself the article starts with, in paragraph points.
 NAMED = {"article": 25.0, "main": 10.0}
@@ -70,10 +75,36 @@ class Element:
         self.score, self.length, self.linked = NAMED.get(tag, 0.0), 0, 0
 
 
+def attributes(tag: str) -> dict[str, str]:
+    """The attributes of a start tag by lower-case name; the first of equal names counts."""
+    found: dict[str, str] = {}
+    for name, value in ATTRIBUTE.findall(tag):
+        found.setdefault(name.lower(), value[1:-1] if value[:1] in ("'", '"') and value[-1:] == value[:1] else value)
+    return found
+
+
+def marks_side(tag: str, marks: str) -> bool:
+    """Whether an element's class, id and role say that it is no part of an article."""
+    if tag in TEXTS:
+        return bool(marks.strip()) and all(map(BESIDE.search, marks.split()))
+    return bool(BESIDE.search(marks))
+
+
 def parse(page: str) -> tuple[Element, list[Element]]:
     """The page's root, and all elements with parents before children."""
     root = here = Element("html", None)
     elements, at, end = [root], 0, len(page)
+    still_open = Counter({"html": 1})  # elements from the root down to the current one, by tag
+
+    def close(last: Element) -> Element:
+        """End all elements down to ``last``; returns the one around it."""
+        node = here
+        while node is not last:
+            still_open[node.tag] -= 1
+            node = node.parent
+        still_open[last.tag] -= 1
+        return last.parent
+
     while at < end:
         tag = TAG.search(page, at)
         if tag is None:
@@ -87,31 +118,35 @@ def parse(page: str) -> tuple[Element, list[Element]]:
             continue
         if tag[1]:
             node = here
-            while node is not None and node.tag != name:
+            while still_open[name] and node.tag != name:
                 node = node.parent
-            if node is not None and node.parent is not None:
-                here = node.parent
+            if node.tag == name and node.parent is not None:
+                here = close(node)
             continue
         if name in ENDS:
             ended, within = ENDS[name]
-            node = here
-            while node.parent is not None and node.tag not in within:
+            node, last = here, None
+            while any(still_open[t] for t in ended) and node.parent is not None and node.tag not in within:
                 if node.tag in ended:
-                    here = node.parent
+                    last = node
                 elif node.tag in BLOCKS:
                     break
                 node = node.parent
-        marks = " ".join(filter(None, (x for m in MARKS.findall(tag[3]) for x in m))) if tag[3] else ""
-        beside = name in LEFT_OUT or marks == "hidden" and name not in PAGE
-        named = not beside and name not in PAGE and BESIDE.search(marks)
+            if last is not None:
+                here = close(last)
+        own = attributes(tag[3]) if tag[3] else {}
+        marks = " ".join(own[k] for k in ("class", "id", "role") if own.get(k))
+        beside = name in LEFT_OUT or "hidden" in own and name not in PAGE
+        named = not beside and name not in PAGE and marks_side(name, marks)
         node = Element(name, here, beside or bool(named), marks if named else "")
         here.children.append(node)
         elements.append(node)
         if name in RAW:
-            close = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
-            at = close.end() if close else end
+            finish = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
+            at = finish.end() if finish else end
         elif name not in VOID and not tag[3].endswith("/"):
             here = node
+            still_open[name] += 1
     keep_wrappers(elements)
     return root, elements
 

@@ -23,8 +23,11 @@ from bagspark.session import materialize, ship_package
 UNDETERMINED = "und"
 LETTERS = regex.compile(r"\p{L}+")
 
-#: Longer runs of letters are scored in stretches of this length, so that no product underflows.
-STRETCH = 32
+#: Letters after which the sums over segmentations are scaled, so that none underflows.
+STRETCH = 16
+
+#: Words with more letters teach a language nothing.
+LONGEST_LEARNED = 64
 
 #: Word scores a worker remembers before it starts afresh.
 REMEMBERED = 300_000
@@ -96,10 +99,14 @@ def word_scores(words: list[str], table: PieceTable, probs: np.ndarray) -> np.nd
     for block in by_length(words):
         some = [words[i] for i in block]
         forward = np.zeros((len(some[0]) + 1, len(some), probs.shape[1]))
-        forward[0] = 1
+        forward[0], scaled = 1, 0
         for start, end, rows, piece in table.cuts(some):
+            if end - scaled > STRETCH:  # all sums that longer ones build on are scaled alike
+                scaled, top = end - 1, forward[end - 1].copy()
+                forward[max(0, end - table.longest) : end] /= top
+                out[block] += np.log(top)
             forward[end, rows] += forward[start, rows] * probs[piece]
-        out[block] = np.log(forward[-1])
+        out[block] += np.log(forward[-1])
     return out
 
 
@@ -123,11 +130,8 @@ def expected_pieces(words: list[str], n: np.ndarray, table: PieceTable, probs: n
 
 
 def letter_words(text: str) -> list[str]:
-    """The lower-case words of a text, each marked as a word start and cut to stretches."""
-    found = ["▁" + w for w in LETTERS.findall(text.lower())]
-    if any(len(w) > STRETCH for w in found):
-        return [w[i : i + STRETCH] for w in found for i in range(0, len(w), STRETCH)]
-    return found
+    """The lower-case words of a text, each marked as a word start."""
+    return ["▁" + w for w in LETTERS.findall(text.lower())]
 
 
 @dataclass(frozen=True)
@@ -160,7 +164,7 @@ def fit_languages(docs: DataFrame, pieces: list[str], sample: int = 400, rounds:
         for batch in batches:
             found = Counter()
             for name, words in zip(*(c.to_pylist() for c in batch.columns)):
-                found.update((name, w) for w in letter_words(words))
+                found.update((name, w) for w in letter_words(words) if len(w) <= LONGEST_LEARNED)
             keys = list(found)
             yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.string()), pa.array(found.values(), pa.int64())], ["lang", "word", "n"])
 

@@ -177,12 +177,24 @@ def train_scorer(texts: list[np.ndarray], unfit: np.ndarray, least: int = 10, ro
     return {int(k): float(w) for k, w in zip(names, weights) if w}, float(bias)
 
 
+_WORDS: dict[str, Words] = {}
+
+
+def _known_words(name: str, weights: dict[int, float], abusive: frozenset[int]) -> Words:
+    """This worker's memory of words for one model, kept from task to task."""
+    if name not in _WORDS:
+        _WORDS.clear()
+        _WORDS[name] = Words(weights, abusive)
+    return _WORDS[name]
+
+
 def _objection_column(spark: SparkSession, text: Column, abusive: frozenset[int]) -> Column:
     shared = spark.sparkContext.broadcast(abusive)
+    name = f"{spark.sparkContext.applicationId}-{shared._jbroadcast.id()}"
 
     @F.arrow_udf("int")
     def column(texts: pa.Array) -> pa.Array:
-        known = Words({}, shared.value)
+        known = _known_words(name, {}, shared.value)
         return pa.array([objections((t.as_py() or "").split(), known) for t in texts], pa.int32())
 
     return column(text)
@@ -243,11 +255,12 @@ def quality_score(spark: SparkSession, text: Column, model: QualityModel) -> Col
     """The probability that a text is fit for training; texts without words score 0."""
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
+    name = f"{spark.sparkContext.applicationId}-{shared._jbroadcast.id()}"
 
     @F.arrow_udf("double")
     def column(texts: pa.Array) -> pa.Array:
         own = shared.value
-        known, out = Words(own.weights, own.abusive), []
+        known, out = _known_words(name, own.weights, own.abusive), []
         for text in texts:
             words = (text.as_py() or "").split()
             seen = {f for w in {*words} for f in known[w][0]}

@@ -61,14 +61,14 @@ def mix_sources(docs: DataFrame, quality: Column, pattern: tuple[int, ...] = (1,
     ``copies``); columns of these names that are already there are replaced. ``quality`` is a
     positive weight. Whole documents are taken; a source ends within half a document of its
     target. A null source is a source like any other, and empty texts have size 0. Keys
-    depend on the id and ``seed`` only, so reruns agree; rows that repeat an id are taken
-    together.
+    depend on the id, the text and ``seed`` only, so reruns agree; rows that repeat both are
+    taken together.
 
     No source is sorted whole: words are summed by key interval, and only the one interval
     in which a source's words run out is put in order.
     """
     spark = docs.sparkSession
-    chance = (F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id)), F.lit(2**52)) + 0.5) / F.lit(float(2**52))
+    chance = (F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)), F.lit(2**52)) + 0.5) / F.lit(float(2**52))
     keyed = docs.drop("source_size", "target", "copies", "taken").withColumns({"size": word_count(F.col(text)), "_key": -F.log(chance) / F.greatest(quality, F.lit(1e-6))})
     keyed = keyed.withColumn("_interval", F.floor(F.log2("_key") * INTERVALS))
     sized = keyed.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), "size", F.col("_key").alias("key"), F.col("_interval").alias("interval"))

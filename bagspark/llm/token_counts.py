@@ -1,8 +1,8 @@
 """Count the tokens of texts under a published byte-pair vocabulary, without making ids.
 
-The vocabulary is a ``tokenizers`` JSON file with word ends: texts are composed (NFC),
-lower-cased and cut into words, each word's bytes are merged pair by pair, and the words'
-token counts add up. No token spans white space, so every stretch between white space has
+The vocabulary is a ``tokenizers`` JSON file with word ends. Its own rules normalise texts
+and cut them into words; each word's bytes are merged pair by pair, and the words' token
+counts add up. No token spans white space, so every stretch between white space has
 a count of its own, which tasks remember.
 """
 
@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import heapq
 import json
-import unicodedata
 
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from bagspark.session import ship_package
 
@@ -26,13 +26,6 @@ REMEMBERED = 400_000
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 
 
-def byte_symbols() -> list[str]:
-    """The printable character that stands for each byte in byte-level vocabularies."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    spare = iter(range(256, 512))
-    return [chr(b) if b in printable else chr(next(spare)) for b in range(256)]
-
-
 def merges_needed(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
     """How many adjacent pairs byte-pair merging joins in one word.
 
@@ -77,28 +70,27 @@ class TokenCounter(dict):
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         self.ranks = {(a, b): i for i, (a, b) in enumerate(pairs)}
         self.word_end = spec["model"]["end_of_word_suffix"] or ""
-        self.symbols = byte_symbols()
         self.words: dict[str, int] = {}
-        self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        library = Tokenizer.from_str(vocabulary)
+        self.normalizer, self.cutter = library.normalizer, library.pre_tokenizer
         special = [regex.escape(t["content"]) for t in spec["added_tokens"]]
         self.special = regex.compile("|".join(special)) if special else None
 
     def __missing__(self, stretch: str) -> int:
         parts = [stretch] if self.special is None else self.special.split(stretch)
         n = len(parts) - 1  # a special string is one token wherever it stands
-        for part in parts:
-            # Lower-casing goes letter by letter: a sigma that ends a word stays a plain one.
-            text = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            n += sum(map(self.word, self.pattern.findall(text)))
+        for part in filter(None, parts):
+            n += sum(self.word(word) for word, _ in self.cutter.pre_tokenize_str(self.normalizer.normalize_str(part)))
         if len(self) >= REMEMBERED:
             self.clear()
         self[stretch] = n
         return n
 
     def word(self, word: str) -> int:
+        """The tokens of a word, whose bytes are given as one printable character each."""
         n = self.words.get(word)
         if n is None:
-            symbols = [self.symbols[b] for b in word.encode()]
+            symbols = [*word]
             symbols[-1] += self.word_end
             n = len(symbols) - merges_needed(symbols, self.ranks)
             if len(self.words) >= REMEMBERED:

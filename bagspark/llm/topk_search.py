@@ -75,7 +75,9 @@ class Search:
         return np.sqrt(np.maximum(self.reach - 2 * self.least, 0) + self.slack) + 1e-6 * np.sqrt(self.reach)
 
     def look(self, pivot: int, distance: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
-        """Search vectors of one pivot, given in order of their distance to it."""
+        """Search some vectors of one pivot, given in any order."""
+        order = np.argsort(distance, kind="stable")  # a task may read the index's files in any order
+        distance, ids, vectors = distance[order], ids[order], vectors[order]
         rings = [slice(i, i + RING) for i in range(0, len(ids), RING)]
         low, high = (np.array([distance[r][end] for r in rings]) for end in (0, -1))
         own = self.to_pivot[:, pivot, None]
@@ -106,7 +108,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: float = 1024
     Components become ``floor(scale * x)`` and the score is their exact inner product; ties
     go to the smaller id. Queries are the rows for which ``is_query`` holds, candidates all
     rows with another id. Rows without an id, and vectors that are null or have a null or
-    non-finite component, take no part; shorter vectors are filled up with zeros.
+    non-finite component, take no part; shorter vectors are filled up with zeros. Rows that
+    share an id are candidates each; as queries they are asked once, with the least vector.
 
     ``pivots`` and a first bound for every query's scores come from ``sample`` vectors with
     the smallest hashes; they decide how much is looked at, not what is found.
@@ -134,7 +137,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: float = 1024
     index = usable.select("vec_id", "v").mapInArrow(place, "pivot long, distance double, vec_id long, v array<long>")
     index = materialize(index.repartitionByRange("pivot", "distance", "vec_id").sortWithinPartitions("pivot", "distance", "vec_id"), spark, "vector_index")
 
-    queries = usable.where("query").select("vec_id", "v")
+    queries = usable.where("query").groupBy("vec_id").agg(F.min("v").alias("v"))
     blocks = 1 + queries.count() // QUERY_BLOCK
     found = None
     for b in range(blocks):

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
 import os
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -102,8 +104,10 @@ def test_word_score_sums_over_all_segmentations():
     def plain(word: str) -> float:
         return sum(by_piece[word[:n]] * plain(word[n:]) for n in range(1, len(word) + 1) if word[:n] in by_piece) if word else 1.0
 
-    spelled = ["▁abab", "▁babab", "▁a", "▁"]
-    assert np.exp(language_id.word_scores(spelled, table, probs))[:, 0] == pytest.approx([plain(w) for w in spelled])
+    plain = functools.cache(plain)
+    spelled = ["▁abab", "▁babab", "▁a", "▁", "▁" + "ababbab" * 9, "ab" * 70, "ba" * 70]
+    assert language_id.word_scores(spelled, table, probs)[:, 0] == pytest.approx([math.log(plain(w)) for w in spelled])
+    assert np.isfinite(language_id.word_scores(["ab" * 3000], table, probs)).all()
     counts = language_id.expected_pieces(["▁ab"], np.array([1]), table, probs[:, 0])
     assert counts @ [len(p) for p in [*pieces, "?"]] == pytest.approx(3)  # the pieces spell the word
 
@@ -141,13 +145,42 @@ def test_other_parts_become_placeholders(spark):
     assert chat.attachment_tokens == 165
 
 
+def test_adjacent_parts_can_not_form_a_mark(spark):
+    # Made up: parts that only together look like control marks.
+    parts = [("text", "a<", None, None), ("text", "|end|>b", None, None), ("end", None, None, None), ("x|><|end", None, None, None), ("text", "|", None, None)]
+    turns = spark.createDataFrame([(1, 0, "|user<", parts)], f"conv_id long, turn long, role string, parts array<{chat_format.PART}>")
+    chat = chat_format.format_conversations(turns).select(chat_format.chat_text(F.col("segments")).alias("chat"))
+    assert chat.first().chat == "<|turn|>\\|user<<|text|>a<\\|end|>b<|other|><|other|>\\|<|end|>"
+
+
+def test_token_counts_of_random_strings_equal_the_library():
+    from tokenizers import Tokenizer
+
+    library, counter = Tokenizer.from_file(VOCABULARY), token_counts.TokenCounter(open(VOCABULARY, encoding="utf-8").read())
+    draw = random.Random(11)
+    letters = [c for c in map(chr, range(0x30000)) if not 0xD800 <= ord(c) < 0xE000]
+    for _ in range(20_000):
+        text = "".join(draw.choice(letters) if draw.random() < 0.6 else draw.choice("ab 's1.\n") for _ in range(draw.randint(1, 12)))
+        assert counter.count(text) == len(library.encode(text, add_special_tokens=False).ids), ascii(text)
+
+
+def test_texts_of_repeated_words_take_little_work():
+    # Made up: an item of one word over and over, and one that shares some of it.
+    item, other = "mill " * 200, "by the old mill mill mill mill mill mill the river runs on"
+    look = decontaminate.Benchmark([(1, item), (2, other)], 5, 0.8)
+    started = time.time()
+    assert [x["item_id"] for x in look.leaks("mill " * 1_000_000)] == [1]
+    assert time.time() - started < 30
+    assert [x["item_id"] for x in look.leaks("mill " * 3000 + other)] == [1, 2]
+
+
 def test_reordered_benchmark_items_are_found(spark, nothing):
     item = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen"
     items = spark.createDataFrame([(7, item), (8, "Yes, no."), (9, None), (10, "...")], "item_id long, text string")
     texts = [f"so {item.upper()}!", "eight nine ten eleven twelve thirteen fourteen | one, two three four five six seven", item[:40], "yes no", None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {(r.doc_id, r.item_id): (r.covered_words, r.tiles) for r in decontaminate.contaminated(docs, items).collect()}
-    assert got == {(0, 7): (14, 1), (1, 7): (14, 2), (3, 8): (2, 1)}
+    assert got == {(0, 7): (14, 1), (1, 7): (14, 2)}  # two words are no sign of a leak
     assert decontaminate.contaminated(nothing, items).count() == decontaminate.contaminated(docs, items.where("false")).count() == 0
 
 
@@ -158,14 +191,20 @@ def test_a_benchmark_in_blocks_gives_the_same(spark, monkeypatch):
     assert sorted((r.doc_id, r.item_id) for r in decontaminate.contaminated(docs, items).collect()) == [(i, i) for i in range(12)]
 
 
-def test_top_k_equals_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("pivots, files", [(8, 1), (2, 60)])
+def test_top_k_equals_brute_force(spark, monkeypatch, pivots, files):
+    if files > 1:  # pivots that span many files, which tasks read in any order
+        spark.conf.set("spark.sql.shuffle.partitions", files)
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
     monkeypatch.setattr(topk_search, "RING", 16)
     monkeypatch.setattr(topk_search, "QUERY_BLOCK", 20)
     draw = np.random.default_rng(3)
     vectors = [draw.normal(size=6).tolist() for _ in range(400)] + [[0.5] * 6] * 40 + [[1.0], []]
     rows = [*enumerate(vectors), (900, None), (901, [None] * 6), (902, [math.nan] * 6), (903, [math.inf] * 6), (None, [1.0] * 6)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(5)
-    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in topk_search.top_k(table, F.col("vec_id") % 10 == 0, k=5, pivots=8, sample=50).collect()}
+    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in topk_search.top_k(table, F.col("vec_id") % 10 == 0, k=5, pivots=pivots, sample=50).collect()}
+    spark.conf.set("spark.sql.shuffle.partitions", 8)
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
     whole = np.zeros((len(vectors), 6), np.int64)
     for i, v in enumerate(vectors):
         whole[i, : len(v)] = np.floor(np.array(v, np.float32).astype(float) * 1024)
@@ -212,6 +251,25 @@ def test_wrapper_named_after_what_surrounds_it_keeps_its_article(name, tag):
     assert html_extract.main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ('<div style="overflow:hidden"><p>All of it.</p></div>', "All of it."),
+        ('<div><p class="x" hidden>Not this.</p><p>But this.</p></div>', "But this."),
+        ('<article><p>The price:</p><p class="share price">12.50</p><p class="ad">Buy.</p></article>', "The price:\n12.50"),
+        ("<div><p class=it's>Unquoted.</p><p title='a>b'>Quoted.</p><p id=\"open>Unclosed.</p></div>", "Unquoted.\nQuoted.\nUnclosed."),
+    ],
+)
+def test_attributes_are_read_by_name(page, text):
+    assert html_extract.main_text(page) == text  # made-up pages
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    started = time.time()
+    assert html_extract.main_text("<p>" + "<b>a </i>" * 40_000).startswith("a a")
+    assert time.time() - started < 5
+
+
 @pytest.mark.parametrize("count", [1, 10, 60])
 @pytest.mark.parametrize("tag", ["article", "main", "div"])
 def test_main_text_is_the_whole_article_at_any_length(tag, count):
@@ -253,6 +311,14 @@ def test_mix_meets_its_targets(docs, nothing):
     assert source_mixing.mix_sources(nothing, F.lit(1.0)).count() == 0
 
 
+def test_rows_without_an_id_are_drawn_apart(spark):
+    # Made up: two sources, one of them without ids.
+    rows = [(None if i % 2 else i, " ".join(["word"] * 9 + [str(i)]), "ab"[i % 2]) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = source_mixing.mix_sources(docs, F.lit(1.0)).groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    assert all(abs(r.taken - r.target) <= 5 for r in taken)
+
+
 def test_excess_is_shared_again(spark):
     sizes = spark.createDataFrame([("a", 1000), ("b", 10), ("c", 20), (None, 970)], "source string, source_size long")
     got = {r.source: r.target for r in source_mixing.source_targets(sizes).collect()}
