@@ -100,3 +100,18 @@ def rank_runs(log: DataFrame, files: DataFrame, root: str, members: int = 3) ->
     place = F.row_number().over(Window.partitionBy("preset", usable).orderBy("best_loss", "run"))
     ranked = runs.withColumn("place", F.when(usable, place))
     return ranked.withColumn("member", F.coalesce(F.col("place") <= members, F.lit(False)))
+
+
+def suggest_labels(scored: DataFrame) -> DataFrame:
+    """Add ``suggested``, the class that a slide seems to have instead of ``y_true``, or null.
+
+    ``scored`` has (preset, slide, y_true, probs). A class's bar is its mean probability over
+    the preset's slides recorded as that class (Northcutt et al. 2021). Of the classes that
+    reach their bar the likeliest counts, the lowest on ties.
+    """
+    long = scored.select("preset", "slide", "y_true", F.posexplode("probs").alias("class", "p"))
+    bars = long.where("class = y_true").groupBy("preset", "class").agg(F.avg("p").alias("bar"))
+    likeliest = F.max_by("class", F.struct("p", -F.col("class"))).cast("int").alias("_class")
+    best = long.join(bars, ["preset", "class"]).where("p >= bar").groupBy("preset", "slide").agg(likeliest)
+    other = F.when(F.col("_class") != F.col("y_true"), F.col("_class"))
+    return scored.join(best, ["preset", "slide"], "left").withColumn("suggested", other).drop("_class")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bagspark.operators.annotations import slide_labels
-from bagspark.operators.bags import current_tiles
+from bagspark.operators.bags import bag_health, current_tiles
 from bagspark.operators.networks import NETWORKS, AttentionWeights, softmax
 from bagspark.operators.predictions import latest_scorings
 from bagspark.session import materialize, ship_package
@@ -388,7 +388,8 @@ def update_predictions(outputs: DataFrame, features: DataFrame, models: list[Sto
     """``outputs`` brought up to date: one row per (model, slide), with the ``action`` taken.
 
     Only bags that a model has not scored yet (``new``) or that have tiles extracted after
-    its last scoring (``updated``) are scored; all other rows are ``kept``. ``scored_at`` of a
+    its last scoring (``updated``) are scored; all other rows are ``kept``. Bags that a model
+    can't score stay as they are. ``scored_at`` of a
     fresh row is its bag's latest extraction, so tiles that arrive while this runs are not
     missed by the next update, and an update without news scores nothing.
     """
@@ -399,6 +400,12 @@ def update_predictions(outputs: DataFrame, features: DataFrame, models: list[Sto
     last = stored.select(*pair, F.col("scored_at").alias("last"), F.lit(True).alias("known"))
     due = bags.join(last, pair, "left").where(F.col("known").isNull() | (F.col("newest") > F.col("last")))
     due = materialize(due.select(*pair, "preset", "newest"), spark, "due_bags")
+    widths = spark.createDataFrame([(m.name, m.n_in) for m in models], "model string, n_in int")
+    health = bag_health(current_tiles(features.join(due, ["preset", "slide"], "left_semi"), keep_bucket=True)).where("reason IS NULL")
+    usable = due.join(health.select("preset", "slide", "width"), ["preset", "slide"]).join(F.broadcast(widths), "model").where("width = n_in")
+    due = materialize(usable.select(*pair, "preset", "newest"), spark, "usable_bags")
+    if due.isEmpty():
+        return stored.select(*pair, "y_true", "probs", "scored_at", F.lit("kept").alias("action"))
     scored = attention_mil(features.join(due, ["preset", "slide"], "left_semi"), models)
     fresh = scored.join(due, pair).select(*pair, F.col("probs").alias("fresh"), "newest")
     scored_now, known = F.col("fresh").isNotNull(), F.col("known").isNotNull()

@@ -8,11 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bagspark.operators import calibration as C
 from bagspark.operators import metrics as M
 from bagspark.operators import predictions as P
 from bagspark.operators import reports as R
 from bagspark.plans.slides import MODELS_ROOT
-from bagspark.session import run_dir
+from bagspark.session import materialize, run_dir
 from bagspark.sources.catalog import read_table
 from bagspark.sources.predictions import read_wide_predictions, write_predictions
 
@@ -120,3 +121,16 @@ def subgroup_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 def rank_runs_job(spark: SparkSession, root: str) -> DataFrame:
     return R.rank_runs(read_table(spark, root, "epoch_log"), read_table(spark, root, "model_files"), MODELS_ROOT)
+
+
+def calibrate_models_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Can a model's probabilities be taken at their word, as they are and with one temperature?
+
+    The calibrated predictions of all slides are written below ``out``.
+    """
+    usable = materialize(P.read_predictions(outputs(spark, root))[0].select("model", "slide", "y_true", "probs"), spark, "usable_predictions")
+    fitting = usable.where("y_true IS NOT NULL")
+    temperatures = C.fit_temperatures(fitting)
+    sure = usable.join(F.broadcast(temperatures), "model").withColumn("probs", C.calibrated(F.col("probs"), 1 / F.col("temperature")))
+    sure.drop("temperature").write.parquet((out or run_dir(spark, "calibrated")) + "/predictions")
+    return C.calibration_report(fitting, temperatures)

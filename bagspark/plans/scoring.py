@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bagspark.operators import scoring as SC
-from bagspark.session import materialize, run_dir
+from bagspark.operators import similarity as SI
+from bagspark.operators.annotations import slide_labels
+from bagspark.session import is_nonempty_dataset, materialize, run_dir
 from bagspark.sources.catalog import read_table
 from bagspark.sources.predictions import write_predictions
 
@@ -66,8 +70,23 @@ def review_tiles_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def update_predictions_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Nightly update: score new and re-extracted bags only, and write the merged predictions."""
-    outputs, features = read_table(spark, root, "model_outputs"), read_table(spark, root, "tile_features")
-    path = (out or run_dir(spark, "update_predictions")) + "/predictions"
-    SC.update_predictions(outputs, features, stored_models(spark, root)).write.parquet(path)
-    return spark.read.parquet(path).drop("scored_at")
+    """Nightly update: score new and re-extracted bags only, and write the merged predictions.
+
+    Each run with news adds a version below ``<out>/predictions`` and starts from the last one,
+    so a run that breaks off leaves the predictions as they were.
+    """
+    path, version = (out or run_dir(spark, "update_predictions")) + "/predictions", 0
+    while is_nonempty_dataset(spark, f"{path}/{version:06d}"):
+        version += 1
+    last = spark.read.parquet(f"{path}/{version - 1:06d}").drop("action") if version else read_table(spark, root, "model_outputs")
+    merged = materialize(SC.update_predictions(last, read_table(spark, root, "tile_features"), stored_models(spark, root)), spark, "merged_predictions")
+    if not version or not merged.where("action <> 'kept'").isEmpty():
+        merged.write.parquet(f"{path}/{version:06d}")
+    return merged.drop("scored_at")
+
+
+def similar_cases_job(spark: SparkSession, root: str, classes: Sequence[str] = ("ADC", "LCC", "SCC")) -> DataFrame:
+    """Precedents for each slide: the five most similar slides of other patients with a diagnosis."""
+    labels = read_table(spark, root, "cohort_labels")
+    diagnoses = slide_labels(labels).where(F.col("label").isin([*classes]))
+    return SI.similar_cases(SI.slide_vectors(read_table(spark, root, "tile_features")), labels.select("slide", "patient"), diagnoses)

@@ -13,7 +13,7 @@ from bagspark.operators.networks import Adam, AttentionWeights, attention_loss_a
 from bagspark.operators.splits import hold_out_validation, split_by_date
 from bagspark.operators.training import ATTENTION_DIM, RunConfig, Trainer
 from bagspark.plans.commands import evaluate_models, train_and_test, train_command
-from bagspark.plans.training import cross_validate, holdout_roles, parameter_sweep, train_models, train_repeats
+from bagspark.plans.training import audit_roles, cross_validate, holdout_roles, label_audit, parameter_sweep, train_models, train_repeats
 from bagspark.sources.catalog import list_files
 from bagspark.sources.predictions import read_wide_predictions, wide_to_long
 from bagspark.sources.stores import model_store, read_saved_weights
@@ -201,3 +201,12 @@ def test_commands_keep_rates_within_limits_and_call_back(spark, tmp_path):
     assert seen == [(f"00000-gated_attention_mil-{p}", epoch) for p in ("High", "Low") for epoch in (0, 1)]
     kept = spark.read.json(f"{out}/models/*/mil_params.json").collect()
     assert {(r.arch, r.lr, r.batch_size) for r in kept} == {("gated_attention_mil", 5.5e-5, 6)}
+
+
+def test_audit_scores_each_slide_once_with_a_model_that_never_saw_it(spark, tmp_path):
+    feats, labels = small_cohort(spark, 18)
+    rows = label_audit(spark, feats, labels, "AB", n_in=4, epochs=2, out=f"file:{tmp_path}/audit").collect()
+    assert sorted((r.preset, r.slide) for r in rows) == sorted((p, f"s{b}") for p in ("High", "Low") for b in range(18))
+    roles = {r.slide: {x.fold: x.role for x in r.roles} for r in audit_roles(labels, "AB").collect()}
+    assert all(roles[r.slide][r.fold] == "test" and sum(role == "test" for role in roles[r.slide].values()) == 1 for r in rows)
+    assert spark.read.parquet(f"{tmp_path}/audit/review").count() == sum(r.suggested is not None for r in rows)
