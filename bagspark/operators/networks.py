@@ -181,53 +181,59 @@ class Adam:
 # Transformer-style MIL heads (inference with given or seeded weights).
 
 
-#: Attention weights of one head that are held at once.
+#: Attention weights that are held at once.
 ATTENTION_BLOCK = 4_000_000
 
 
-def _layer_norm(x: np.ndarray, eps: float = 1e-5) -> np.ndarray:
+def layer_norm(x: np.ndarray, eps: float = 1e-5) -> np.ndarray:
     mu = x.mean(axis=-1, keepdims=True)
     var = x.var(axis=-1, keepdims=True)
     return (x - mu) / np.sqrt(var + eps)
 
 
-def _mha(x: np.ndarray, Wq, Wk, Wv, Wo, heads: int) -> np.ndarray:
-    n, d = x.shape
-    dh = d // heads
-    q = (x @ Wq).reshape(n, heads, dh).transpose(1, 0, 2)
-    k = (x @ Wk).reshape(n, heads, dh).transpose(1, 0, 2)
-    v = (x @ Wv).reshape(n, heads, dh).transpose(1, 0, 2)
-    rows = max(1, ATTENTION_BLOCK // n)  # attention rows at a time; each is complete
-    parts = [softmax(q[:, i : i + rows] @ k.transpose(0, 2, 1) / np.sqrt(dh), axis=-1) @ v for i in range(0, n, rows)]
-    out = np.concatenate(parts, axis=1).transpose(1, 0, 2).reshape(n, d)
-    return out @ Wo
-
-
-def _nystrom_attention(x: np.ndarray, Wq, Wk, Wv, Wo, heads: int, landmarks: int, iters: int = 6) -> np.ndarray:
-    """Nystrom approximation of softmax self-attention (Xiong et al. 2021)."""
-    n, d = x.shape
-    m = min(landmarks, n)
-    dh = d // heads
-    pad = (-n) % m
-    xp = np.concatenate([np.zeros((pad, d)), x]) if pad else x
-    N = xp.shape[0]
-    q = (xp @ Wq).reshape(N, heads, dh).transpose(1, 0, 2) / np.sqrt(np.sqrt(dh))
-    k = (xp @ Wk).reshape(N, heads, dh).transpose(1, 0, 2) / np.sqrt(np.sqrt(dh))
-    v = (xp @ Wv).reshape(N, heads, dh).transpose(1, 0, 2)
-    ql = q.reshape(heads, m, N // m, dh).mean(axis=2)
-    kl = k.reshape(heads, m, N // m, dh).mean(axis=2)
-    k1 = softmax(q @ kl.transpose(0, 2, 1), axis=-1)
-    k2 = softmax(ql @ kl.transpose(0, 2, 1), axis=-1)
-    k3 = softmax(ql @ k.transpose(0, 2, 1), axis=-1)
-    # Moore-Penrose pseudo-inverse of k2 by Newton iterations.
-    z = k2.transpose(0, 2, 1) / (np.abs(k2).sum(-1).max() * np.abs(k2).sum(-2).max())
-    eye = np.eye(m)[None]
-    for _ in range(iters):
-        kz = k2 @ z
-        z = 0.25 * z @ (13 * eye - kz @ (15 * eye - kz @ (7 * eye - kz)))
-    out = (k1 @ z) @ (k3 @ v)
-    out = out.transpose(1, 0, 2).reshape(N, d)[pad:]
-    return out @ Wo
+def split_heads(x: np.ndarray, heads: int) -> np.ndarray:
+    """[n, d] as [heads, n, d / heads]."""
+    return x.reshape(len(x), heads, -1).transpose(1, 0, 2)
+
+
+def join_heads(x: np.ndarray) -> np.ndarray:
+    return x.transpose(1, 0, 2).reshape(x.shape[1], -1)
+
+
+def attend(q: np.ndarray, k: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """What some of a bag's tokens (``k``, ``v``) add to the softmax attention of ``q``.
+
+    Per head and query: the largest logit, the sum of exponents and the weighted sum of
+    ``v``, side by side. ``merge_attention`` adds such shares up, ``attended`` ends the sum.
+    """
+    rows = max(1, ATTENTION_BLOCK // (k.shape[0] * k.shape[1]))
+    parts = []
+    for i in range(0, q.shape[1], rows):
+        s = q[:, i : i + rows] @ k.transpose(0, 2, 1)
+        top = s.max(axis=-1, keepdims=True)
+        e = np.exp(s - top)
+        parts.append(np.concatenate([top, e.sum(axis=-1, keepdims=True), e @ v], axis=-1))
+    return np.concatenate(parts, axis=1)
+
+
+def merge_attention(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    top = np.maximum(a[..., :1], b[..., :1])
+    sums = a[..., 1:] * np.exp(a[..., :1] - top) + b[..., 1:] * np.exp(b[..., :1] - top)
+    return np.concatenate([top, sums], axis=-1)
+
+
+def attended(share: np.ndarray) -> np.ndarray:
+    return share[..., 2:] / share[..., 1:2]
+
+
+def pseudo_inverse(a: np.ndarray, steps: int = 6) -> np.ndarray:
+    """Moore-Penrose inverse of each matrix by Newton iterations (Xiong et al. 2021)."""
+    z = a.transpose(0, 2, 1) / (np.abs(a).sum(-1).max() * np.abs(a).sum(-2).max())
+    eye = np.eye(a.shape[-1])[None]
+    for _ in range(steps):
+        az = a @ z
+        z = 0.25 * z @ (13 * eye - az @ (15 * eye - az @ (7 * eye - az)))
+    return z
 
 
 @dataclass
@@ -261,49 +267,3 @@ class TransformerWeights:
             proj=mat(n_in, dim), cls=rng.normal(0.0, 0.02, size=dim), blocks=blocks, ppeg=ppeg,
             head=mat(dim, n_out), head_b=np.zeros(n_out), heads=heads,
         )
-
-
-def _ppeg(x: np.ndarray, kernels: list) -> np.ndarray:
-    """Pyramid position encoding: depth-wise convolutions over the square tile grid."""
-    n, d = x.shape
-    side = int(np.ceil(np.sqrt(n)))
-    grid = np.zeros((side, side, d))
-    grid.reshape(-1, d)[:n] = x
-    out = grid.copy()
-    for k in kernels:
-        r = k.shape[0] // 2
-        padded = np.pad(grid, ((r, r), (r, r), (0, 0)))
-        acc = np.zeros_like(grid)
-        for i in range(k.shape[0]):
-            for j in range(k.shape[1]):
-                acc += padded[i : i + side, j : j + side] * k[i, j]
-        out += acc
-    return out.reshape(-1, d)[:n]
-
-
-def transmil_forward(wts: TransformerWeights, H: np.ndarray, landmarks: int = 32) -> np.ndarray:
-    """Class probabilities of TransMIL for one bag H [n, D]."""
-    x = np.maximum(H @ wts.proj, 0.0)
-    n = x.shape[0]
-    side = int(np.ceil(np.sqrt(n)))
-    add = side * side - n
-    if add:
-        x = np.concatenate([x, x[:add]])
-    x = np.concatenate([wts.cls[None], x])
-    b1, b2 = wts.blocks[0], wts.blocks[1 % len(wts.blocks)]
-    x = x + _nystrom_attention(_layer_norm(x), b1["Wq"], b1["Wk"], b1["Wv"], b1["Wo"], wts.heads, landmarks)
-    x = np.concatenate([x[:1], _ppeg(x[1:], wts.ppeg)])
-    x = x + _nystrom_attention(_layer_norm(x), b2["Wq"], b2["Wk"], b2["Wv"], b2["Wo"], wts.heads, landmarks)
-    c = _layer_norm(x)[0]
-    return softmax(c @ wts.head + wts.head_b)
-
-
-def transformer_forward(wts: TransformerWeights, H: np.ndarray) -> np.ndarray:
-    """Class probabilities of the transformer MIL model for one bag H [n, D]."""
-    x = np.maximum(H @ wts.proj, 0.0)
-    x = np.concatenate([wts.cls[None], x])
-    for blk in wts.blocks:
-        x = x + _mha(_layer_norm(x), blk["Wq"], blk["Wk"], blk["Wv"], blk["Wo"], wts.heads)
-        x = x + np.maximum(_layer_norm(x) @ blk["W1"], 0.0) @ blk["W2"]
-    c = _layer_norm(x)[0]
-    return softmax(c @ wts.head + wts.head_b)

@@ -5,13 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from bagspark.operators.networks import (
-    NETWORKS,
-    TransformerWeights,
-    attention_loss_and_grad,
-    transformer_forward,
-    transmil_forward,
-)
+from bagspark.operators.networks import NETWORKS, attention_loss_and_grad
 
 
 @pytest.mark.parametrize("network", NETWORKS.values())
@@ -32,12 +26,3 @@ def test_attention_gradient_matches_finite_differences(network):
         lu, _, _ = attention_loss_and_grad(network.from_vector(up, L, D, K), H, 2)
         ld, _, _ = attention_loss_and_grad(network.from_vector(down, L, D, K), H, 2)
         assert abs((lu - ld) / (2 * eps) - grad[i]) < 1e-6
-
-
-def test_transformer_heads_give_probabilities():
-    rng = np.random.default_rng(0)
-    H = rng.normal(size=(37, 16))
-    w = TransformerWeights.seeded(16, 3)
-    for f in (transmil_forward, transformer_forward):
-        p = f(w, H)
-        assert p.shape == (3,) and abs(p.sum() - 1) < 1e-12 and (p > 0).all()
