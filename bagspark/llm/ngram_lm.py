@@ -1,18 +1,18 @@
-"""Score documents with a smoothed word-pair language model learned from the same table.
+"""Score documents with a smoothed language model of word triples, learned from the same table.
 
-A word's probability after another is the pair's count mixed with the word's own share, by a
-Dirichlet prior of weight ``prior``:
+A word's probability after two others mixes the counts of triples, pairs and single words:
 
-    P(w | v) = (c(v, w) + prior * P(w)) / (c(v) + prior)
+    P(w | u, v) = (c(u, v, w) + a * c(v, w) + b * P(w)) / (c(u, v) + a * c(v) + b)
 
-Its logarithm falls apart into a term of ``w`` alone, a term of ``v`` alone and, for pairs
-that were seen, ``log(1 + c(v, w) / (prior * P(w)))``. So a text's words can be dealt out by
-word: whoever holds all places of a word holds all that its terms need. The model is never
-gathered in one place; each task builds the part of the trie for its own words.
+The numerator needs only counts of ``w`` and what stood before it. The denominator needs only
+counts of ``v`` and what stood before that, so it is charged to the place of ``v``. So a text's
+words can be dealt out by word: whoever holds all places of a word holds all that its terms
+need. The model is never gathered in one place; each task builds the part of the trie for its
+own words.
 
-A part of the trie has two levels: words, and the words seen before them. The second level is
-an Elias-Fano sequence, whose upper bits point from a word to its range, with a quantised
-value for each pair. Its arrays are memory-mapped.
+A part of the trie has three levels: words, the words seen before them, and the words before
+those. The lower two are Elias-Fano sequences, whose upper bits point from an entry of the
+level above to its range, with quantised values for each entry. Their arrays are memory-mapped.
 """
 
 from __future__ import annotations
@@ -110,28 +110,46 @@ class EliasFano:
         return np.where(hit, low, -1)
 
 
-class PairTrie:
-    """Words, the words seen before them, and a quantised value for each such pair."""
+class Quantised:
+    """Values from 0 up, kept in 16 bits each."""
 
-    def __init__(self, word: np.ndarray, before: np.ndarray, value: np.ndarray, words: int):
-        self.pairs = EliasFano(word, before, words)
+    def __init__(self, value: np.ndarray):
         self.step = float(value.max(initial=0)) / 65535 or 1.0
         self.codes = mapped(np.rint(value / self.step).astype(np.uint16))
 
-    def values(self, word: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """The value of each pair; 0 for pairs that are not there."""
-        at = self.pairs.successor(word, before)
-        return np.where(at >= 0, self.codes[at] * self.step, 0.0) if len(self.codes) else np.zeros(len(word))
+    def at(self, place: np.ndarray) -> np.ndarray:
+        """The values at some places; 0 where the place is -1."""
+        return np.where(place >= 0, self.codes[place] * self.step, 0.0) if len(self.codes) else np.zeros(len(place))
 
 
-def _build_trie(pairs: np.ndarray, times: np.ndarray, expected: np.ndarray) -> PairTrie:
-    """The trie of learned pairs (word in the upper half), given each word's prior count."""
-    order = np.argsort(pairs)
-    pairs, times = pairs[order], times[order]
-    first = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]]) if len(pairs) else np.zeros(0, int)
-    seen = np.add.reduceat(times, first, dtype=np.int64) if len(first) else times
-    word, before = (pairs[first] >> np.uint64(32)).astype(np.uint32), pairs[first].astype(np.uint32)
-    return PairTrie(word, before, np.log10(1 + seen / expected[word]), len(expected))
+class Trie:
+    """Words, the words seen before them, and the words before those.
+
+    ``keys`` are learned pairs (word in the upper half, the word before it in the lower),
+    ``second`` the words before these and ``times`` how often. ``expected`` is the prior count
+    of each word, ``as_context`` what its pairs' counts are added to in a denominator.
+    """
+
+    def __init__(self, keys: np.ndarray, second: np.ndarray, times: np.ndarray, expected: np.ndarray, as_context: np.ndarray, pair_weight: float):
+        order = np.lexsort((second, keys))
+        keys, second, times = keys[order], second[order], times[order]
+        new_pair = np.r_[True, keys[1:] != keys[:-1]][: len(keys)]
+        triple = np.flatnonzero(new_pair | np.r_[True, second[1:] != second[:-1]][: len(keys)])
+        pair = np.flatnonzero(new_pair)
+        seen, seen_pair = (np.add.reduceat(times, first, dtype=np.int64) if len(first) else times for first in (triple, pair))
+        word, above = (keys[pair] >> np.uint64(32)).astype(np.uint32), np.cumsum(new_pair)[triple] - 1
+        by_pair = pair_weight * seen_pair
+        self.pairs = EliasFano(word, keys[pair].astype(np.uint32), len(expected))
+        self.triples = EliasFano(above.astype(np.uint32), second[triple], len(pair))
+        self.pair_value = Quantised(np.log10(1 + by_pair / expected[word]))
+        self.triple_value = Quantised(np.log10(1 + (seen + by_pair[above]) / expected[word[above]]))
+        self.context_value = Quantised(np.log10(1 + seen_pair / as_context[word]))
+
+    def values(self, word: np.ndarray, before: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What the words before it add to a word's numerator, and to the next word's denominator."""
+        pair = self.pairs.successor(word, before)
+        triple = np.where(pair >= 0, self.triples.successor(np.maximum(pair, 0), second), -1)
+        return np.where(triple >= 0, self.triple_value.at(triple), self.pair_value.at(pair)), self.context_value.at(pair)
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, list[np.ndarray]]]:
@@ -152,35 +170,37 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
-DEALT = "part long, block string, ids array<long>, n_tokens array<long>, learned int, words binary, entries binary, before binary, doc binary, times binary"
+DEALT = "part long, block string, ids array<long>, n_tokens array<long>, learned int, words binary, entries binary, before binary, second binary, doc binary, times binary"
 
 
 def _deal(parts: int, frequent: np.ndarray):
     """Kernel that deals out the places of words: a row for each part and block of texts."""
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("part", pa.int64()), ("block", pa.string()), ("ids", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int64())), ("learned", pa.int32()), *((k, pa.binary()) for k in ("words", "entries", "before", "doc", "times"))])
+        schema = pa.schema([("part", pa.int64()), ("block", pa.string()), ("ids", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int64())), ("learned", pa.int32()), *((k, pa.binary()) for k in ("words", "entries", "before", "second", "doc", "times"))])
         for ids, learn, texts in text_blocks(batches):
             lengths = np.fromiter(map(len, texts), np.int64, len(texts))
             codes = np.concatenate(texts)
             before = np.r_[np.uint64(START), codes[:-1]]
             before[np.cumsum(lengths)[:-1]] = START
             before = before.astype(np.uint32)
+            second = np.r_[np.uint32(START), before[:-1]]
+            second[np.cumsum(lengths)[:-1]] = START
             doc = np.repeat(np.arange(len(texts), dtype=np.uint16), lengths)
             block = xxhash.xxh128_hexdigest(codes.tobytes() + repr((ids, int(learn.sum()))).encode())
             known, word = np.unique(codes, return_inverse=True)
             part = np.where(np.isin(known, frequent)[word], before % np.uint32(parts), ((known >> np.uint64(33)) % np.uint64(parts))[word].astype(np.uint32))
-            order = np.argsort((word.astype(np.uint64) << np.uint64(32)) | before, kind="stable")
+            order = np.lexsort((second, (word.astype(np.uint64) << np.uint64(32)) | before))
             order = order[np.argsort(part[order].astype(np.min_scalar_type(parts)), kind="stable")]
-            part, word, before, doc = part[order], word[order], before[order], doc[order]
-            new = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]) | (word[1:] != word[:-1]) | (before[1:] != before[:-1]) | (doc[1:] != doc[:-1])])
+            part, word, before, second, doc = (x[order] for x in (part, word, before, second, doc))
+            new = np.flatnonzero(np.r_[True, np.any([x[1:] != x[:-1] for x in (part, word, before, second, doc)], axis=0)])
             times = np.diff(np.r_[new, len(doc)]).astype(np.uint32)
-            part, word, before, doc = part[new], word[new], before[new], doc[new]
+            part, word, before, second, doc = (x[new] for x in (part, word, before, second, doc))
             rows = [{"part": int(xxhash.xxh64_intdigest(block) % parts), "block": block, "ids": ids, "n_tokens": lengths.tolist()}]
             for some in np.split(np.arange(len(part)), np.flatnonzero(np.diff(part)) + 1):
                 first = np.flatnonzero(np.r_[True, np.diff(word[some]) != 0])
                 entries = np.diff(np.r_[first, len(some)]).astype(np.uint32)
-                rows.append({"part": int(part[some[0]]), "block": block, "learned": int(learn.sum()), "words": known[word[some[first]]].tobytes(), "entries": entries.tobytes(), "before": before[some].tobytes(), "doc": doc[some].tobytes(), "times": times[some].tobytes()})
+                rows.append({"part": int(part[some[0]]), "block": block, "learned": int(learn.sum()), "words": known[word[some[first]]].tobytes(), "entries": entries.tobytes(), "before": before[some].tobytes(), "second": second[some].tobytes(), "doc": doc[some].tobytes(), "times": times[some].tobytes()})
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     return kernel
@@ -189,7 +209,7 @@ def _deal(parts: int, frequent: np.ndarray):
 SUMS = "block string, ids array<long>, n_tokens array<long>, doc binary, known binary, base binary, score binary"
 
 
-def _score(total: int, distinct: int, unseen: float, frequent: dict[int, int], prior: float):
+def _score(total: int, distinct: int, unseen: float, frequent: dict[int, int], prior: float, pair_weight: float):
     """Kernel over all rows of one part: build its trie, then add up its terms by document."""
     schema = pa.schema([("block", pa.string()), ("ids", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int64())), *((k, pa.binary()) for k in ("doc", "known", "base", "score"))])
 
@@ -200,32 +220,36 @@ def _score(total: int, distinct: int, unseen: float, frequent: dict[int, int], p
             return pa.Table.from_pylist(heads, schema)
         HASHES.clear()  # this stage needs its memory
         names, learned = rows["block"].to_pylist(), rows["learned"].to_pylist()
-        codes, entries, before, docs, times = (
+        codes, entries, before, second, docs, times = (
             [np.frombuffer(x.as_py(), kind) for x in rows[name]]
-            for name, kind in (("words", np.uint64), ("entries", np.uint32), ("before", np.uint32), ("doc", np.uint16), ("times", np.uint32))
+            for name, kind in (("words", np.uint64), ("entries", np.uint32), ("before", np.uint32), ("second", np.uint32), ("doc", np.uint16), ("times", np.uint32))
         )
         del rows
         known = np.unique(np.concatenate(codes))
         words = [np.repeat(np.searchsorted(known, c).astype(np.uint32), n) for c, n in zip(codes, entries)]
 
-        count, pairs, seen = np.zeros(len(known)), [], []
-        for word, own, doc, n, limit in zip(words, before, docs, times, learned):
+        count, pairs, behind, seen = np.zeros(len(known)), [], [], []
+        for word, own, far, doc, n, limit in zip(words, before, second, docs, times, learned):
             some = doc < limit
             count += np.bincount(word[some], n[some], len(known))
             pairs.append((word[some].astype(np.uint64) << np.uint64(32)) | own[some])
+            behind.append(far[some])
             seen.append(n[some])
         for i in np.flatnonzero(np.isin(known, np.array([*frequent], np.uint64))):
             count[i] = frequent[int(known[i])]
         share = np.where(count > 0, (1 - unseen) * count / max(total, 1), unseen)
-        trie = _build_trie(np.concatenate(pairs), np.concatenate(seen), prior * share)
-        del pairs, seen
+        as_context = pair_weight * count + prior
+        trie = Trie(np.concatenate(pairs), np.concatenate(behind), np.concatenate(seen), prior * share, as_context, pair_weight)
+        del pairs, behind, seen
 
-        as_context = np.where(known == END, 0.0, np.log10(prior / (count + prior)))
-        own_score, own_base, is_known = np.log10(share) + as_context, np.log10(count + 0.1), count > 0
+        goes_on = known != END
+        own_score = np.log10(prior * share) - goes_on * np.log10(as_context)
+        own_base, is_known = np.log10(count + 0.1), count > 0
         out = heads
-        for block, word, own, doc, n in zip(names, words, before, docs, times):
+        for block, word, own, far, doc, n in zip(names, words, before, second, docs, times):
             held = np.flatnonzero(np.bincount(doc))
-            terms = is_known[word], own_base[word], own_score[word] + trie.values(word, own)
+            value, context = trie.values(word, own, far)
+            terms = is_known[word], own_base[word], own_score[word] + value - goes_on[word] * context
             sums = (np.bincount(doc, n * x)[held] for x in terms)
             out.append({"block": block, "doc": held.astype(np.uint16).tobytes(), **{k: x.tobytes() for k, x in zip(("known", "base", "score"), sums)}})
         return pa.Table.from_pylist(out, schema)
@@ -247,13 +271,14 @@ def _add_up(rows: pa.Table) -> pa.Table:
     return pa.table({"id": pa.array(ids * copies, pa.int64()), "n_tokens": pa.array(n_tokens * copies, pa.int64()), "n_known": np.rint(known).astype(np.int64), "base": base, "score": score})
 
 
-def score_documents(docs: DataFrame, learn: Column, prior: float = 1000.0, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, learn: Column, prior: float = 10.0, pair_weight: float = 0.01, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
 
     The model learns from the whole texts of the rows for which ``learn`` holds, and scores
     all rows. ``score`` is a text's log10 probability; words never seen in training count as
     one word, whose share is that of words seen once. ``base_score`` is that of single words
-    with 0.1 added to every count. Null and empty texts consist of the end token. Rows that
+    with 0.1 added to every count. ``pair_weight`` and ``prior`` are the ``a`` and ``b`` of the
+    mixture above. Null and empty texts consist of the end token. Rows that
     repeat an id are scored each; where nothing is learned, every text is sure.
 
     Words are told apart by 64-bit hashes, and the words before them by 32 bits of these.
@@ -271,10 +296,10 @@ def score_documents(docs: DataFrame, learn: Column, prior: float = 1000.0, doc_i
     parts = 1 + total // PART_TOKENS
 
     dealt = texts.mapInArrow(_deal(parts, np.array([*frequent], np.uint64)), DEALT)
-    summed = dealt.groupBy("part").applyInArrow(_score(total, distinct, unseen, frequent, prior), SUMS)
+    summed = dealt.groupBy("part").applyInArrow(_score(total, distinct, unseen, frequent, prior, pair_weight), SUMS)
     scored = summed.groupBy("block").applyInArrow(_add_up, "id long, n_tokens long, n_known long, base double, score double")
     starts = words.where(F.col("word") == END - 2**64 * (END >> 63)).agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
-    after_start = float(np.log10(prior / (starts + prior)))
+    after_start = -float(np.log10(starts + pair_weight * starts + prior))
     norm = float(np.log10(total + 0.1 * (distinct + 1)))
     return scored.select(
         F.col("id").alias("doc_id"),

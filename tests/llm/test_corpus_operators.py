@@ -64,24 +64,31 @@ def words(text: str | None) -> list[bytes]:
 def test_language_model_equals_plain_counts(docs, nothing, monkeypatch):
     monkeypatch.setattr(ngram_lm, "PART_TOKENS", 2000)
     monkeypatch.setattr(ngram_lm, "TEXT_BLOCK", 3000)
-    prior = 50.0
-    got = {r.doc_id: r for r in ngram_lm.score_documents(docs, F.col("doc_id") % 5 != 0, prior).collect()}
+    prior, pair_weight = 5.0, 0.1
+    got = {r.doc_id: r for r in ngram_lm.score_documents(docs, F.col("doc_id") % 5 != 0, prior, pair_weight).collect()}
     texts = [[*words(t), b"<end>"] for t in made_texts()]
-    single, pairs, before = Counter(), Counter(), Counter()
+    single, pairs, triples = Counter(), Counter(), Counter()
+    before, two_before = Counter(), Counter()
+    placed = lambda text: [*zip([b"", b"", *text], [b"", *text], text)]
     for i, text in enumerate(texts):
         if i % 5:
             single.update(text)
-            pairs.update(zip([b"", *text], text))
-            before.update([b"", *text][:-1])
+            triples.update(placed(text))
+            pairs.update((v, w) for _, v, w in placed(text))
+            before.update(v for _, v, _ in placed(text))
+            two_before.update((u, v) for u, v, _ in placed(text))
     total, distinct = sum(single.values()), len(single)
     unseen = max(sum(n == 1 for n in single.values()), 1) / (total + 1)
     share = lambda w: (1 - unseen) * single[w] / total if w in single else unseen
     for i, text in enumerate(texts):
         base = sum(math.log10((single[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in text)
-        score = sum(math.log10((pairs[v, w] + prior * share(w)) / (before[v] + prior)) for v, w in zip([b"", *text], text))
+        score = sum(
+            math.log10((triples[u, v, w] + pair_weight * pairs[v, w] + prior * share(w)) / (two_before[u, v] + pair_weight * before[v] + prior))
+            for u, v, w in placed(text)
+        )
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(text), sum(w in single for w in text), total)
         assert got[i].base_score == pytest.approx(base)
-        assert got[i].score == pytest.approx(score, rel=1e-3)
+        assert abs(got[i].score - score) < 5e-5 * len(text)  # the trie rounds the values of each place
     assert ngram_lm.score_documents(nothing, F.lit(True)).count() == 0
     assert {r.score for r in ngram_lm.score_documents(docs, F.lit(False)).collect()} == {0.0}
 
