@@ -267,3 +267,47 @@ class TransformerWeights:
             proj=mat(n_in, dim), cls=rng.normal(0.0, 0.02, size=dim), blocks=blocks, ppeg=ppeg,
             head=mat(dim, n_out), head_b=np.zeros(n_out), heads=heads,
         )
+
+    @property
+    def n_in(self) -> int:
+        return len(self.proj)
+
+    def named(self) -> dict[str, np.ndarray]:
+        """Every tensor by its name in stored models."""
+        layers = {f"blocks.{i}.{name}": a for i, block in enumerate(self.blocks) for name, a in block.items()}
+        kernels = {f"ppeg.{i}": a for i, a in enumerate(self.ppeg)}
+        return {"proj": self.proj, "cls": self.cls, **layers, **kernels, "head.weight": self.head, "head.bias": self.head_b}
+
+    @classmethod
+    def from_named(cls, tensors: dict, heads: int = 4) -> TransformerWeights:
+        """The network of ``named`` tensors, which may be any objects."""
+        blocks: dict[int, dict] = {}
+        for name, a in tensors.items():
+            if name.startswith("blocks."):
+                _, i, part = name.split(".")
+                blocks.setdefault(int(i), {})[part] = a
+        kernels = sorted(name for name in tensors if name.startswith("ppeg."))
+        return cls(
+            tensors["proj"], tensors["cls"], [blocks[i] for i in sorted(blocks)], [tensors[k] for k in kernels],
+            tensors["head.weight"], tensors["head.bias"], heads,
+        )
+
+    @property
+    def TENSORS(self) -> tuple[str, ...]:
+        return tuple(self.named())
+
+    def tensors(self) -> list[np.ndarray]:
+        return list(self.named().values())
+
+    def as_vector(self) -> np.ndarray:
+        return np.concatenate([a.ravel() for a in self.tensors()])
+
+    @classmethod
+    def init(cls, D: int, K: int, L: int = 32, seed: int = 42) -> TransformerWeights:
+        return cls.seeded(D, K, dim=L, seed=seed)
+
+    @classmethod
+    def from_vector(cls, v: np.ndarray, L: int, D: int, K: int) -> TransformerWeights:
+        like = cls.init(D, K, L).named()
+        cuts = np.cumsum([a.size for a in like.values()])[:-1]
+        return cls.from_named({name: part.reshape(a.shape).copy() for (name, a), part in zip(like.items(), np.split(v, cuts))})

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bagspark.operators.annotations import slide_labels
@@ -51,23 +51,29 @@ class StoredModel:
         self.weights = weights
 
 
-def load_models(tensors: DataFrame) -> tuple[list[StoredModel], dict[str, str]]:
-    """Stored models of all attention networks and, for models that cannot score, the reason.
+def stored_tensors(tensors: DataFrame, archs: list[str]) -> dict[str, tuple[Row, dict[str, np.ndarray]]]:
+    """Per stored model of some architectures: a row that describes it, and its tensors by name.
 
     The tensor table holds a few rows per model; its size is checked before it is
     collected, since weights are shipped to every task.
     """
-    t = tensors.where(F.col("arch").isin([*NETWORKS])).dropDuplicates(["model", "tensor"])
+    t = tensors.where(F.col("arch").isin(archs)).dropDuplicates(["model", "tensor"])
     total = t.select(F.coalesce(F.sum(F.size("weights")), F.lit(0))).first()[0]
     if total > MAX_WEIGHT_VALUES:
         raise ValueError(f"stored weights too large to ship to tasks: {total} values")
-    by_model: dict[str, dict] = {}
+    by_model: dict[str, tuple[Row, dict[str, np.ndarray]]] = {}
     for r in t.collect():
-        d = by_model.setdefault(r["model"], {"meta": r, "t": {}})
-        d["t"][r["tensor"]] = np.asarray(r["weights"], dtype=np.float64).reshape(tuple(r["shape"]))
+        _, found = by_model.setdefault(r["model"], (r, {}))
+        found[r["tensor"]] = np.asarray(r["weights"], dtype=np.float64).reshape(tuple(r["shape"]))
+    return by_model
+
+
+def load_models(tensors: DataFrame) -> tuple[list[StoredModel], dict[str, str]]:
+    """Stored models of all attention networks and, for models that cannot score, the reason."""
+    by_model = stored_tensors(tensors, [*NETWORKS])
     models, skipped = [], {}
     for name in sorted(by_model):
-        meta, ts = by_model[name]["meta"], by_model[name]["t"]
+        meta, ts = by_model[name]
         network = NETWORKS[meta["arch"]]
         missing = [k for k in network.TENSORS if k not in ts]
         if missing:

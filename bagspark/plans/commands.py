@@ -202,7 +202,7 @@ def train_and_test(
     for preset, width in preset_widths(bags):
         configs = repeats(spark, k, network, preset, lr, batch_size, n_slides)
         trainer, states, _, _ = train_models(spark, bags, labels, configs, classes, preset, width, roles, epochs, out=f"{out}/models", network=network, callbacks=callbacks)
-        scored = SC.attention_mil(bags.join(test, "slide", "left_semi"), trainer.models_for(states, use_best=True))
+        scored = trainer.score_bags(bags.join(test, "slide", "left_semi"), trainer.models_for(states, use_best=True))
         number = F.substring_index("model", "-", 1).cast("int").cast("string")
         preds = materialize(scored.join(test, "slide").select(number.alias("model"), "slide", "y_true", "probs"), spark, "test_predictions")
         mean = P.ensemble_predictions(preds).select(F.lit("ensemble").alias("model"), "slide", "y_true", "probs")
