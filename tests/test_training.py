@@ -210,3 +210,32 @@ def test_audit_scores_each_slide_once_with_a_model_that_never_saw_it(spark, tmp_
     roles = {r.slide: {x.fold: x.role for x in r.roles} for r in audit_roles(labels, "AB").collect()}
     assert all(roles[r.slide][r.fold] == "test" and sum(role == "test" for role in roles[r.slide].values()) == 1 for r in rows)
     assert spark.read.parquet(f"{tmp_path}/audit/review").count() == sum(r.suggested is not None for r in rows)
+
+
+def test_a_long_epoch_takes_two_jobs_and_equals_single_steps(spark, monkeypatch):
+    rng, day = np.random.default_rng(4), dt.datetime(2026, 1, 1)
+    sizes = [5000, *range(20, 31)]  # the first bag is read in two blocks
+    rows = [(b, "Low", f"s{b}", t, 0, 0, v.tolist(), day) for b, n in enumerate(sizes) for t, v in enumerate(rng.normal(size=(n, 3)) + b % 2)]
+    feats = spark.createDataFrame(rows, "tile_id long, preset string, slide string, tile_idx int, loc_x int, loc_y int, features array<float>, extracted_at timestamp")
+    roles = spark.createDataFrame([(f"s{b}", b % 2, [(-1, "train" if b < 10 else "validation")]) for b in range(12)], "slide string, y int, roles array<struct<fold:int,role:string>>")
+    trainer, config = Trainer(feats, roles, "AB", n_in=3), RunConfig("m", lr=0.05, batch_size=1)
+    trainer.fit([config], epochs=1)
+    spark.sparkContext.setJobGroup("long epochs", "")
+    (together,) = trainer.fit([config], epochs=3)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("long epochs")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) < 3 * 10
+    monkeypatch.setattr(training, "STEP_JOBS", 10)
+    (apart,) = trainer.fit([config], epochs=3)
+    np.testing.assert_allclose(together.params, apart.params, rtol=1e-6, atol=1e-9)
+    assert [h["valid_loss"] for h in together.history] == pytest.approx([h["valid_loss"] for h in apart.history])
+
+
+def test_shares_learn_a_planted_signal_together(spark, monkeypatch):
+    monkeypatch.setattr(training, "SHARE_TILES", 50)
+    feats, labels = small_cohort(spark, 40)
+    trainer = Trainer(feats, holdout_roles(labels, "AB"), "AB", n_in=4)
+    shares = {r.slide: r.share for r in trainer._deal().select("slide", "share").distinct().collect()}
+    assert set(shares) == set(trainer.bags) and set(shares.values()) == set(range(4))
+    (state,) = trainer.fit([RunConfig("m", lr=0.05, batch_size=2)], epochs=5)
+    assert classification_metrics(trainer.validation_predictions([state])).first()["auc"] >= 0.9
