@@ -239,3 +239,23 @@ def test_shares_learn_a_planted_signal_together(spark, monkeypatch):
     assert set(shares) == set(trainer.bags) and set(shares.values()) == set(range(4))
     (state,) = trainer.fit([RunConfig("m", lr=0.05, batch_size=2)], epochs=5)
     assert classification_metrics(trainer.validation_predictions([state])).first()["auc"] >= 0.9
+
+
+def test_epochs_in_shares_are_short_and_their_losses_those_of_the_weights(spark, monkeypatch):
+    monkeypatch.setattr(training, "SHARE_TILES", 50)
+    feats, labels = small_cohort(spark, 40)
+    trainer = Trainer(feats, holdout_roles(labels, "AB"), "AB", n_in=4)
+    (state,) = trainer.fit([RunConfig("m", lr=0.01, batch_size=2)], epochs=6)
+    assert [h["epoch"] for h in state.history] == [*range(6)]
+    assert trainer.validation_loss([state])["m"] == pytest.approx(state.history[-1]["valid_loss"])
+    assert np.median([h["seconds"] for h in state.history]) < 3
+
+
+def test_many_short_epochs_of_one_share_take_few_jobs(spark):
+    feats, labels = small_cohort(spark)
+    trainer = Trainer(feats, holdout_roles(labels, "AB"), "AB", n_in=4)
+    spark.sparkContext.setJobGroup("short epochs", "")
+    (state,) = trainer.fit([RunConfig("m", lr=1e-4)], epochs=40, patience=40)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("short epochs")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(state.history) == 40 and len(jobs) < 20
