@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from bagspark.operators import pyramids as PY
@@ -110,3 +111,11 @@ def test_extract_tiles_matches_brute_force(spark, upscale):
         assert r["width"] == r["height"] == pixels.shape[0]
         assert r["tissue_fraction"] == pytest.approx(frac)
         assert bytes(r["pixels"]) == pixels.tobytes()
+
+
+def test_a_task_unpacks_few_images_at_once():
+    image, n = _image(1, BLOCK, BLOCK).tobytes(), 500
+    row = {"preset": "Low", "slide": "a", "bx": 0, "by": 0, "width": BLOCK, "height": BLOCK, "pixels": image, "side": BLOCK, "nx": 1, "ny": 1, "kept": b"\x80"}
+    found = [*PY._piece_kernel(BLOCK)(iter([pa.RecordBatch.from_pylist([row] * n)]))]
+    assert sum(b.num_rows for b in found) == n and max(b.num_rows for b in found) <= 100
+    assert {p for b in found for p in b.column("piece").to_pylist()} == {image}
