@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 import numpy as np
 import pytest
@@ -259,3 +260,30 @@ def test_many_short_epochs_of_one_share_take_few_jobs(spark):
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("short epochs")
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert len(state.history) == 40 and len(jobs) < 20
+
+
+def test_training_tiles_pass_as_blocks(spark, monkeypatch):
+    feats, labels = small_cohort(spark)
+    trainer, seen = Trainer(feats, holdout_roles(labels, "AB"), "AB", n_in=4), []
+    monkeypatch.setattr(trainer, "JOINED", 3)
+    monkeypatch.setattr(Trainer, "_epochs_in_shares", lambda self, *_: (self._on_shares(lambda _: []), seen.extend(self.shares.collect())))
+    trainer.fit([RunConfig("m")])
+    blocks = {}
+    for slide, block in seen:
+        blocks.setdefault(slide, []).append(np.frombuffer(block, np.float32).reshape(-1, 4))
+    tiles = {r.slide: r.x for r in feats.where("preset = 'Low'").groupBy("slide").agg(F.array_sort(F.collect_list(F.struct("tile_idx", "features"))).alias("x")).collect()}
+    assert {slide: [len(b) for b in own] for slide, own in blocks.items()} == {slide: [3, 2] for slide in tiles}
+    for slide, own in blocks.items():
+        np.testing.assert_array_equal(np.concatenate(own), np.array([t.features for t in tiles[slide]], np.float32))
+
+
+@pytest.fixture
+def meeting(monkeypatch):
+    """Lets training begin only once two presets have come to it."""
+    both, fit = threading.Barrier(2, timeout=60), Trainer.fit
+    monkeypatch.setattr(Trainer, "fit", lambda self, *a, **b: (both.wait(), fit(self, *a, **b))[1])
+
+
+def test_audit_trains_presets_side_by_side(spark, meeting):
+    feats, labels = small_cohort(spark)
+    assert label_audit(spark, feats, labels, "AB", n_in=4, epochs=1).select("preset").distinct().count() == 2
