@@ -287,3 +287,8 @@ def meeting(monkeypatch):
 def test_audit_trains_presets_side_by_side(spark, meeting):
     feats, labels = small_cohort(spark)
     assert label_audit(spark, feats, labels, "AB", n_in=4, epochs=1).select("preset").distinct().count() == 2
+
+
+def test_training_command_trains_presets_side_by_side(spark, tmp_path, meeting):
+    feats, labels = small_cohort(spark)
+    assert train_command(spark, feats, labels, 1, "AB", 4, 1, f"file:{tmp_path}/run").count() == 2
