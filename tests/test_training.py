@@ -292,3 +292,10 @@ def test_audit_trains_presets_side_by_side(spark, meeting):
 def test_training_command_trains_presets_side_by_side(spark, tmp_path, meeting):
     feats, labels = small_cohort(spark)
     assert train_command(spark, feats, labels, 1, "AB", 4, 1, f"file:{tmp_path}/run").count() == 2
+
+
+def test_presets_are_trained_and_tested_side_by_side(spark, tmp_path, meeting):
+    feats, labels = small_cohort(spark)
+    split = split_by_date(labels, "2026-01-09T00:00:00Z")
+    rows = train_and_test(spark, feats, labels, split, k=1, classes="AB", epochs=1, out=f"file:{tmp_path}/run")
+    assert rows.select("preset").distinct().count() == 2
