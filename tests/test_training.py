@@ -299,3 +299,10 @@ def test_presets_are_trained_and_tested_side_by_side(spark, tmp_path, meeting):
     split = split_by_date(labels, "2026-01-09T00:00:00Z")
     rows = train_and_test(spark, feats, labels, split, k=1, classes="AB", epochs=1, out=f"file:{tmp_path}/run")
     assert rows.select("preset").distinct().count() == 2
+
+
+def test_repeats_train_presets_side_by_side(spark, tmp_path, meeting):
+    feats, labels = small_cohort(spark)
+    feats.withColumn("features", F.flatten(F.array_repeat("features", 16))).write.parquet(f"{tmp_path}/tile_features.parquet")
+    labels.replace({"A": "ADC", "B": "SCC"}, subset="label").write.parquet(f"{tmp_path}/cohort_labels.parquet")
+    assert train_repeats(spark, str(tmp_path), k=1, epochs=1).select("preset").distinct().count() == 2
