@@ -289,6 +289,11 @@ def test_audit_trains_presets_side_by_side(spark, meeting):
     assert label_audit(spark, feats, labels, "AB", n_in=4, epochs=1).select("preset").distinct().count() == 2
 
 
+def test_sweep_trains_presets_side_by_side(spark, meeting):
+    feats, labels = small_cohort(spark)
+    assert parameter_sweep(spark, feats, labels, {"lr": [0.01]}, k=2, classes="AB", n_in=4, epochs=1).where("error IS NULL").count() == 4
+
+
 def test_training_command_trains_presets_side_by_side(spark, tmp_path, meeting):
     feats, labels = small_cohort(spark)
     assert train_command(spark, feats, labels, 1, "AB", 4, 1, f"file:{tmp_path}/run").count() == 2
@@ -306,3 +311,14 @@ def test_repeats_train_presets_side_by_side(spark, tmp_path, meeting):
     feats.withColumn("features", F.flatten(F.array_repeat("features", 16))).write.parquet(f"{tmp_path}/tile_features.parquet")
     labels.replace({"A": "ADC", "B": "SCC"}, subset="label").write.parquet(f"{tmp_path}/cohort_labels.parquet")
     assert train_repeats(spark, str(tmp_path), k=1, epochs=1).select("preset").distinct().count() == 2
+
+
+def test_runs_on_one_share_train_in_jobs_of_their_own(spark):
+    feats, labels = small_cohort(spark)
+    trainer, configs = Trainer(feats, holdout_roles(labels, "AB"), "AB", n_in=4), [RunConfig(n, lr=0.01, seed=i) for i, n in enumerate("ab")]
+    jobs, on_shares = [], trainer._on_shares
+    trainer._on_shares = lambda work: jobs.append(found := on_shares(work)) or found
+    together = trainer.fit(configs, epochs=40)
+    assert sorted([name for name, _, _ in found] for found in jobs) == [["a"], ["b"]]
+    for config, state in zip(configs, together):
+        np.testing.assert_allclose(state.params, trainer.fit([config], epochs=40)[0].params, rtol=1e-9)
