@@ -103,6 +103,18 @@ def test_prepare_dataset_rerun_adds_nothing(spark, data_dir):
     assert {r["label"] for r in first} <= {"ADC", "LCC", "SCC"}
 
 
+def test_each_tile_is_embedded_once(spark, data_dir):
+    labels, headers, files, tiles = (read_table(spark, f"{data_dir}/sf0.001", name) for name in ("cohort_labels", "slide_headers", "tile_files", "tile_pixels"))
+    embedded, out = spark.sparkContext.accumulator(0), run_dir(spark, "embedded_once")
+
+    def encoder(images):
+        embedded.add(len(images))
+        return np.array([[float(image.mean())] for image in images])
+
+    prepare_dataset(spark, labels, headers, files, tiles, encoder=encoder, out=out)
+    assert embedded.value == spark.read.parquet(f"{out}/features").count() > 0
+
+
 def test_slides_with_tiles_of_one_preset_are_cut_at_the_others(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     tiles, pieces, headers = (read_table(spark, tables, name) for name in ("tile_pixels", "slide_blocks", "slide_headers"))
