@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
+from bagspark.operators import imaging
 from bagspark.sources.images import canonical_root, read_tiles
 
 
@@ -83,3 +84,17 @@ def test_read_tiles_without_slide_folders_fails(spark, tile_folder):
     none = spark.createDataFrame([("S9",)], "slide string")
     with pytest.raises(ValueError):
         read_tiles(spark, root, none)
+
+
+def test_tiles_worked_on_together_equal_single_ones():
+    rng, mean, std = np.random.default_rng(3), np.array([3.0, 0.1, 0.02]), np.array([0.3, 0.05, 0.02])
+    images = [rng.integers(0, 256, (h, w, 3)) for h, w in [(16, 16)] * 200 + [(1, 5), (9, 12), (1, 1), (9, 12)]]
+    groups = [(own, rgb) for own, rgb in imaging.stacks(images)]
+    assert sorted(i for own, _ in groups for i in own) == [*range(len(images))] and len(groups) < 10
+    for own, rgb in groups:
+        together = imaging.normalize_tiles(rgb, np.array([i % 250 for i in own]), mean, std)
+        for i, image, tissue in zip(own, *together):
+            alone, n = imaging.normalize_tile(images[i], i % 250, mean, std)
+            assert n == tissue and (alone == image).all()
+    apart = np.concatenate([imaging.colour_texture_encoder([image]) for image in images])
+    np.testing.assert_allclose(imaging.colour_texture_encoder(images), apart, atol=1e-12)
